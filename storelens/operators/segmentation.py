@@ -75,29 +75,35 @@ def fit_kmeans(points: DataFrame, features: list[str], k: int, seed: int = 42,
     clusters as distinct points.  ``starts`` fits use seeds seed, seed+1, ... and the one
     with the lowest within-cluster sum of squares is kept.
 
-    Returns (labelled rows, centers, wcss).
+    The points are cached once for all fits and Lloyd steps.  Returns (labelled rows,
+    centers, wcss); the labelled rows are cached and stay valid for the caller.
     """
-    pts = points.filter(complete(features))
+    pts = points.filter(complete(features)).persist()
     vec = VectorAssembler(inputCols=features, outputCol="_features").transform(
-        pts.select(*[F.col(f).cast("double").alias(f) for f in features])).select("_features")
-    vec = vec.persist()
+        pts.select(*[F.col(f).cast("double").alias(f) for f in features])).select("_features").persist()
     try:
         n_distinct = distinct_points(pts, features)
         k_eff = max(1, min(k, n_distinct))
-        best = None
-        for s in range(starts):
+        def start(s: int):
             if k_eff == 1:
                 centers = [[0.0] * len(features)]
             else:
-                model = KMeans(k=k_eff, seed=seed + s, maxIter=max_iter, tol=1e-9,
+                model = KMeans(k=k_eff, seed=seed + s, maxIter=max_iter,
                                initMode="k-means||", featuresCol="_features").fit(vec)
                 centers = [list(map(float, c)) for c in model.clusterCenters()]
             labelled, centers = settle(pts, features, centers)
             wcss = labelled.agg(F.sum("_d2")).first()[0] or 0.0
-            if best is None or wcss < best[2]:
-                best = (labelled, centers, float(wcss))
-            if k_eff == 1:
-                break
+            return labelled, centers, float(wcss)
+
+        n_starts = starts if k_eff > 1 else 1
+        if n_starts == 1:
+            results = [start(0)]
+        else:
+            from concurrent.futures import ThreadPoolExecutor
+            with ThreadPoolExecutor(max_workers=min(n_starts, 4)) as pool:
+                results = list(pool.map(start, range(n_starts)))
+        # lowest cost wins; among equal costs the earliest start
+        best = min(enumerate(results), key=lambda r: (r[1][2], r[0]))[1]
         return best
     finally:
         vec.unpersist()
@@ -132,21 +138,26 @@ def total_sum_of_squares(points: DataFrame, features: list[str]) -> float:
 
 
 def elbow(points: DataFrame, features: list[str], ks=range(1, 11), seed: int = 42,
-          max_iter: int = 500) -> list[tuple[int, float]]:
-    """(k, wcss) for each k: k = 1 exactly, 0 once k reaches the distinct points."""
-    pts = points.filter(complete(features)) \
-        .select(*features).persist()
+          max_iter: int = 500, parallel: int = 4) -> list[tuple[int, float]]:
+    """(k, wcss) for each k: k = 1 exactly, 0 once k reaches the distinct points.
+
+    The fits for different k are independent Spark jobs and run concurrently from a
+    few driver threads over the same cached points.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    pts = points.filter(complete(features)).select(*features).persist()
     try:
         n_distinct = distinct_points(pts, features)
-        out = []
-        for k in ks:
+
+        def one(k: int) -> tuple[int, float]:
             if k == 1:
-                out.append((k, total_sum_of_squares(pts, features)))
-            elif k >= n_distinct:
-                out.append((k, 0.0))
-            else:
-                _, _, wcss = fit_kmeans(pts, features, k, seed=seed, max_iter=max_iter)
-                out.append((k, wcss))
-        return out
+                return k, total_sum_of_squares(pts, features)
+            if k >= n_distinct:
+                return k, 0.0
+            return k, fit_kmeans(pts, features, k, seed=seed, max_iter=max_iter)[2]
+
+        with ThreadPoolExecutor(max_workers=parallel) as pool:
+            return list(pool.map(one, list(ks)))
     finally:
         pts.unpersist()

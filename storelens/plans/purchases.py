@@ -180,3 +180,90 @@ def describe_numeric_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.correlation_matrix(_raw(spark, data_dir), NUMERIC_COLUMNS)
+
+
+# --- reference SQL (DuckDB dialect, tables registered as views under their names) ----------
+
+_TRIM = r"regexp_replace({c}, '^\s+|\s+$', '', 'g')"
+_DAY = ("CASE WHEN regexp_matches(" + _TRIM.format(c="invoice_date") + ", '^[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}$') "
+        "THEN CAST(try_strptime(" + _TRIM.format(c="invoice_date") + ", '%d/%m/%Y') AS DATE) END").format()
+_AMOUNT = "CAST(quantity * CAST(price AS DECIMAL(12,2)) AS DECIMAL(38,2))"
+
+
+def _count_sql(keys: str, where: str = "", order: str = "") -> str:
+    conds = " AND ".join([f"{k.strip()} IS NOT NULL" for k in keys.split(",")] + ([where] if where else []))
+    return (f"SELECT {keys}, count(*) AS count FROM purchase_history WHERE {conds} "
+            f"GROUP BY {keys}" + (f" ORDER BY {order}" if order else ""))
+
+
+GENDER_DISTRIBUTION_SQL = _count_sql("gender", order="count DESC, gender")
+AGE_DISTRIBUTION_SQL = _count_sql("age", order="age")
+AGE_DISTRIBUTION_RANGE_SQL = _count_sql("age", where="age BETWEEN 30 AND 50", order="age")
+CATEGORY_DISTRIBUTION_SQL = _count_sql("category", order="count DESC, category")
+GENDER_CATEGORY_COUNTS_SQL = _count_sql("gender, category")
+PAYMENT_DISTRIBUTION_SQL = _count_sql("payment_method", order="count DESC, payment_method")
+MALL_DISTRIBUTION_SQL = _count_sql("shopping_mall", order="count DESC, shopping_mall")
+AGE_GENDER_FREQUENCY_SQL = _count_sql("age, gender", order="age, gender")
+CATEGORY_SPENDING_SQL = (
+    "SELECT category, CAST(COALESCE(SUM(CAST(price AS DECIMAL(12,2))), 0) AS DECIMAL(38,2)) AS price "
+    "FROM purchase_history WHERE category IS NOT NULL GROUP BY category")
+GENDER_CATEGORY_SPENDING_SQL = (
+    "SELECT gender, category, CAST(COALESCE(SUM(CAST(price AS DECIMAL(12,2))), 0) AS DECIMAL(38,2)) AS price "
+    "FROM purchase_history WHERE gender IS NOT NULL AND category IS NOT NULL GROUP BY gender, category")
+MONTHLY_SALES_SQL = (
+    f"SELECT CAST(month(d) AS INTEGER) AS month, CAST(COALESCE(SUM(a), 0) AS DECIMAL(38,2)) AS sales_amount "
+    f"FROM (SELECT {_DAY} AS d, {_AMOUNT} AS a FROM purchase_history) WHERE d IS NOT NULL "
+    f"GROUP BY 1 ORDER BY 1")
+YEAR_MONTH_SALES_SQL = (
+    f"SELECT CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, "
+    f"CAST(COALESCE(SUM(a), 0) AS DECIMAL(38,2)) AS sales_amount "
+    f"FROM (SELECT {_DAY} AS d, {_AMOUNT} AS a FROM purchase_history) WHERE d IS NOT NULL "
+    f"GROUP BY 1, 2 ORDER BY 1, 2")
+MONTH_LABELS_SQL = (
+    f"SELECT month, strftime(make_date(2000, month, 1), '%b') AS month_label, sales_amount "
+    f"FROM ({MONTHLY_SALES_SQL}) ORDER BY month")
+SALES_AMOUNT_SQL = f"SELECT *, {_AMOUNT} AS sales_amount FROM purchase_history"
+SERIES_MEAN_SQL = (
+    "SELECT category, gender, avg(price) AS mean_price, count(price) AS n FROM purchase_history "
+    "WHERE category IS NOT NULL AND gender IS NOT NULL GROUP BY category, gender")
+SHARE_OF_TOTAL_SQL = (
+    "SELECT category, count, CAST(round_even(100.0 * count / sum(count) OVER (), 2) AS DECIMAL(5,2)) "
+    f"AS share_pct FROM ({_count_sql('category')})")
+_ALL_KEYS = ("ingested_at, invoice_no, customer_id, gender, age, category, quantity, price, "
+             "payment_method, invoice_date, shopping_mall")
+_ASC = ", ".join(f"{c.strip()} ASC NULLS FIRST" for c in _ALL_KEYS.split(","))
+HEAD_ROWS_SQL = (
+    f"SELECT CAST(row_number() OVER (ORDER BY {_ASC}) AS INTEGER) AS position, * "
+    f"FROM purchase_history ORDER BY {_ASC} LIMIT 5")
+TAIL_ROWS_SQL = (
+    f"SELECT * FROM (SELECT row_number() OVER (ORDER BY {_ASC}) AS position, * FROM purchase_history) "
+    f"WHERE position > (SELECT count(*) FROM purchase_history) - 5 ORDER BY position")
+
+
+def _describe_sql(col: str) -> str:
+    x = f"CAST({col} AS DOUBLE)"
+    return (f"SELECT '{col}' AS column_name, count({x}) AS count, avg({x}) AS mean, stddev_samp({x}) AS std, "
+            f"min({x}) AS min, quantile_cont({x}, 0.25) AS q25, quantile_cont({x}, 0.5) AS q50, "
+            f"quantile_cont({x}, 0.75) AS q75, max({x}) AS max FROM purchase_history")
+
+
+DESCRIBE_NUMERIC_SQL = " UNION ALL ".join(_describe_sql(c) for c in NUMERIC_COLUMNS)
+
+
+def _corr_sql(a: str, b: str) -> str:
+    both = f"{a} IS NOT NULL AND {b} IS NOT NULL"
+    xa, xb = f"CAST({a} AS DOUBLE)", f"CAST({b} AS DOUBLE)"
+    return (f"SELECT '{a}' AS col_a, '{b}' AS col_b, CASE WHEN count(*) >= 2 AND stddev_samp({xa}) > 0 "
+            f"AND stddev_samp({xb}) > 0 THEN covar_samp({xa}, {xb}) / (stddev_samp({xa}) * stddev_samp({xb})) "
+            f"END AS corr FROM purchase_history WHERE {both}")
+
+
+CORRELATION_MATRIX_SQL = " UNION ALL ".join(_corr_sql(a, b) for a in NUMERIC_COLUMNS for b in NUMERIC_COLUMNS)
+PROFILE_COLUMNS_SQL = " UNION ALL ".join(
+    f"SELECT {i + 1} AS position, '{c}' AS column_name, '{t}' AS data_type, count({c}) AS non_null, "
+    f"count(*) AS rows FROM purchase_history"
+    for i, (c, t) in enumerate([("invoice_no", "string"), ("customer_id", "string"), ("gender", "string"),
+                                ("age", "int"), ("category", "string"), ("quantity", "int"),
+                                ("price", "double"), ("payment_method", "string"),
+                                ("invoice_date", "string"), ("shopping_mall", "string"),
+                                ("ingested_at", "timestamp")]))

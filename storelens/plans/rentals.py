@@ -79,3 +79,38 @@ def cluster_search_summary(spark: SparkSession, data_dir: str, search: str = "an
     """Cluster all renters first, then keep those matching ``search`` and summarise."""
     labelled, _ = segment_renters(spark, data_dir, k)
     return R.search_cluster_summary(labelled, search)
+
+
+# --- reference SQL (DuckDB dialect) ---------------------------------------------------------
+
+_NAME = "first_name || ' ' || last_name"
+CUSTOMER_FEATURES_SQL = (
+    f"SELECT r.customer_id, {_NAME} AS customer_name, "
+    "CAST(COALESCE(a.total, 0) AS BIGINT) AS total_rentals, CAST(COALESCE(a.films, 0) AS BIGINT) AS unique_films, "
+    "COALESCE(a.rate, 0.0) AS avg_rental_rate, "
+    "CASE WHEN COALESCE(a.films, 0) = 0 THEN 0.0 ELSE a.total / a.films END AS repeat_ratio "
+    "FROM renter r LEFT JOIN (SELECT x.customer_id, count(*) AS total, count(DISTINCT f.film_id) AS films, "
+    "avg(CAST(f.rental_rate AS DOUBLE)) AS rate FROM rental x LEFT JOIN inventory i ON i.inventory_id = x.inventory_id "
+    "LEFT JOIN film f ON f.film_id = i.film_id GROUP BY x.customer_id) a ON a.customer_id = r.customer_id")
+RENTALS_PER_CUSTOMER_SQL = (
+    f"SELECT r.customer_id, {_NAME} AS name, n.number_of_total FROM renter r JOIN "
+    "(SELECT customer_id, count(*) AS number_of_total FROM rental GROUP BY customer_id) n "
+    "ON n.customer_id = r.customer_id ORDER BY number_of_total DESC, customer_id")
+CUSTOMERS_BY_FILM_SQL = (
+    f"SELECT f.title AS film_title, r.customer_id, {_NAME} AS customer_name, r.email, count(*) AS times_rented "
+    "FROM film f JOIN inventory i ON i.film_id = f.film_id JOIN rental x ON x.inventory_id = i.inventory_id "
+    "JOIN renter r ON r.customer_id = x.customer_id "
+    "WHERE lower(strip_accents(f.title)) = lower(strip_accents('PHIA')) "
+    "GROUP BY f.title, r.customer_id, r.first_name, r.last_name, r.email")
+CUSTOMERS_BY_CATEGORY_SQL = (
+    f"SELECT DISTINCT c.category_name, r.customer_id, {_NAME} AS customer_name, r.email "
+    "FROM film_category c JOIN inventory i ON i.film_id = c.film_id JOIN rental x ON x.inventory_id = i.inventory_id "
+    "JOIN renter r ON r.customer_id = x.customer_id "
+    "WHERE lower(strip_accents(c.category_name)) = lower(strip_accents('Action'))")
+SEARCH_CUSTOMERS_SQL = (
+    f"SELECT customer_id, {_NAME} AS customer_name FROM renter "
+    f"WHERE COALESCE(contains(lower({_NAME}), 'an'), false) OR contains(CAST(customer_id AS VARCHAR), 'an')")
+FULL_NAME_SQL = f"SELECT customer_id, {_NAME} AS full_name FROM renter"
+NORMALIZE_TEXT_SQL = (
+    r"SELECT customer_id, lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) AS email_norm, "
+    "CAST(customer_id AS VARCHAR) AS id_text FROM renter")

@@ -52,3 +52,24 @@ def scan_xml_nested(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nested_field(spark: SparkSession, data_dir: str) -> DataFrame:
     return FD.xml_second_order_id(read_table(spark, data_dir, "sales_feeds"))
+
+
+# --- reference SQL (DuckDB dialect) ---------------------------------------------------------
+
+_NET = ("CAST(unit_price AS DECIMAL(12,2)) * quantity * (1 - CAST(discount AS DECIMAL(10,2)))")
+TOP_PRODUCTS_SQL = (
+    f"SELECT product_id, revenue, CAST(row_number() OVER (ORDER BY revenue DESC, product_id) AS INTEGER) AS rank "
+    f"FROM (SELECT product_id, CAST(COALESCE(SUM({_NET}), 0) AS DECIMAL(38,4)) AS revenue "
+    f"FROM sales_transactions GROUP BY product_id) ORDER BY revenue DESC, product_id LIMIT 3")
+ORDERS_WITHIN_RANGE_SQL = (
+    f"SELECT order_id, total FROM (SELECT order_id, CAST(COALESCE(SUM({_NET}), 0) AS DECIMAL(38,4)) AS total "
+    f"FROM sales_transactions GROUP BY order_id) WHERE total BETWEEN 1000 AND 5000")
+TOP_CUSTOMERS_SQL = (
+    "SELECT c.c_custkey AS customer_id, "
+    "CASE WHEN strpos(c.c_name, '#') > 0 THEN split_part(c.c_name, '#', 1) ELSE c.c_name END AS first_name, "
+    "CASE WHEN strpos(c.c_name, '#') > 0 THEN substr(c.c_name, strpos(c.c_name, '#') + 1) END AS last_name, "
+    "n.n_name AS country, s.total_spent FROM customer c "
+    "JOIN (SELECT o_custkey, CAST(SUM(CAST(o_totalprice AS DECIMAL(12,2))) AS DECIMAL(38,2)) AS total_spent "
+    "FROM orders GROUP BY o_custkey) s ON s.o_custkey = c.c_custkey "
+    "LEFT JOIN nation n ON n.n_nationkey = c.c_nationkey "
+    "ORDER BY s.total_spent DESC NULLS LAST, customer_id LIMIT 10")

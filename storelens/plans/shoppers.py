@@ -74,10 +74,15 @@ def segment_age_income_score(spark: SparkSession, data_dir: str, k: int = 6) ->
 
 def kmeans_elbow(spark: SparkSession, data_dir: str, ks=range(1, 11)) -> DataFrame:
     """wcss for k = 1..10 on each feature set; the points are cached once per set."""
-    pts = _points(spark, data_dir)
-    rows = []
-    for name, feats in FEATURE_SETS.items():
-        rows += [(name, k, w) for k, w in elbow(pts, feats, ks)]
+    from concurrent.futures import ThreadPoolExecutor
+
+    pts = _points(spark, data_dir).persist()
+    try:
+        with ThreadPoolExecutor(max_workers=len(FEATURE_SETS)) as pool:
+            curves = list(pool.map(lambda fs: elbow(pts, FEATURE_SETS[fs], ks), FEATURE_SETS))
+    finally:
+        pts.unpersist()
+    rows = [(name, k, w) for name, curve in zip(FEATURE_SETS, curves) for k, w in curve]
     return spark.createDataFrame(rows, "feature_set string, k int, wcss double")
 
 
@@ -94,3 +99,11 @@ def cluster_members(spark: SparkSession, data_dir: str, k: int = 4, out_dir: str
             .select("id", "customer_id", "name", "gender", "age", "annual_income", "spending_score",
                     F.col("cluster").cast("int"))
             .orderBy("cluster", "id"))
+
+
+# --- reference SQL (DuckDB dialect) ---------------------------------------------------------
+
+CUSTOMER_SCORES_SQL = (
+    "SELECT s.id, s.customer_id, s.name, s.gender, s.age, p.annual_income, p.spending_score "
+    "FROM shopper s JOIN spend_score p ON p.customer_id = s.customer_id")
+DISTINCT_ROWS_SQL = "SELECT DISTINCT customer_id, annual_income, spending_score FROM spend_score"

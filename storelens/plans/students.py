@@ -126,3 +126,31 @@ def student_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = read_table(spark, data_dir, "student_changes")
     events = CH.replay(_students(spark, data_dir).select(*RC.STUDENT_COLUMNS), changes)
     return CH.batch_counts(events, changes)
+
+
+# --- reference SQL (DuckDB dialect) ---------------------------------------------------------
+
+FILTER_RANGE_SQL = "SELECT id, code, name, age, avatar, intro FROM student WHERE age BETWEEN 22 AND 26"
+FILTER_EQUALS_SQL = (
+    "SELECT id, code, name, age, avatar, intro FROM student "
+    "WHERE lower(strip_accents(code)) = lower(strip_accents('sv0000001'))")
+FILTER_SORT_SQL = (
+    "SELECT row_number() OVER (ORDER BY age DESC, id) AS position, id, code, name, age FROM student "
+    "WHERE age BETWEEN 22 AND 26")
+SORT_ROWS_SQL = (
+    "SELECT row_number() OVER (ORDER BY age ASC NULLS FIRST, id) AS position, id, code, name, age FROM student")
+PAGE_ROWS_SQL = (
+    "SELECT * FROM (SELECT row_number() OVER (ORDER BY id) AS position, id, code, name, age FROM student) "
+    "WHERE position > 3 AND position <= 6")
+PAGINATE_ALL_SQL = (
+    "SELECT CAST((position - 1) // 3 AS BIGINT) AS page, position, id, code, name FROM "
+    "(SELECT row_number() OVER (ORDER BY id) AS position, id, code, name FROM student)")
+UPDATE_WHERE_SQL = (
+    "SELECT id, code, CASE WHEN lower(strip_accents(code)) = lower(strip_accents('sv0000001')) "
+    "THEN 'Renamed Student' ELSE name END AS name, age, avatar, intro FROM student")
+INSERT_ROWS_SQL = (
+    "SELECT id, code, name, age, avatar, intro FROM student UNION ALL "
+    "SELECT (SELECT COALESCE(max(id), 0) FROM student) + row_number() OVER (ORDER BY seq) AS id, "
+    "CASE WHEN list_contains(fields, 'code') THEN code END, CASE WHEN list_contains(fields, 'name') THEN name END, "
+    "CASE WHEN list_contains(fields, 'age') THEN age END, CASE WHEN list_contains(fields, 'avatar') THEN avatar END, "
+    "CASE WHEN list_contains(fields, 'intro') THEN intro END FROM student_changes WHERE op = 'insert'")

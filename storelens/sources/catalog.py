@@ -52,3 +52,12 @@ def sql_parameterized(spark: SparkSession, data_dir: str, title: str = "PHIA",
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     from storelens.operators.profiling import row_counts
     return row_counts({n: read_table(spark, data_dir, n) for n in RETAIL_TABLES})
+
+
+# --- reference SQL (DuckDB dialect) ---------------------------------------------------------
+
+ROW_COUNT_SQL = " UNION ALL ".join(
+    f"SELECT '{n}' AS table_name, count(*) AS row_count FROM {n}" for n in RETAIL_TABLES)
+LIST_TABLES_SQL = " UNION ALL ".join(f"SELECT '{n}' AS table_name" for n in RETAIL_TABLES)
+FILM_BY_TITLE_REFERENCE_SQL = (
+    "SELECT film_id, title, rental_rate FROM film WHERE lower(strip_accents(title)) = lower(strip_accents('PHIA'))")
