@@ -26,20 +26,19 @@ def top_customers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
                            read_table(spark, data_dir, "nation"), k)
 
 
-def run_feed_ingest(spark: SparkSession, feeds: DataFrame, out_dir: str) -> dict[str, str]:
-    """Parse the first delivery of every file; write typed lines and quarantined records."""
-    good, bad = FD.sales_lines(feeds)
-    paths = {"lines": f"{out_dir}/lines", "quarantine": f"{out_dir}/quarantine"}
-    good.write.mode("overwrite").parquet(paths["lines"])
-    bad.write.mode("overwrite").parquet(paths["quarantine"])
-    return paths
+def run_feed_ingest(spark: SparkSession, feeds: DataFrame, out_dir: str) -> str:
+    """Parse the first delivery of every file into ``<out_dir>/records``, partitioned by
+    status: ``status=ok`` holds the typed lines, ``status=quarantined`` the unreadable
+    records with feed_id, record_no and reason."""
+    path = f"{out_dir}/records"
+    FD.write_sales_records(feeds, path)
+    return path
 
 
 def sales_feed_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed sales lines from every received sales file, as written."""
     out = out_dir or new_run_dir(spark, "sales_feed_ingest")
-    paths = run_feed_ingest(spark, read_table(spark, data_dir, "sales_feeds"), out)
-    return spark.read.parquet(paths["lines"]).select(*FD.LINE_COLUMNS)
+    return FD.read_lines(spark, run_feed_ingest(spark, read_table(spark, data_dir, "sales_feeds"), out))
 
 
 def scan_csv_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -169,13 +169,33 @@ LINE_COLUMNS = ["feed_id", "file_name", "format", "record_no", "order_id", "prod
                 "product_name", "unit_price", "quantity", "discount"]
 
 
-def sales_lines(feeds: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(typed sales lines, quarantined records) from the first delivery of every file."""
+QUARANTINE_COLUMNS = ["feed_id", "file_name", "format", "record_no", "reject_reason", "raw"]
+STATUS = "status"
+
+
+def sales_records(feeds: DataFrame) -> DataFrame:
+    """Every record of the first delivery of every file, typed, with ``status`` = ``ok``
+    or ``quarantined`` (and the reason and raw text of quarantined ones).
+
+    Writing this once, partitioned by status, splits good lines from quarantined records
+    in a single pass; filtering on the reason instead would push the whole parse into
+    each filter and run it again.
+    """
     typed = typed_lines(parse_records(first_deliveries(feeds)))
-    good = typed.filter(F.col("reject_reason").isNull()).select(*LINE_COLUMNS)
-    bad = typed.filter(F.col("reject_reason").isNotNull()) \
-        .select("feed_id", "file_name", "format", "record_no", "reject_reason", "raw")
-    return good, bad
+    return typed.withColumn(STATUS, F.when(F.col("reject_reason").isNull(), F.lit("ok"))
+                            .otherwise(F.lit("quarantined")))
+
+
+def write_sales_records(feeds: DataFrame, path: str) -> None:
+    sales_records(feeds).write.mode("overwrite").partitionBy(STATUS).parquet(path)
+
+
+def read_lines(spark, path: str) -> DataFrame:
+    return spark.read.parquet(path).filter(F.col(STATUS) == "ok").select(*LINE_COLUMNS)
+
+
+def read_quarantine(spark, path: str) -> DataFrame:
+    return spark.read.parquet(path).filter(F.col(STATUS) == "quarantined").select(*QUARANTINE_COLUMNS)
 
 
 def csv_text_records(feeds: DataFrame) -> DataFrame:
