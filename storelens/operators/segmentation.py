@@ -46,10 +46,17 @@ def assign(df: DataFrame, features: list[str], centers: list[list[float]],
 
 def _member_means(labelled: DataFrame, features: list[str], k: int,
                   old: list[list[float]]) -> list[list[float]]:
-    rows = labelled.groupBy("cluster").agg(*[F.avg(F.col(f).cast("double")).alias(f) for f in features]) \
-        .collect()
-    means = {r["cluster"]: [float(r[f]) for f in features] for r in rows}
-    return [means.get(j, old[j]) for j in range(k)]
+    """Members' mean per cluster in one pass without a shuffle: k x d conditional sums
+    (k and d are small parameters), so each Lloyd step is a single-stage job."""
+    aggs = [F.count(F.when(F.col("cluster") == j, 1)).alias(f"n{j}") for j in range(k)]
+    aggs += [F.sum(F.when(F.col("cluster") == j, F.col(f).cast("double"))).alias(f"s{j}_{i}")
+             for j in range(k) for i, f in enumerate(features)]
+    row = labelled.agg(*aggs).first()
+    out = []
+    for j in range(k):
+        n = row[f"n{j}"]
+        out.append([row[f"s{j}_{i}"] / n for i in range(len(features))] if n else old[j])
+    return out
 
 
 def settle(points: DataFrame, features: list[str], centers: list[list[float]]):
