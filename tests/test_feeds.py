@@ -10,6 +10,7 @@ import os
 import xml.etree.ElementTree as ET
 
 import pytest
+from pyspark.sql import functions as F
 
 from storelens.sources import feeds as FD
 from storelens.sources.tables import SALES_FEEDS, read_table
@@ -114,3 +115,31 @@ def test_repeated_delivery_read_once(spark):
     feeds = spark.createDataFrame([(7, "f.csv", "csv", late, body), (3, "f.csv", "csv", early, body),
                                    (5, "f.csv", "csv", early, body)], SALES_FEEDS)
     assert [r.feed_id for r in FD.first_deliveries(feeds).collect()] == [3]
+
+
+def test_folder_readers_match_feed_parser(spark, sf0001, tmp_path):
+    """Files written out from the feed table read back to the same records."""
+    from storelens.sources.readers import read_csv_folder, read_json_folder, read_xml_folder
+    feeds = read_table(spark, sf0001, "sales_feeds").collect()
+    for fmt in ("csv", "json", "jsonl", "xml"):
+        d = tmp_path / fmt
+        d.mkdir()
+        for f in feeds:
+            if f.format == fmt:
+                (d / f"{f.feed_id}.{fmt}").write_text(f.body, encoding="utf-8")
+    parsed = FD.parse_records(read_table(spark, sf0001, "sales_feeds"))
+
+    def fields(df):
+        return sorted((tuple(r) for r in df.select(*FD.FIELDS).collect()),
+                      key=lambda t: tuple((v is None, v or "") for v in t))
+
+    def expected(fmt, missing_null=True):
+        rows = parsed.filter(f"format = '{fmt}' AND item IS NOT NULL").select("item.*")
+        if missing_null:
+            rows = rows.select(*[F.when(~rows[c].isin(*FD.MISSING_TOKENS), rows[c]).alias(c)
+                                 for c in FD.FIELDS])
+        return fields(rows)
+
+    assert fields(read_csv_folder(spark, str(tmp_path / "csv"))) == expected("csv")
+    assert fields(read_json_folder(spark, str(tmp_path / "json"))) == expected("json")
+    assert fields(read_xml_folder(spark, str(tmp_path / "xml"))) == expected("xml", missing_null=False)
