@@ -17,9 +17,13 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
 def trim_ws(c: Column | str) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.trim(_col(c), F.lit(WHITE_SPACE))
 
 
 def full_name(first: Column | str = "first_name", last: Column | str = "last_name") -> Column:

@@ -96,6 +96,17 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of the data set with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Read a table of the data set with its declared schema.
+
+    A table stored as one file with one row group scans as a single task, and every
+    per-row step before the first shuffle would run there.  When the scan has fewer
+    partitions than the cluster has cores, the rows are spread round-robin first (a
+    large table in many files is left as it is).  ``spread=False`` keeps file order.
+    """
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
