@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from storelens.operators import sales as S
 from storelens.session import new_run_dir
@@ -27,18 +30,41 @@ def top_customers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 
 
 def run_feed_ingest(spark: SparkSession, feeds: DataFrame, out_dir: str) -> str:
-    """Parse the first delivery of every file into ``<out_dir>/records``, partitioned by
-    status: ``status=ok`` holds the typed lines, ``status=quarantined`` the unreadable
-    records with feed_id, record_no and reason."""
-    path = f"{out_dir}/records"
-    FD.write_sales_records(feeds, path)
-    return path
+    """Parse every file not loaded before into ``<out_dir>/records/run=<id>``, partitioned
+    by status (``ok``: typed lines; ``quarantined``: unreadable records with feed_id,
+    record_no and reason), then commit the run in the registry ``<out_dir>/loaded``.
+
+    A rerun parses only files whose (name, body digest) the registry does not hold, so
+    files already loaded are skipped.  A run that stopped before its commit is not in
+    the registry: readers ignore its folder and the next run parses those files again.
+    Returns the records folder.
+    """
+    registry, records = f"{out_dir}/loaded", f"{out_dir}/records"
+    first = FD.first_deliveries(feeds).withColumn("_digest", F.sha2(F.col("body"), 256))
+    try:
+        seen = spark.read.parquet(registry)
+        first = first.join(seen.select("file_name", "_digest"), ["file_name", "_digest"], "left_anti")
+    except AnalysisException:
+        pass
+    run = uuid.uuid4().hex[:12]
+    FD.write_sales_records(first.drop("_digest"), f"{records}/run={run}")
+    first.select("feed_id", "file_name", "_digest", "received_at", F.lit(run).alias("run")) \
+        .write.mode("append").parquet(registry)
+    return records
+
+
+def committed_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Typed lines of every committed run (the run list is one entry per run)."""
+    runs = [r[0] for r in spark.read.parquet(f"{out_dir}/loaded").select("run").distinct().collect()]
+    recs = spark.read.parquet(f"{out_dir}/records")
+    return recs.filter(F.col("run").isin(runs) & (F.col(FD.STATUS) == "ok")).select(*FD.LINE_COLUMNS)
 
 
 def sales_feed_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed sales lines from every received sales file, as written."""
     out = out_dir or new_run_dir(spark, "sales_feed_ingest")
-    return FD.read_lines(spark, run_feed_ingest(spark, read_table(spark, data_dir, "sales_feeds"), out))
+    run_feed_ingest(spark, read_table(spark, data_dir, "sales_feeds"), out)
+    return committed_lines(spark, out)
 
 
 def scan_csv_text(spark: SparkSession, data_dir: str) -> DataFrame:

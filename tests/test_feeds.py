@@ -143,3 +143,14 @@ def test_folder_readers_match_feed_parser(spark, sf0001, tmp_path):
     assert fields(read_csv_folder(spark, str(tmp_path / "csv"))) == expected("csv")
     assert fields(read_json_folder(spark, str(tmp_path / "json"))) == expected("json")
     assert fields(read_xml_folder(spark, str(tmp_path / "xml"))) == expected("xml", missing_null=False)
+
+
+def test_batch_ingest_skips_loaded_files(spark, sf0001, tmp_path):
+    from storelens.plans import sales
+    out = str(tmp_path / "ingest")
+    first = sorted(tuple(r) for r in sales.sales_feed_ingest(spark, sf0001, out).collect())
+    again = sorted(tuple(r) for r in sales.sales_feed_ingest(spark, sf0001, out).collect())
+    assert first == again
+    assert spark.read.parquet(f"{out}/loaded").select("run").distinct().count() <= 2
+    expected = FD.typed_lines(FD.parse_records(FD.first_deliveries(read_table(spark, sf0001, "sales_feeds"))))
+    assert len(first) == expected.filter("reject_reason IS NULL").count()
