@@ -98,3 +98,41 @@ def batch_counts(events: DataFrame, batches: DataFrame, columns: list[str] = VAL
     return (batches.select("batch_id").distinct().join(per, "batch_id", "left")
             .select("batch_id", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
                                   for c in ["inserted", "updated", "deleted"]]))
+
+
+def apply_changes(stored: DataFrame, changes: DataFrame, key: str = "id",
+                  columns: list[str] = VALUE_COLUMNS) -> DataFrame:
+    """The table after every change, from aggregations only (no per-id window), so a
+    record with a very large number of changes is still split over many tasks.
+
+    For each id: after the last delete, the first insert starts the final record's
+    life (every later insert is rejected, because the record exists); with no delete,
+    the stored row starts it, or else the first insert.  Every update after that start
+    applies, so a column's final value is the last update naming it, if that update
+    came after the start, and otherwise the value the start gave it.
+    """
+    named = lambda c: F.coalesce(F.array_contains(F.col("fields"), F.lit(c)), F.lit(False))
+    last_delete = changes.groupBy(key).agg(
+        F.max(F.when(F.col("op") == "delete", F.col("seq"))).alias("_last_del"))
+    after = F.col("seq") > F.coalesce(F.col("_last_del"), F.lit(_BEFORE_ALL))
+    starts = F.when((F.col("op") == "insert") & after, F.col("seq"))
+    insert_values = F.struct(F.col("fields").alias("fields"), *[F.col(c) for c in columns])
+    aggs = [F.first("_last_del").alias("_last_del"),
+            F.min(starts).alias("_ins_seq"),
+            F.min_by(insert_values, starts).alias("_ins")]
+    for c in columns:
+        upd = F.when((F.col("op") == "update") & named(c), F.col("seq"))
+        aggs += [F.max(upd).alias(f"_u_seq_{c}"), F.max_by(F.struct(F.col(c).alias("v")), upd).alias(f"_u_{c}")]
+    per_id = changes.join(last_delete, key).groupBy(key).agg(*aggs)
+    base = stored.select(key, *[F.col(c).alias(f"_s_{c}") for c in columns], F.lit(True).alias("_stored"))
+    both = base.join(per_id, key, "full_outer")
+    from_stored = F.col("_last_del").isNull() & F.coalesce(F.col("_stored"), F.lit(False))
+    alive = from_stored | F.col("_ins_seq").isNotNull()
+    start_seq = F.when(from_stored, F.lit(_BEFORE_ALL)).otherwise(F.col("_ins_seq"))
+    out = []
+    for c in columns:
+        start_value = F.when(from_stored, F.col(f"_s_{c}")).otherwise(
+            F.when(F.coalesce(F.array_contains(F.col("_ins.fields"), F.lit(c)), F.lit(False)), F.col(f"_ins.{c}")))
+        updated = F.col(f"_u_seq_{c}").isNotNull() & (F.col(f"_u_seq_{c}") > start_seq)
+        out.append(F.when(updated, F.col(f"_u_{c}.v")).otherwise(start_value).alias(c))
+    return both.filter(alive).select(key, *out)

@@ -219,3 +219,67 @@ def series_mean(df: DataFrame, x: str = "category", hue: str = "gender",
     """Mean of y per (x, hue) with both non-NULL, as a grouped bar chart estimates it."""
     kept = df.filter(F.col(x).isNotNull() & F.col(hue).isNotNull())
     return kept.groupBy(x, hue).agg(F.avg(y).alias(f"mean_{y}"), F.count(y).alias("n"))
+
+
+# --- all reports from one aggregation ----------------------------------------------------
+
+REPORT_SETS = {
+    "gender": ["gender"], "age": ["age"], "category": ["category"],
+    "payment_method": ["payment_method"], "shopping_mall": ["shopping_mall"],
+    "gender,category": ["gender", "category"], "age,gender": ["age", "gender"],
+    "month": ["month"], "year,month": ["year", "month"],
+}
+
+
+def report_aggregates(df: DataFrame) -> DataFrame:
+    """Row counts, price sums and sales amounts for every report grouping in one pass.
+
+    A single ``GROUPING SETS`` aggregation: each input row is expanded once per set and
+    combined map-side, so only partial aggregates cross the shuffle.  ``grouping_set``
+    names the set a row belongs to.
+    """
+    day = parse_dmy("invoice_date")
+    base = df.select("gender", "age", "category", "payment_method", "shopping_mall",
+                     as_money("price").alias("_price"), line_amount().alias("_amount"),
+                     F.month(day).alias("month"), F.year(day).alias("year"))
+    keys = ["gender", "age", "category", "payment_method", "shopping_mall", "month", "year"]
+    sets = [[F.col(k) for k in ks] for ks in REPORT_SETS.values()]
+    agg = base.groupingSets(sets, *keys).agg(
+        F.count(F.lit(1)).alias("count"), exact_sum(F.col("_price")).alias("price"),
+        exact_sum(F.col("_amount")).alias("sales_amount"), F.grouping_id().alias("_gid"))
+    # grouping_id has one bit per key, set when the key is rolled up (first key = high bit)
+    name = None
+    for label, ks in REPORT_SETS.items():
+        gid = sum(1 << (len(keys) - 1 - i) for i, k in enumerate(keys) if k not in ks)
+        cond = F.col("_gid") == F.lit(gid)
+        name = F.when(cond, F.lit(label)) if name is None else name.when(cond, F.lit(label))
+    return agg.withColumn("grouping_set", name).drop("_gid")
+
+
+def reports_from_aggregates(agg: DataFrame, from_age: int = 30, to_age: int = 50) -> dict[str, DataFrame]:
+    """The eleven purchase reports, each a filter of ``report_aggregates`` output."""
+    def part(label: str, cols: list[str]) -> DataFrame:
+        keys = REPORT_SETS[label]
+        out = agg.filter(F.col("grouping_set") == label)
+        for k in keys:
+            out = out.filter(F.col(k).isNotNull())
+        return out.select(*keys, *cols)
+
+    by_count = lambda label: part(label, ["count"]).orderBy(
+        F.desc("count"), *[F.asc(k) for k in REPORT_SETS[label]])
+    return {
+        "gender_distribution": by_count("gender"),
+        "age_distribution_range": part("age", ["count"]).filter(F.col("age").between(from_age, to_age))
+        .orderBy("age"),
+        "category_distribution": by_count("category"),
+        "category_spending": part("category", ["price"]),
+        "gender_category_counts": part("gender,category", ["count"]),
+        "payment_distribution": by_count("payment_method"),
+        "mall_distribution": by_count("shopping_mall"),
+        "gender_category_spending": part("gender,category", ["price"]),
+        "age_gender_frequency": part("age,gender", ["count"]).orderBy("age", "gender"),
+        "monthly_sales": part("month", ["sales_amount"]).select(F.col("month").cast("int"), "sales_amount")
+        .orderBy("month"),
+        "year_month_sales": part("year,month", ["sales_amount"])
+        .select(F.col("year").cast("int"), F.col("month").cast("int"), "sales_amount").orderBy("year", "month"),
+    }

@@ -133,19 +133,17 @@ def purchase_report_suite(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Run the eleven purchase reports, write each as its own table, and return
     (report, rows, path) for what was written.
 
-    The raw table is read once and cached for the eleven aggregations; each report is a
-    small aggregated table, written as one file.
+    All reports come from one grouping-sets aggregation over the raw table, written
+    once; each report table is then a filter of that small aggregated table.
     """
     out = out_dir or new_run_dir(spark, "purchase_report_suite")
-    raw = _raw(spark, data_dir).persist()
-    try:
-        written = []
-        for name, report in REPORTS.items():
-            path = f"{out}/{name}"
-            report(raw).coalesce(1).write.mode("overwrite").parquet(path)
-            written.append((name, path))
-    finally:
-        raw.unpersist()
+    P.report_aggregates(_raw(spark, data_dir)).write.mode("overwrite").parquet(f"{out}/_aggregates")
+    agg = spark.read.parquet(f"{out}/_aggregates")
+    written = []
+    for name, report in P.reports_from_aggregates(agg).items():
+        path = f"{out}/{name}"
+        report.coalesce(1).write.mode("overwrite").parquet(path)
+        written.append((name, path))
     parts = [spark.read.parquet(p).select(F.lit(n).alias("report"), F.count(F.lit(1)).alias("rows"),
                                           F.lit(p).alias("path")) for n, p in written]
     result = parts[0]

@@ -105,13 +105,10 @@ def apply_student_changes(spark: SparkSession, data_dir: str, out_dir: str) -> D
     if upto is None:
         return base if committed is not None else _snapshot(
             spark, base.select(*RC.STUDENT_COLUMNS), "student_change_apply", f"{out_dir}/snapshot-initial")
-    events = CH.replay(base.select(*RC.STUDENT_COLUMNS), changes).persist()
-    try:
-        path = f"{out_dir}/snapshot-{upto}"
-        CH.final_table(events).select(*RC.STUDENT_COLUMNS).write.mode("overwrite").parquet(path)
-        CH.rejected_changes(events).write.mode("overwrite").parquet(f"{out_dir}/rejected-{upto}")
-    finally:
-        events.unpersist()
+    path = f"{out_dir}/snapshot-{upto}"
+    base = base.select(*RC.STUDENT_COLUMNS)
+    CH.apply_changes(base, changes).select(*RC.STUDENT_COLUMNS).write.mode("overwrite").parquet(path)
+    CH.rejected_changes(CH.replay(base, changes)).write.mode("overwrite").parquet(f"{out_dir}/rejected-{upto}")
     spark.createDataFrame([(int(upto), path)], "upto_batch long, path string") \
         .coalesce(1).write.mode("append").json(f"{out_dir}/_commits")
     return spark.read.parquet(path)

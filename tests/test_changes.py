@@ -46,6 +46,8 @@ def _check(spark, stored_df, changes_df):
                                        [r.asDict() for r in changes_df.collect()])
     assert_same_rows(got_table, exp_table)
     assert_same_rows(got_counts, exp_counts)
+    by_aggregation = [tuple(r) for r in CH.apply_changes(stored_df, changes_df).collect()]
+    assert_same_rows(by_aggregation, exp_table)
 
 
 def test_replay_matches_sequential_on_data(spark, sf001):

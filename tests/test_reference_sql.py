@@ -70,3 +70,16 @@ def test_matches_reference_sql(spark, data_dir, name):
     cols, expected = sql_rows(duck(data_dir), sql)
     assert df.columns == cols, f"{df.columns} vs {cols}"
     assert_same_rows(rows_of(df), expected, ordered=ordered, rel=1e-9)
+
+
+def test_report_suite_equals_single_reports(spark, data_dir):
+    from storelens.operators import purchases as P
+    from storelens.sources.tables import read_table
+    raw = read_table(spark, data_dir, "purchase_history")
+    suite = P.reports_from_aggregates(P.report_aggregates(raw))
+    singles = {name: fn(raw) for name, fn in purchases.REPORTS.items()}
+    assert set(suite) == set(singles)
+    for name in suite:
+        assert suite[name].columns == singles[name].columns, name
+        assert rows_of(suite[name]) == rows_of(singles[name]) or \
+            sorted(map(str, rows_of(suite[name]))) == sorted(map(str, rows_of(singles[name]))), name
