@@ -32,18 +32,17 @@ def _eligible(spark, data_dir, features, seed, test_share):
 
 def train_and_evaluate(spark: SparkSession, data_dir: str, features: list[str], out_dir: str,
                        seed: int = 0, test_share: float = 0.2):
-    """Fit on the training rows, score the test rows, save model, split and metrics."""
-    rows = _eligible(spark, data_dir, features, seed, test_share).persist()
-    try:
-        model = RG.fit_price_model(rows.filter(~F.col("is_test")), features)
-        model.save(spark, f"{out_dir}/model")
-        rows.select(*SPLIT_COLUMNS, "is_test").write.mode("overwrite").parquet(f"{out_dir}/split")
-        metrics = RG.regression_metrics(model.score(rows.filter(F.col("is_test"))))
-        counts = rows.agg(F.count(F.lit(1)).alias("n_rows"),
-                          F.count(F.when(F.col("is_test"), 1)).alias("n_test")).first()
-        m = metrics.first()
-    finally:
-        rows.unpersist()
+    """Fit on the training rows, score the test rows; save the model, the split and the
+    metrics row.  The eligible rows with their is_test flag are written once (this is
+    the record of the split) and every later step reads them back."""
+    path = f"{out_dir}/split"
+    _eligible(spark, data_dir, features, seed, test_share).write.mode("overwrite").parquet(path)
+    rows = spark.read.parquet(path)
+    model = RG.fit_price_model(rows.filter(~F.col("is_test")), features)
+    model.save(spark, f"{out_dir}/model")
+    m = RG.regression_metrics(model.score(rows.filter(F.col("is_test")))).first()
+    counts = rows.agg(F.count(F.lit(1)).alias("n_rows"),
+                      F.count(F.when(F.col("is_test"), 1)).alias("n_test")).first()
     coef = {f"coef_{f}": float(b) for f, b in zip(features, model.coefficients)}
     row = {"n_rows": int(counts["n_rows"]), "n_test": int(counts["n_test"]),
            "intercept": float(model.intercept), **coef,
@@ -81,9 +80,18 @@ def price_regression_score(spark: SparkSession, data_dir: str, model_dir: str |
 
 
 def actual_vs_predicted(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Actual and predicted price of every training row of the gender-and-age model."""
+    """Actual and predicted price of every training row of the gender-and-age model.
+
+    The model is fitted on the training rows and saved; the same cached rows are then
+    scored, so the clean purchase lines are computed once.
+    """
     out = out_dir or new_run_dir(spark, "price_regression")
-    model, _ = train_and_evaluate(spark, data_dir, ["gender", "age"], out)
-    train = _eligible(spark, data_dir, ["gender", "age"], 0, 0.2).filter(~F.col("is_test"))
-    return model.score(train).select("invoice_no", "customer_id", "category", "gender", "age",
-                                     F.col("price").alias("actual"), F.col("prediction").alias("predicted"))
+    features = ["gender", "age"]
+    train = _eligible(spark, data_dir, features, 0, 0.2).filter(~F.col("is_test"))
+    cols = ["invoice_no", "customer_id", "category", "gender", "age", "price"]
+    train.select(*cols).write.mode("overwrite").parquet(f"{out}/training_rows")
+    rows = spark.read.parquet(f"{out}/training_rows")
+    model = RG.fit_price_model(rows, features)
+    model.save(spark, f"{out}/model")
+    return model.score(rows).select("invoice_no", "customer_id", "category", "gender", "age",
+                                    F.col("price").alias("actual"), F.col("prediction").alias("predicted"))

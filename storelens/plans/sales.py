@@ -40,16 +40,18 @@ def run_feed_ingest(spark: SparkSession, feeds: DataFrame, out_dir: str) -> str:
     Returns the records folder.
     """
     registry, records = f"{out_dir}/loaded", f"{out_dir}/records"
-    first = FD.first_deliveries(feeds).withColumn("_digest", F.sha2(F.col("body"), 256))
+    ids = FD.first_delivery_ids(feeds)
     try:
         seen = spark.read.parquet(registry)
-        first = first.join(seen.select("file_name", "_digest"), ["file_name", "_digest"], "left_anti")
+        ids = ids.join(seen.select("file_name", "_digest"), ["file_name", "_digest"], "left_anti")
     except AnalysisException:
         pass
     run = uuid.uuid4().hex[:12]
-    FD.write_sales_records(first.drop("_digest"), f"{records}/run={run}")
-    first.select("feed_id", "file_name", "_digest", "received_at", F.lit(run).alias("run")) \
-        .write.mode("append").parquet(registry)
+    pending = f"{out_dir}/_pending/run={run}"
+    ids.write.parquet(pending)
+    ids = spark.read.parquet(pending)
+    FD.write_sales_records(FD.first_deliveries(feeds, ids), f"{records}/run={run}", already_first=True)
+    ids.withColumn("run", F.lit(run)).write.mode("append").parquet(registry)
     return records
 
 

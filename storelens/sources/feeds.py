@@ -35,15 +35,25 @@ _POSITIONAL = ", ".join(f"_c{i} string" for i in range(len(FIELDS))) + ", _bad s
 _JSON_ITEM = ", ".join(f"{f} string" for f in FIELDS)
 
 
-def first_deliveries(feeds: DataFrame) -> DataFrame:
-    """One row per distinct (file_name, body): the earliest delivery (lowest received_at,
-    then lowest feed_id).  Bodies are compared through a SHA-256 digest; partial
-    aggregation drops copies before the shuffle."""
-    cols = feeds.columns
-    keyed = feeds.withColumn("_digest", F.sha2(F.col("body"), 256))
-    best = keyed.groupBy("file_name", "_digest").agg(
-        F.min_by(F.struct(*[F.col(c) for c in cols]), F.struct("received_at", "feed_id")).alias("_f"))
-    return best.select("_f.*")
+def first_delivery_ids(feeds: DataFrame) -> DataFrame:
+    """(file_name, _digest, feed_id, received_at) of the earliest delivery (lowest
+    received_at, then lowest feed_id) of each distinct (file_name, body).
+
+    Bodies are compared through a SHA-256 digest, so only narrow columns are grouped
+    and shuffled."""
+    narrow = feeds.select("feed_id", "file_name", "received_at", F.sha2(F.col("body"), 256).alias("_digest"))
+    return narrow.groupBy("file_name", "_digest").agg(
+        F.min_by(F.struct("feed_id", "received_at"), F.struct("received_at", "feed_id")).alias("_first")) \
+        .select("file_name", "_digest", "_first.feed_id", "_first.received_at")
+
+
+def first_deliveries(feeds: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+    """The feed rows of the first deliveries (or of the given ``ids`` rows).
+
+    A semi-join on feed_id: when the id list turns out small at run time, adaptive
+    execution broadcasts it and the bodies are never shuffled."""
+    keep = (ids if ids is not None else first_delivery_ids(feeds)).select("feed_id")
+    return feeds.join(keep, "feed_id", "left_semi")
 
 
 def _positional(record: Column, sep: str, quoted: bool) -> Column:
@@ -173,7 +183,7 @@ QUARANTINE_COLUMNS = ["feed_id", "file_name", "format", "record_no", "reject_rea
 STATUS = "status"
 
 
-def sales_records(feeds: DataFrame) -> DataFrame:
+def sales_records(feeds: DataFrame, already_first: bool = False) -> DataFrame:
     """Every record of the first delivery of every file, typed, with ``status`` = ``ok``
     or ``quarantined`` (and the reason and raw text of quarantined ones).
 
@@ -181,13 +191,13 @@ def sales_records(feeds: DataFrame) -> DataFrame:
     in a single pass; filtering on the reason instead would push the whole parse into
     each filter and run it again.
     """
-    typed = typed_lines(parse_records(first_deliveries(feeds)))
+    typed = typed_lines(parse_records(feeds if already_first else first_deliveries(feeds)))
     return typed.withColumn(STATUS, F.when(F.col("reject_reason").isNull(), F.lit("ok"))
                             .otherwise(F.lit("quarantined")))
 
 
-def write_sales_records(feeds: DataFrame, path: str) -> None:
-    sales_records(feeds).write.mode("overwrite").partitionBy(STATUS).parquet(path)
+def write_sales_records(feeds: DataFrame, path: str, already_first: bool = False) -> None:
+    sales_records(feeds, already_first).write.mode("overwrite").partitionBy(STATUS).parquet(path)
 
 
 def read_lines(spark, path: str) -> DataFrame:

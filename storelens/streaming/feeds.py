@@ -19,13 +19,17 @@ def ingest_batch(spark: SparkSession, out_dir: str):
     loaded_root = f"{out_dir}/loaded"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        first = FD.first_deliveries(batch).withColumn("_digest", F.sha2(F.col("body"), 256))
+        ids = FD.first_delivery_ids(batch)
         seen = earlier_batches(spark, loaded_root, None, batch_id)
         if seen is not None:
-            first = first.join(seen.select("file_name", "_digest"), ["file_name", "_digest"], "left_anti")
-        FD.write_sales_records(first.drop("_digest"), batch_path(f"{out_dir}/records", batch_id))
-        first.select("feed_id", "file_name", "_digest", "received_at") \
-            .write.mode("overwrite").parquet(batch_path(loaded_root, batch_id))
+            ids = ids.join(seen.select("file_name", "_digest"), ["file_name", "_digest"], "left_anti")
+        ids = ids.persist()
+        try:
+            FD.write_sales_records(FD.first_deliveries(batch, ids), batch_path(f"{out_dir}/records", batch_id),
+                                   already_first=True)
+            ids.write.mode("overwrite").parquet(batch_path(loaded_root, batch_id))
+        finally:
+            ids.unpersist()
 
     return process
 
