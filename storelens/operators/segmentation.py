@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_SETTLE_STEPS = 100
+ROWS_PER_TASK = 200_000  # points per k-means task; more points get more tasks
 
 
 def complete(features: list[str]) -> Column:
@@ -86,8 +87,12 @@ def fit_kmeans(points: DataFrame, features: list[str], k: int, seed: int = 42,
     centers, wcss); the labelled rows are cached and stay valid for the caller.
     """
     pts = points.filter(complete(features)).persist()
+    n_points = pts.count()
+    # every k-means iteration runs one task per partition: size partitions by the data
+    parts = max(1, min(pts.sparkSession.sparkContext.defaultParallelism, -(-n_points // ROWS_PER_TASK)))
     vec = VectorAssembler(inputCols=features, outputCol="_features").transform(
-        pts.select(*[F.col(f).cast("double").alias(f) for f in features])).select("_features").persist()
+        pts.select(*[F.col(f).cast("double").alias(f) for f in features])).select("_features") \
+        .repartition(parts).persist()
     try:
         n_distinct = distinct_points(pts, features)
         k_eff = max(1, min(k, n_distinct))
