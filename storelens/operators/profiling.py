@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,27 +40,98 @@ def profile_columns(df: DataFrame) -> DataFrame:
     return counts.select(stack, F.col("_rows").alias("rows"))
 
 
+def running_totals(counts: DataFrame, key: str, weight: str = "count",
+                   num_partitions: int | None = None) -> DataFrame:
+    """Add ``_before``: the total ``weight`` of all rows with a smaller ``key``.
+
+    Rows are range-partitioned on the key and sorted within partitions; each task adds
+    up its own rows in order, and a table of per-partition totals (one row per
+    partition) gives each partition its offset.  No task sees more than its range.
+    """
+    from pyspark import TaskContext
+
+    spark = counts.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = counts.repartitionByRange(n, key).sortWithinPartitions(key)
+    schema = T.StructType(ranged.schema.fields + [T.StructField("_pid", T.IntegerType()),
+                                                  T.StructField("_local", T.LongType())])
+
+    def local_sums(batches):
+        carry = 0
+        pid = TaskContext.get().partitionId()
+        for pdf in batches:
+            w = pdf[weight].astype("int64")
+            run = w.cumsum() + carry
+            carry = int(run.iloc[-1]) if len(run) else carry
+            yield pdf.assign(_pid=pid, _local=(run - w).astype("int64"))
+
+    local = ranged.mapInPandas(local_sums, schema).persist()
+    totals = local.groupBy("_pid").agg(F.sum(weight).alias("_t"))
+    w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_pid", F.coalesce(F.sum("_t").over(w), F.lit(0)).alias("_off"))
+    return local.join(F.broadcast(offsets), "_pid") \
+        .select(*counts.columns, (F.col("_off") + F.col("_local")).alias("_before"))
+
+
+def exact_quantiles(df: DataFrame, column: str, probs: list[float]) -> list[float | None]:
+    """Quantiles by linear interpolation at (count - 1) x p between sorted values.
+
+    Works on (value, multiplicity) pairs and their running totals, so no task holds
+    all values of the column; only the handful of values at the needed ranks reach
+    the driver.
+    """
+    x = F.col(column).cast("double")
+    counts = df.select(x.alias("v")).filter(F.col("v").isNotNull()).groupBy("v").agg(
+        F.count(F.lit(1)).alias("count"))
+    total = counts.agg(F.sum("count")).first()[0]
+    if not total:
+        return [None for _ in probs]
+    ranks = sorted({r for p in probs for r in (math.floor((total - 1) * p), math.ceil((total - 1) * p))})
+    cum = running_totals(counts, "v")
+    hit = None
+    for r in ranks:
+        c = (F.col("_before") <= r) & (F.col("_before") + F.col("count") > r)
+        hit = c if hit is None else hit | c
+    found = cum.filter(hit).select("v", "_before", "count").collect()
+
+    def at(rank: int) -> float:
+        for v, before, cnt in found:
+            if before <= rank < before + cnt:
+                return v
+        raise ValueError(f"rank {rank} not found")
+
+    out = []
+    for p in probs:
+        pos = (total - 1) * p
+        lo, hi = math.floor(pos), math.ceil(pos)
+        out.append(at(lo) + (at(hi) - at(lo)) * (pos - lo))
+    return out
+
+
 def describe_numeric(df: DataFrame, columns: list[str], exact: bool = True,
                      accuracy: int = 10000) -> DataFrame:
     """count, mean, std (sample), min, q25, q50, q75, max for each column.
 
-    Exact quartiles interpolate linearly at (count - 1) x p (``percentile``), which
-    holds each column's values in memory per task; with ``exact=False`` they come from
-    ``percentile_approx``, a value of the column within about 1/accuracy of the rank.
+    Exact quartiles interpolate linearly at (count - 1) x p (``exact_quantiles``, which
+    stays distributed); with ``exact=False`` they come from ``percentile_approx``, a
+    value of the column within about 1/accuracy of the rank, in the same single pass.
     """
     aggs = []
     for i, c in enumerate(columns):
         x = F.col(c).cast("double")
-        if exact:
-            qs = F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-        else:
-            qs = F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy)
-        aggs.append(F.struct(
-            F.lit(c).alias("column_name"), F.count(x).alias("count"), F.avg(x).alias("mean"),
-            F.stddev_samp(x).alias("std"), F.min(x).alias("min"),
-            qs.alias("q"), F.max(x).alias("max")).alias(f"_s{i}"))
+        parts = [F.lit(c).alias("column_name"), F.count(x).alias("count"), F.avg(x).alias("mean"),
+                 F.stddev_samp(x).alias("std"), F.min(x).alias("min")]
+        if not exact:
+            parts.append(F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy).alias("q"))
+        aggs.append(F.struct(*parts, F.max(x).alias("max")).alias(f"_s{i}"))
     wide = df.agg(*aggs)
     long = wide.select(F.inline(F.array(*[F.col(f"_s{i}") for i in range(len(columns))])))
+    if exact:
+        spark = df.sparkSession
+        qs = [(c, *exact_quantiles(df, c, [0.25, 0.5, 0.75])) for c in columns]
+        quart = spark.createDataFrame(qs, "column_name string, q25 double, q50 double, q75 double")
+        return long.join(F.broadcast(quart), "column_name").select(
+            "column_name", "count", "mean", "std", "min", "q25", "q50", "q75", "max")
     return long.select("column_name", "count", "mean", "std", "min",
                        F.col("q")[0].cast("double").alias("q25"), F.col("q")[1].cast("double").alias("q50"),
                        F.col("q")[2].cast("double").alias("q75"), "max")

@@ -42,3 +42,16 @@ def test_describe_and_correlation(spark):
     assert corr[("a", "a")] == pytest.approx(1.0)
     assert corr[("a", "b")] == pytest.approx(np.corrcoef(a, a % 4)[0, 1])
     assert corr[("a", "b")] == pytest.approx(corr[("b", "a")])
+
+
+@pytest.mark.parametrize("parts", [1, 7])
+def test_exact_quantiles_match_numpy(spark, parts):
+    rng = np.random.default_rng(3)
+    vals = [float(v) for v in rng.integers(0, 50, 501)] + [None] * 5
+    df = spark.createDataFrame([(v,) for v in vals], "x double").repartition(parts)
+    x = np.array([v for v in vals if v is not None])
+    probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.999, 1.0]
+    assert PF.exact_quantiles(df, "x", probs) == pytest.approx(list(np.quantile(x, probs)))
+    cum = {r.v: r._before for r in PF.running_totals(
+        df.groupBy("x").count().withColumnRenamed("x", "v").filter("v IS NOT NULL"), "v", num_partitions=parts).collect()}
+    assert cum == {v: int((x < v).sum()) for v in set(x)}
