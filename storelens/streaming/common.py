@@ -38,9 +38,11 @@ def batch_path(root: str, batch_id: int) -> str:
     return f"{root}/{BATCH}={batch_id}"
 
 
-def null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
+def null_safe_on(left: DataFrame, right: DataFrame, keys: list[str], never_null: tuple[str, ...] = ()) -> Column:
+    """Key equality treating NULLs as equal; keys known never to be NULL use plain
+    equality, which lets partition columns prune the other side's files."""
     cond = None
     for k in keys:
-        c = left[k].eqNullSafe(right[k])
+        c = (left[k] == right[k]) if k in never_null else left[k].eqNullSafe(right[k])
         cond = c if cond is None else cond & c
     return cond

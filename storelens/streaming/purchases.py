@@ -36,12 +36,20 @@ def ingest_batch(spark: SparkSession, out_dir: str):
 
     def process(batch: DataFrame, batch_id: int) -> None:
         P.quarantine_rows(batch).write.mode("overwrite").parquet(batch_path(quarantine_root, batch_id))
-        fresh = P.merge_deliveries(P.normalise_purchases(batch).filter(F.col("reject_reason").isNull()))
+        fresh = P.merge_deliveries(P.normalise_purchases(batch).filter(F.col("reject_reason").isNull())).persist()
         seen = earlier_batches(spark, clean_root, None, batch_id)
         if seen is not None:
-            seen = seen.select(*P.LINE_COLUMNS)
-            fresh = fresh.join(seen, null_safe_on(fresh, seen, P.LINE_COLUMNS), "left_anti")
+            # only months present in this batch can hold a copy of its lines; the months are
+            # calendar months (bounded by the span of dates), so listing them is cheap and
+            # lets the scan of earlier output skip every other partition
+            months = [(r["year"], r["month"]) for r in fresh.select("year", "month").distinct().collect()]
+            keep = F.lit(False)
+            for y, m in months:
+                keep = keep | ((F.col("year") == y) & (F.col("month") == m))
+            seen = seen.filter(keep).select(*P.LINE_COLUMNS)
+            fresh = fresh.join(seen, null_safe_on(fresh, seen, P.LINE_COLUMNS, ("year", "month")), "left_anti")
         fresh.write.mode("overwrite").partitionBy("year", "month").parquet(batch_path(clean_root, batch_id))
+        fresh.unpersist()
 
     return process
 
