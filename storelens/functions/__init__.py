@@ -1 +1 @@
-"""Column expressions shared by many jobs. All run inside the JVM except :func:`text.nfc`."""
+"""Column expressions shared by many jobs; all of them run inside the JVM."""

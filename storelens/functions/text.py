@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Collation under which 'cafe x' equals 'CAFÉ X': blind to case and accents.
 CASE_ACCENT_BLIND = "UNICODE_CI_AI"
@@ -52,13 +48,14 @@ def id_text(c: Column | str = "customer_id") -> Column:
     return _col(c).cast("string")
 
 
-@F.pandas_udf(T.StringType())
-def nfc(s: pd.Series) -> pd.Series:
-    """Unicode NFC composition; Spark SQL has no built-in for it."""
-    return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
-
-
 def compose_unicode(c: Column | str) -> Column:
-    """NFC form of a text column; pure-ASCII values skip the Python step."""
+    """NFC form of a text column, inside the JVM.
+
+    Spark SQL has no normalisation function, but Spark ships ICU4J (it backs the
+    collations), whose static ``Normalizer.compose(text, false)`` gives NFC; ``reflect``
+    calls it per value.  Pure-ASCII values and NULLs skip the call.
+    """
     col = _col(c)
-    return F.when(col.rlike(r"^[\x00-\x7F]*$"), col).otherwise(nfc(col))
+    composed = F.call_function("reflect", F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"),
+                               col, F.lit(False))
+    return F.when(col.isNull() | col.rlike(r"^[\x00-\x7F]*$"), col).otherwise(composed)
