@@ -283,3 +283,11 @@ def reports_from_aggregates(agg: DataFrame, from_age: int = 30, to_age: int = 50
         "year_month_sales": part("year,month", ["sales_amount"])
         .select(F.col("year").cast("int"), F.col("month").cast("int"), "sales_amount").orderBy("year", "month"),
     }
+
+
+def quarantine_summary(raw: DataFrame) -> DataFrame:
+    """Rejected purchase rows per rule and per load month (yyyy-MM of ingested_at)."""
+    return (quarantine_rows(raw)
+            .groupBy("reject_reason", F.date_format("ingested_at", "yyyy-MM").alias("load_month"))
+            .agg(F.count(F.lit(1)).alias("rows"))
+            .orderBy("load_month", "reject_reason"))

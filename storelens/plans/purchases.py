@@ -42,6 +42,11 @@ def purchase_history_ingest(spark: SparkSession, data_dir: str, out_dir: str | N
     return spark.read.parquet(paths["clean"]).select(*P.CLEAN_COLUMNS)
 
 
+def purchase_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many raw purchase rows each validation rule rejected, per load month."""
+    return P.quarantine_summary(_raw(spark, data_dir))
+
+
 def clean_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean purchase lines, computed without writing (for jobs built on them)."""
     return P.clean_purchases(_raw(spark, data_dir))
@@ -265,3 +270,9 @@ PROFILE_COLUMNS_SQL = " UNION ALL ".join(
                                 ("price", "double"), ("payment_method", "string"),
                                 ("invoice_date", "string"), ("shopping_mall", "string"),
                                 ("ingested_at", "timestamp")]))
+PURCHASE_QUARANTINE_SUMMARY_SQL = (
+    f"SELECT reject_reason, load_month, count(*) AS rows FROM (SELECT CASE WHEN ({_DAY}) IS NULL "
+    "THEN 'invalid_date' WHEN quantity IS NULL OR quantity < 1 THEN 'bad_quantity' "
+    "WHEN price IS NULL OR price < 0 THEN 'bad_price' END AS reject_reason, "
+    "strftime(ingested_at, '%Y-%m') AS load_month FROM purchase_history) "
+    "WHERE reject_reason IS NOT NULL GROUP BY 1, 2 ORDER BY load_month, reject_reason")

@@ -69,6 +69,11 @@ def sales_feed_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     return committed_lines(spark, out)
 
 
+def feed_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unreadable and non-numeric sales-file records per format and reason."""
+    return FD.quarantine_summary(read_table(spark, data_dir, "sales_feeds"))
+
+
 def scan_csv_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return FD.csv_text_records(read_table(spark, data_dir, "sales_feeds"))
 

@@ -226,3 +226,12 @@ def xml_second_order_id(feeds: DataFrame) -> DataFrame:
     """OrderID text of the second SalesItem of each xml file (NULL when absent)."""
     return feeds.filter(F.lower(F.col("format")) == "xml") \
         .select("feed_id", F.get(xml_items(), 1)["OrderID"].alias("order_id"))
+
+
+def quarantine_summary(feeds: DataFrame) -> DataFrame:
+    """Quarantined records of the first deliveries per format and reason, with the
+    number of files they came from."""
+    bad = sales_records(feeds).filter(F.col(STATUS) == "quarantined")
+    return (bad.groupBy("format", "reject_reason")
+            .agg(F.count(F.lit(1)).alias("records"), F.count_distinct("feed_id").alias("files"))
+            .orderBy("format", "reject_reason"))

@@ -154,3 +154,14 @@ def test_batch_ingest_skips_loaded_files(spark, sf0001, tmp_path):
     assert spark.read.parquet(f"{out}/loaded").select("run").distinct().count() <= 2
     expected = FD.typed_lines(FD.parse_records(FD.first_deliveries(read_table(spark, sf0001, "sales_feeds"))))
     assert len(first) == expected.filter("reject_reason IS NULL").count()
+
+
+def test_feed_quarantine_summary_counts_bad_records(spark):
+    ts = dt.datetime(2024, 1, 1)
+    hdr = "OrderID,ProductID,ProductName,UnitPrice,Quantity,Discount"
+    feeds = spark.createDataFrame([
+        (1, "a.csv", "csv", ts, hdr + "\n1,2,x,abc,1,0\n3,4\n5,6,y,1.0,2,0\n"),
+        (2, "b.jsonl", "jsonl", ts, '{"OrderID": 1}\n{"Order\n'),
+    ], SALES_FEEDS)
+    got = {(r.format, r.reject_reason): (r.records, r.files) for r in FD.quarantine_summary(feeds).collect()}
+    assert got == {("csv", "not_a_number"): (1, 1), ("csv", "unreadable"): (1, 1), ("jsonl", "unreadable"): (1, 1)}
