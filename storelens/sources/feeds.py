@@ -65,6 +65,9 @@ def _positional(record: Column, sep: str, quoted: bool) -> Column:
     return F.from_csv(record, _POSITIONAL, opts)
 
 
+RECORD_COLUMNS = ["feed_id", "file_name", "format", "record_no", "_ok", *FIELDS, "raw"]
+
+
 def _delimited(feeds: DataFrame, sep: str, quoted: bool) -> DataFrame:
     pattern = CSV_RECORD if quoted else TSV_RECORD
     recs = feeds.select("feed_id", "file_name", "format",
@@ -76,23 +79,24 @@ def _delimited(feeds: DataFrame, sep: str, quoted: bool) -> DataFrame:
                        .alias("_pos", "_text"))
     parsed = rows.withColumn("_p", _positional(F.col("_text"), sep, quoted))
     values = F.array(*[F.col(f"_p._c{i}") for i in range(len(FIELDS))])
-    item = F.struct(*[F.element_at(values, F.array_position(F.col("_names"), F.lit(f)).cast("int"))
-                      .alias(f) for f in FIELDS])
     return parsed.select(
         "feed_id", "file_name", "format", (F.col("_pos") + 1).cast("int").alias("record_no"),
-        F.when(F.col("_p._bad").isNull(), item).alias("item"), F.col("_text").alias("raw"))
+        F.col("_p._bad").isNull().alias("_ok"),
+        *[F.element_at(values, F.array_position(F.col("_names"), F.lit(f)).cast("int")).alias(f) for f in FIELDS],
+        F.col("_text").alias("raw"))
 
 
 def _json_array(feeds: DataFrame) -> DataFrame:
     arr = F.from_json("body", f"array<{ITEM_TYPE}>")
     parsed = feeds.select("feed_id", "file_name", "format", arr.alias("_items"))
     whole_bad = parsed.filter(F.col("_items").isNull()).select(
-        "feed_id", "file_name", "format", F.lit(1).cast("int").alias("record_no"),
-        F.lit(None).cast(ITEM_TYPE).alias("item"), F.lit(None).cast("string").alias("raw"))
+        "feed_id", "file_name", "format", F.lit(1).cast("int").alias("record_no"), F.lit(False).alias("_ok"),
+        *[F.lit(None).cast("string").alias(f) for f in FIELDS], F.lit(None).cast("string").alias("raw"))
     good = parsed.filter(F.col("_items").isNotNull()).select(
         "feed_id", "file_name", "format", F.posexplode("_items").alias("_pos", "item"))
     good = good.select("feed_id", "file_name", "format", (F.col("_pos") + 1).cast("int").alias("record_no"),
-                       "item", F.to_json("item").alias("raw"))
+                       F.col("item").isNotNull().alias("_ok"), *[F.col(f"item.{f}").alias(f) for f in FIELDS],
+                       F.to_json("item").alias("raw"))
     return good.unionByName(whole_bad)
 
 
@@ -101,10 +105,9 @@ def _json_lines(feeds: DataFrame) -> DataFrame:
     rows = feeds.select("feed_id", "file_name", "format", F.posexplode(lines).alias("_pos", "_text"))
     parsed = rows.withColumn("_p", F.from_json("_text", f"{_JSON_ITEM}, _bad string",
                                                {"columnNameOfCorruptRecord": "_bad"}))
-    item = F.struct(*[F.col(f"_p.{f}").alias(f) for f in FIELDS])
     return parsed.select("feed_id", "file_name", "format", (F.col("_pos") + 1).cast("int").alias("record_no"),
-                         F.when(F.col("_p").isNotNull() & F.col("_p._bad").isNull(), item).alias("item"),
-                         F.col("_text").alias("raw"))
+                         (F.col("_p").isNotNull() & F.col("_p._bad").isNull()).alias("_ok"),
+                         *[F.col(f"_p.{f}").alias(f) for f in FIELDS], F.col("_text").alias("raw"))
 
 
 def xml_items(body: Column | str = "body") -> Column:
@@ -118,14 +121,13 @@ def xml_items(body: Column | str = "body") -> Column:
 def _xml(feeds: DataFrame) -> DataFrame:
     rows = feeds.select("feed_id", "file_name", "format", F.posexplode(xml_items()).alias("_pos", "item"))
     return rows.select("feed_id", "file_name", "format", (F.col("_pos") + 1).cast("int").alias("record_no"),
-                       "item", F.to_json("item").alias("raw"))
+                       F.col("item").isNotNull().alias("_ok"), *[F.col(f"item.{f}").alias(f) for f in FIELDS],
+                       F.to_json("item").alias("raw"))
 
 
 def parse_records(feeds: DataFrame) -> DataFrame:
-    """(feed_id, file_name, format, record_no, item, raw) for every record of every file.
-
-    ``item`` holds the six fields as text, NULL for an unreadable record.
-    """
+    """(feed_id, file_name, format, record_no, _ok, six fields as text, raw) for every
+    record of every file; ``_ok`` is false for an unreadable record."""
     fmt = F.lower(F.col("format"))
     parts = [
         _delimited(feeds.filter(fmt == "csv"), ",", True),
@@ -158,14 +160,14 @@ def _real(text: Column) -> tuple[Column, Column]:
 
 def typed_lines(records: DataFrame) -> DataFrame:
     """Typed sales lines plus a ``reject_reason`` (``unreadable`` or ``not_a_number``)."""
-    t = {f: _missing_to_null(F.col(f"item.{f}")) for f in FIELDS}
+    t = {f: _missing_to_null(F.col(f)) for f in FIELDS}
     order_id, ok1 = _integral(t["OrderID"], "bigint")
     product_id, ok2 = _integral(t["ProductID"], "bigint")
     unit_price, ok3 = _real(t["UnitPrice"])
     quantity, ok4 = _integral(t["Quantity"], "int")
     discount, ok5 = _real(t["Discount"])
     numbers_ok = ok1 & ok2 & ok3 & ok4 & ok5
-    reason = (F.when(F.col("item").isNull(), F.lit("unreadable"))
+    reason = (F.when(~F.col("_ok"), F.lit("unreadable"))
               .when(~numbers_ok, F.lit("not_a_number")))
     return records.select(
         "feed_id", "file_name", "format", "record_no",
@@ -212,8 +214,7 @@ def csv_text_records(feeds: DataFrame) -> DataFrame:
     """Every record of every csv file as text (quotes removed, missing tokens NULL),
     under the header's field names; repeated deliveries are all read."""
     recs = _delimited(feeds.filter(F.lower(F.col("format")) == "csv"), ",", True)
-    return recs.select("feed_id", "record_no",
-                       *[_missing_to_null(F.col(f"item.{f}")).alias(f) for f in FIELDS])
+    return recs.select("feed_id", "record_no", *[_missing_to_null(F.col(f)).alias(f) for f in FIELDS])
 
 
 def xml_nested(feeds: DataFrame) -> DataFrame:
@@ -228,10 +229,25 @@ def xml_second_order_id(feeds: DataFrame) -> DataFrame:
         .select("feed_id", F.get(xml_items(), 1)["OrderID"].alias("order_id"))
 
 
+REJECT_REASONS = ["not_a_number", "unreadable"]
+
+
 def quarantine_summary(feeds: DataFrame) -> DataFrame:
     """Quarantined records of the first deliveries per format and reason, with the
-    number of files they came from."""
-    bad = sales_records(feeds).filter(F.col(STATUS) == "quarantined")
-    return (bad.groupBy("format", "reject_reason")
-            .agg(F.count(F.lit(1)).alias("records"), F.count_distinct("feed_id").alias("files"))
+    number of files they came from.
+
+    Counted with conditional aggregates rather than a filter: a filter on the reason
+    would be pushed below the projection and repeat the whole parse inside it.
+    """
+    recs = sales_records(feeds)
+    per_file = recs.groupBy("format", "feed_id").agg(
+        *[F.count(F.when(F.col("reject_reason") == F.lit(r), 1)).alias(r) for r in REJECT_REASONS])
+    aggs = []
+    for r in REJECT_REASONS:
+        aggs += [F.sum(r).alias(f"{r}__records"), F.count(F.when(F.col(r) > 0, 1)).alias(f"{r}__files")]
+    per_format = per_file.groupBy("format").agg(*aggs)
+    rows = F.inline(F.array(*[F.struct(F.lit(r).alias("reject_reason"),
+                                       F.col(f"{r}__records").cast("long").alias("records"),
+                                       F.col(f"{r}__files").alias("files")) for r in REJECT_REASONS]))
+    return (per_format.select("format", rows).filter(F.col("records") > 0)
             .orderBy("format", "reject_reason"))

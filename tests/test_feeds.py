@@ -134,7 +134,7 @@ def test_folder_readers_match_feed_parser(spark, sf0001, tmp_path):
                       key=lambda t: tuple((v is None, v or "") for v in t))
 
     def expected(fmt, missing_null=True):
-        rows = parsed.filter(f"format = '{fmt}' AND item IS NOT NULL").select("item.*")
+        rows = parsed.filter(f"format = '{fmt}' AND _ok").select(*FD.FIELDS)
         if missing_null:
             rows = rows.select(*[F.when(~rows[c].isin(*FD.MISSING_TOKENS), rows[c]).alias(c)
                                  for c in FD.FIELDS])
