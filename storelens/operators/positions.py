@@ -45,8 +45,6 @@ def with_position(df: DataFrame, order_by: Sequence[Column], name: str = "positi
         F.coalesce(F.sum("_n").over(across), F.lit(0)).alias("_before"))
     join_keys = ["_pid"] + groups
     if groups:
-        cond = [ranged["_pid"] == offsets["_pid"]] + \
-               [ranged[g].eqNullSafe(offsets[g]) for g in groups]
         joined = ranged.join(offsets.withColumnsRenamed({k: f"_o{k}" for k in join_keys}),
                              [ranged["_pid"] == F.col("_o_pid")] +
                              [ranged[g].eqNullSafe(F.col(f"_o{g}")) for g in groups])

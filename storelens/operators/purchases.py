@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions.dates import month_label, parse_dmy
-from storelens.functions.money import TOTAL2, as_money, exact_sum, line_amount
+from storelens.functions.money import as_money, exact_sum, line_amount
 from storelens.functions.text import compose_unicode, trim_ws
 
 # Canonical spellings the cleaning maps onto.

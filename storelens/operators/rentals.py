@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.functions.text import blind_equals, contains_literal, full_name, trim_ws
+from storelens.functions.text import blind_equals, contains_literal, full_name
 
 
 def renters_named(renters: DataFrame) -> DataFrame:

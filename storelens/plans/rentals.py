@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from storelens.functions.text import full_name, id_text, normalize_email
 from storelens.operators import rentals as R

@@ -10,7 +10,7 @@ from storelens.functions.money import exact_sum, line_amount
 from storelens.operators import purchases as P
 from storelens.session import new_run_dir
 from storelens.sources.tables import PURCHASE_HISTORY
-from storelens.streaming.common import BATCH, batch_path, earlier_batches, null_safe_on, run_available
+from storelens.streaming.common import batch_path, earlier_batches, null_safe_on, run_available
 
 
 def purchase_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
