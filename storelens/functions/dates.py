@@ -25,3 +25,9 @@ def parse_dmy(c: Column | str) -> Column:
 def month_label(month: Column) -> Column:
     """English three-letter month name (Jan ... Dec) of a month number 1-12."""
     return F.date_format(F.make_date(F.lit(2000), month, F.lit(1)), "MMM")
+
+
+def split_date_parts(c: Column | str) -> list[Column]:
+    """day, month and year of a day/month/year text, as *text* pieces split on '/'."""
+    col = F.col(c) if isinstance(c, str) else c
+    return [F.split_part(col, F.lit("/"), F.lit(i)).alias(n) for i, n in ((1, "day"), (2, "month"), (3, "year"))]

@@ -93,3 +93,18 @@ def insert_rows(stored: DataFrame, new_rows: DataFrame, order: list[Column],
                                  else F.lit(None).cast(stored.schema[c].dataType).alias(c)
                                  for c in stored.columns])
     return stored.unionByName(appended)
+
+
+def update_by_key(stored: DataFrame, updates: DataFrame, key: str = "id") -> DataFrame:
+    """Replace every non-key column of the rows whose key appears in ``updates``; NULL
+    values overwrite; keys not stored change nothing.  Update keys must be distinct."""
+    cols = [c for c in stored.columns if c != key]
+    new = updates.select(key, *[F.col(c).alias(f"_n_{c}") for c in cols], F.lit(True).alias("_hit"))
+    joined = stored.join(new, key, "left")
+    return joined.select(key, *[F.when(F.col("_hit"), F.col(f"_n_{c}")).otherwise(F.col(c)).alias(c)
+                                for c in cols]).select(*stored.columns)
+
+
+def delete_by_key(stored: DataFrame, keys: DataFrame, key: str = "id") -> DataFrame:
+    """Every stored row whose key is not in ``keys`` (a hard delete, as an anti-join)."""
+    return stored.join(keys.select(key), key, "left_anti").select(*stored.columns)

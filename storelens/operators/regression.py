@@ -116,3 +116,31 @@ def regression_metrics(scored: DataFrame, target: str = "price") -> DataFrame:
                      F.sum(r * r).alias("sse"), F.var_pop(y).alias("vy"), F.count(y).alias("n"))
     return agg.select("mae", "mse", F.sqrt("mse").alias("rmse"),
                       (F.lit(1.0) - F.try_divide(F.col("sse"), F.col("vy") * F.col("n"))).alias("r2"))
+
+
+def label_encode(df: DataFrame, columns: list[str], suffix: str = "") -> DataFrame:
+    """Replace each category by its 0-based rank among the column's values in sorted
+    order (MLlib ``StringIndexer``; labels are counted on executors, only the sorted
+    label list reaches the driver).  NULLs stay NULL."""
+    from pyspark.ml.feature import StringIndexer
+
+    outs = [f"_{c}_idx" for c in columns]
+    model = StringIndexer(inputCols=columns, outputCols=outs, stringOrderType="alphabetAsc",
+                          handleInvalid="keep").fit(df)
+    coded = model.transform(df)
+    for c, o in zip(columns, outs):
+        coded = coded.withColumn(c + suffix, F.when(F.col(c).isNotNull(), F.col(o).cast("int"))).drop(o)
+    return coded
+
+
+def purchase_features(clean: DataFrame) -> DataFrame:
+    """Model inputs from purchase lines: the invoice date split into text day, month and
+    year, of which month and year are kept; ids and the date dropped; gender, category,
+    payment method and mall label-encoded."""
+    from storelens.functions.dates import split_date_parts
+
+    text_date = F.date_format("invoice_day", "d/M/yyyy")
+    parts = split_date_parts(text_date)
+    out = clean.select("*", *parts).drop("customer_id", "invoice_no", "day", "invoice_day", "invoice_date")
+    out = out.drop(*[c for c in ("ingested_at",) if c in out.columns])
+    return label_encode(out, ["gender", "category", "payment_method", "shopping_mall"])

@@ -71,3 +71,8 @@ def top_customers(customers: DataFrame, invoices: DataFrame, nations: DataFrame,
                                   F.col("n_name").alias("country")), "c_nationkey", "left"))
     return (named.orderBy(F.desc_nulls_last("total_spent"), F.asc("customer_id")).limit(k)
             .select("customer_id", "first_name", "last_name", "country", "total_spent"))
+
+
+def lines_of_orders(lines: DataFrame, orders: DataFrame, key: str = "order_id") -> DataFrame:
+    """The lines whose order is in ``orders`` (a semi-join: each line at most once)."""
+    return lines.join(orders.select(key), key, "left_semi")

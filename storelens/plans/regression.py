@@ -19,6 +19,12 @@ def split_purchases(spark: SparkSession, data_dir: str, seed: int = 0, test_shar
     return clean.withColumn("is_test", RG.split_flag(clean, seed, test_share, P.CLEAN_COLUMNS))
 
 
+def purchase_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean purchase lines as model inputs: text day/month/year, label-encoded categories."""
+    clean = P.clean_purchases(read_table(spark, data_dir, "purchase_history")).drop("month", "year")
+    return RG.purchase_features(clean)
+
+
 def train_test_split(spark: SparkSession, data_dir: str, seed: int = 0, test_share: float = 0.2) -> DataFrame:
     return split_purchases(spark, data_dir, seed, test_share).select(*SPLIT_COLUMNS, "is_test")
 

@@ -24,6 +24,13 @@ def orders_within_range(spark: SparkSession, data_dir: str, min_value=Decimal("1
     return S.orders_within_range(read_table(spark, data_dir, "sales_transactions"), min_value, max_value)
 
 
+def lines_of_orders_within_range(spark: SparkSession, data_dir: str, min_value=Decimal("1000"),
+                                 max_value=Decimal("5000")) -> DataFrame:
+    """Every sales line of the orders whose net total lies in [min_value, max_value]."""
+    lines = read_table(spark, data_dir, "sales_transactions")
+    return S.lines_of_orders(lines, S.orders_within_range(lines, min_value, max_value))
+
+
 def top_customers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return S.top_customers(read_table(spark, data_dir, "customer"), read_table(spark, data_dir, "orders"),
                            read_table(spark, data_dir, "nation"), k)
@@ -105,3 +112,5 @@ TOP_CUSTOMERS_SQL = (
     "FROM orders GROUP BY o_custkey) s ON s.o_custkey = c.c_custkey "
     "LEFT JOIN nation n ON n.n_nationkey = c.c_nationkey "
     "ORDER BY s.total_spent DESC NULLS LAST, customer_id LIMIT 10")
+LINES_OF_ORDERS_WITHIN_RANGE_SQL = (
+    f"SELECT * FROM sales_transactions WHERE order_id IN (SELECT order_id FROM ({ORDERS_WITHIN_RANGE_SQL}))")

@@ -55,6 +55,8 @@ CASES = {
     "row_count": (catalog.row_count, catalog.ROW_COUNT_SQL, False),
     "list_tables": (catalog.list_tables, catalog.LIST_TABLES_SQL, False),
     "sql_parameterized": (catalog.sql_parameterized, catalog.FILM_BY_TITLE_REFERENCE_SQL, False),
+    "lines_of_orders_within_range": (sales.lines_of_orders_within_range,
+                                     sales.LINES_OF_ORDERS_WITHIN_RANGE_SQL, False),
     "purchase_quarantine_summary": (purchases.purchase_quarantine_summary,
                                     purchases.PURCHASE_QUARANTINE_SUMMARY_SQL, True),
 }
