@@ -96,17 +96,23 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Fixed catalogues: small whatever the data size, never worth spreading.
+FIXED_TABLES = {"film", "film_category", "inventory", "nation"}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
     """Read a table of the data set with its declared schema.
 
     A table stored as one file with one row group scans as a single task, and every
-    per-row step before the first shuffle would run there.  When the scan has fewer
-    partitions than the cluster has cores, the rows are spread round-robin first (a
-    large table in many files is left as it is).  ``spread=False`` keeps file order.
+    per-row step before the first shuffle would run there.  When a growing table scans
+    as fewer partitions than the cluster has cores, its rows are spread round-robin
+    first (to at most spark.sql.shuffle.partitions); a large table in many files, and
+    the fixed catalogues, are left as they are.  ``spread=False`` keeps file order.
     """
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
+    if spread and name not in FIXED_TABLES:
+        target = min(spark.sparkContext.defaultParallelism,
+                     int(spark.conf.get("spark.sql.shuffle.partitions")))
+        if df.rdd.getNumPartitions() < target:
+            df = df.repartition(target)
     return df
