@@ -12,7 +12,6 @@ from itertools import product
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 HIST_BINS = 32
 DENSITY_POINTS = 100
@@ -40,74 +39,78 @@ def profile_columns(df: DataFrame) -> DataFrame:
     return counts.select(stack, F.col("_rows").alias("rows"))
 
 
-def running_totals(counts: DataFrame, key: str, weight: str = "count",
+def running_totals(counts: DataFrame, key: str, weight: str = "count", group_by: tuple[str, ...] = (),
                    num_partitions: int | None = None) -> DataFrame:
-    """Add ``_before``: the total ``weight`` of all rows with a smaller ``key``.
+    """Add ``_before``: the total ``weight`` of the rows with a smaller ``key`` (within
+    the same ``group_by`` group).
 
-    Rows are range-partitioned on the key and sorted within partitions; each task adds
-    up its own rows in order, and a table of per-partition totals (one row per
-    partition) gives each partition its offset.  No task sees more than its range.
+    Rows are range-partitioned on (group, key); a window over each range partition adds
+    up its own rows in order, and a small table of per-partition totals (one row per
+    partition and group) gives each partition its offset.  No task sees more than its
+    range, and nothing leaves the JVM.
     """
-    from pyspark import TaskContext
-
     spark = counts.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = counts.repartitionByRange(n, key).sortWithinPartitions(key)
-    schema = T.StructType(ranged.schema.fields + [T.StructField("_pid", T.IntegerType()),
-                                                  T.StructField("_local", T.LongType())])
-
-    def local_sums(batches):
-        carry = 0
-        pid = TaskContext.get().partitionId()
-        for pdf in batches:
-            w = pdf[weight].astype("int64")
-            run = w.cumsum() + carry
-            carry = int(run.iloc[-1]) if len(run) else carry
-            yield pdf.assign(_pid=pid, _local=(run - w).astype("int64"))
-
-    local = ranged.mapInPandas(local_sums, schema).persist()
-    totals = local.groupBy("_pid").agg(F.sum(weight).alias("_t"))
-    w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_pid", F.coalesce(F.sum("_t").over(w), F.lit(0)).alias("_off"))
-    return local.join(F.broadcast(offsets), "_pid") \
-        .select(*counts.columns, (F.col("_off") + F.col("_local")).alias("_before"))
-
-
-def exact_quantiles(df: DataFrame, column: str, probs: list[float]) -> list[float | None]:
-    """Quantiles by linear interpolation at (count - 1) x p between sorted values.
-
-    Works on (value, multiplicity) pairs and their running totals, so no task holds
-    all values of the column; only the handful of values at the needed ranks reach
-    the driver.
+    groups = list(group_by)
+    ranged = counts.repartitionByRange(n, *groups, key).withColumn("_pid", F.spark_partition_id())
+    local_w = Window.partitionBy("_pid", *groups).orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_local", F.coalesce(F.sum(weight).over(local_w), F.lit(0)))
+    totals = local.groupBy("_pid", *groups).agg(F.sum(weight).alias("_t"))
+    across = (Window.partitionBy(*groups) if groups else Window.partitionBy()).orderBy("_pid") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_pid", *groups, F.coalesce(F.sum("_t").over(across), F.lit(0)).alias("_off"))
+    return local.join(F.broadcast(offsets), ["_pid", *groups]) \
+        .select(*counts.columns, (F.col("_off") + F.col("_local")).cast("long").alias("_before"))
+
+
+def exact_quantiles_by_column(df: DataFrame, columns: list[str], probs: list[float]) -> dict[str, list]:
+    """Quantiles (linear interpolation at (count - 1) x p between sorted values) of
+    several columns together.
+
+    Works on (column, value, multiplicity) rows and their running totals, so no task
+    holds all values of a column; only the values at the needed ranks (two per
+    probability and column) reach the driver.
     """
-    x = F.col(column).cast("double")
-    counts = df.select(x.alias("v")).filter(F.col("v").isNotNull()).groupBy("v").agg(
-        F.count(F.lit(1)).alias("count"))
-    total = counts.agg(F.sum("count")).first()[0]
-    if not total:
-        return [None for _ in probs]
-    ranks = sorted({r for p in probs for r in (math.floor((total - 1) * p), math.ceil((total - 1) * p))})
-    cum = running_totals(counts, "v")
-    hit = None
-    for r in ranks:
-        c = (F.col("_before") <= r) & (F.col("_before") + F.col("count") > r)
-        hit = c if hit is None else hit | c
-    found = cum.filter(hit).select("v", "_before", "count").collect()
-
-    def at(rank: int) -> float:
-        for v, before, cnt in found:
-            if before <= rank < before + cnt:
+    long = df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in columns]))) \
+        .filter(F.col("v").isNotNull())
+    counts = long.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("count"))
+    totals = {r[0]: r[1] for r in counts.groupBy("column_name").agg(F.sum("count")).collect()}
+    out: dict[str, list] = {c: [None] * len(probs) for c in columns}
+    wanted = {c: sorted({r for p in probs for r in (math.floor((n - 1) * p), math.ceil((n - 1) * p))})
+              for c, n in totals.items() if n}
+    if not wanted:
+        return out
+    cum = running_totals(counts, "v", group_by=("column_name",))
+    hit = F.lit(False)
+    for c, ranks in wanted.items():
+        for r in ranks:
+            hit = hit | ((F.col("column_name") == c) & (F.col("_before") <= r) & (F.col("_before") + F.col("count") > r))
+    found = cum.filter(hit).select("column_name", "v", "_before", "count").collect()
+
+    def at(c: str, rank: int) -> float:
+        for name, v, before, cnt in found:
+            if name == c and before <= rank < before + cnt:
                 return v
-        raise ValueError(f"rank {rank} not found")
-
-    out = []
-    for p in probs:
-        pos = (total - 1) * p
-        lo, hi = math.floor(pos), math.ceil(pos)
-        out.append(at(lo) + (at(hi) - at(lo)) * (pos - lo))
+        raise ValueError(f"rank {rank} of {c} not found")
+
+    for c, n in totals.items():
+        if not n:
+            continue
+        vals = []
+        for p in probs:
+            pos = (n - 1) * p
+            lo, hi = math.floor(pos), math.ceil(pos)
+            vals.append(at(c, lo) + (at(c, hi) - at(c, lo)) * (pos - lo))
+        out[c] = vals
     return out
 
 
+def exact_quantiles(df: DataFrame, column: str, probs: list[float]) -> list[float | None]:
+    """Exact quantiles of one column (see ``exact_quantiles_by_column``)."""
+    return exact_quantiles_by_column(df, [column], probs)[column]
+
+
 def describe_numeric(df: DataFrame, columns: list[str], exact: bool = True,
                      accuracy: int = 10000) -> DataFrame:
     """count, mean, std (sample), min, q25, q50, q75, max for each column.
@@ -128,7 +131,8 @@ def describe_numeric(df: DataFrame, columns: list[str], exact: bool = True,
     long = wide.select(F.inline(F.array(*[F.col(f"_s{i}") for i in range(len(columns))])))
     if exact:
         spark = df.sparkSession
-        qs = [(c, *exact_quantiles(df, c, [0.25, 0.5, 0.75])) for c in columns]
+        by_col = exact_quantiles_by_column(df, columns, [0.25, 0.5, 0.75])
+        qs = [(c, *by_col[c]) for c in columns]
         quart = spark.createDataFrame(qs, "column_name string, q25 double, q50 double, q75 double")
         return long.join(F.broadcast(quart), "column_name").select(
             "column_name", "count", "mean", "std", "min", "q25", "q50", "q75", "max")
