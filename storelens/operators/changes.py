@@ -1,7 +1,8 @@
 """Replay of a record change feed (insert / update / delete) onto a table.
 
 Changes apply one at a time in ``seq`` order and each sees the earlier ones.  Only
-changes to the same id interact, so the replay is a window per id ordered by seq:
+changes to the same id interact, so the replay is an ordered scan per id (cut into
+bounded chunks of seq values, see ``replay``):
 
 * whether the record exists before a change is the last insert/delete state seen
   earlier (the stored table counts as an insert before every change);
@@ -16,30 +17,50 @@ The final table and the per-batch counts are aggregations over the replayed even
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 VALUE_COLUMNS = ["code", "name", "age", "avatar", "intro"]
 _BEFORE_ALL = -(2 ** 62)
 
 
+CHUNK_WIDTH = 1 << 16  # seq values per replay chunk: bounds the rows one window task sees
+
+
+def _carry_in(events: DataFrame, key: str, value: Column, name: str) -> DataFrame:
+    """Per (key, chunk): the last non-NULL ``value`` of all earlier chunks of the key.
+
+    One summary row per (key, chunk) holds the chunk's last value; a window over those
+    summaries (few per key) carries it forward."""
+    ends = events.groupBy(key, "_chunk").agg(
+        F.max_by(value, F.when(value.isNotNull(), F.col("seq"))).alias("_end"))
+    earlier = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    return ends.select(key, "_chunk", F.last("_end", ignorenulls=True).over(earlier).alias(name))
+
+
 def replay(stored: DataFrame, changes: DataFrame, key: str = "id",
-           columns: list[str] = VALUE_COLUMNS) -> DataFrame:
+           columns: list[str] = VALUE_COLUMNS, chunk_width: int = CHUNK_WIDTH) -> DataFrame:
     """One row per stored record and per change, with ``effect`` and, per column,
     ``set_<c>`` (struct or NULL) and ``prev_<c>`` (value held before the event).
 
     effect is one of ``stored``, ``insert``, ``rejected_insert``, ``update``,
     ``missing_update``, ``delete``, ``missing_delete``.
+
+    A record's history is cut into chunks of ``chunk_width`` seq values.  Windows run
+    per (id, chunk), so a record with a huge number of changes is spread over many
+    tasks; the state entering a chunk comes from per-chunk summaries (``_carry_in``).
     """
     base = stored.select(
         F.col(key), F.lit(_BEFORE_ALL).cast("long").alias("seq"), F.lit(None).cast("long").alias("batch_id"),
         F.lit("stored").alias("op"), F.lit(None).cast("array<string>").alias("fields"),
         *[F.col(c) for c in columns])
-    events = base.unionByName(changes.select(key, "seq", "batch_id", "op", "fields", *columns))
-    w_before = Window.partitionBy(key).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    events = base.unionByName(changes.select(key, "seq", "batch_id", "op", "fields", *columns)) \
+        .withColumn("_chunk", F.floor(F.col("seq") / F.lit(chunk_width)))
+    w_before = Window.partitionBy(key, "_chunk").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     state = (F.when(F.col("op").isin("stored", "insert"), F.lit(True))
              .when(F.col("op") == "delete", F.lit(False)))
-    exists_before = F.coalesce(F.last(state, ignorenulls=True).over(w_before), F.lit(False))
+    events = events.join(_carry_in(events, key, state, "_carry_state"), [key, "_chunk"])
+    exists_before = F.coalesce(F.last(state, ignorenulls=True).over(w_before), F.col("_carry_state"), F.lit(False))
     events = events.withColumn("_exists", exists_before)
     effect = (F.when(F.col("op") == "stored", F.lit("stored"))
               .when(F.col("op") == "insert",
@@ -58,9 +79,17 @@ def replay(stored: DataFrame, changes: DataFrame, key: str = "id",
                    .when(F.col("effect") == "insert", F.when(named(c), wrapped).otherwise(null_wrapped))
                    .when((F.col("effect") == "update") & named(c), wrapped))
     events = events.select("*", *[sets[c].alias(f"set_{c}") for c in columns])
-    events = events.select("*", *[F.last(f"set_{c}", ignorenulls=True).over(w_before).alias(f"prev_{c}")
-                                  for c in columns])
-    return events
+    ends = events.groupBy(key, "_chunk").agg(*[
+        F.max_by(F.col(f"set_{c}"), F.when(F.col(f"set_{c}").isNotNull(), F.col("seq"))).alias(f"_end_{c}")
+        for c in columns])
+    earlier = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = ends.select(key, "_chunk", *[F.last(f"_end_{c}", ignorenulls=True).over(earlier).alias(f"_carry_{c}")
+                                         for c in columns])
+    events = events.join(carry, [key, "_chunk"])
+    events = events.select("*", *[
+        F.coalesce(F.last(f"set_{c}", ignorenulls=True).over(w_before), F.col(f"_carry_{c}")).alias(f"prev_{c}")
+        for c in columns])
+    return events.drop("_chunk", "_carry_state", *[f"_carry_{c}" for c in columns])
 
 
 def final_table(events: DataFrame, key: str = "id", columns: list[str] = VALUE_COLUMNS) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from storelens.operators import changes as CH
 from storelens.plans import students as ST
 from storelens.sources.tables import STUDENT, STUDENT_CHANGES, read_table
@@ -38,8 +40,8 @@ def sequential(stored, changes):
     return rows, [(k, *v) for k, v in counts.items()]
 
 
-def _check(spark, stored_df, changes_df):
-    events = CH.replay(stored_df, changes_df)
+def _check(spark, stored_df, changes_df, chunk_width=CH.CHUNK_WIDTH):
+    events = CH.replay(stored_df, changes_df, chunk_width=chunk_width)
     got_table = [tuple(r) for r in CH.final_table(events).collect()]
     got_counts = [tuple(r) for r in CH.batch_counts(events, changes_df).collect()]
     exp_table, exp_counts = sequential([r.asDict() for r in stored_df.collect()],
@@ -50,12 +52,14 @@ def _check(spark, stored_df, changes_df):
     assert_same_rows(by_aggregation, exp_table)
 
 
-def test_replay_matches_sequential_on_data(spark, sf001):
+@pytest.mark.parametrize("chunk_width", [CH.CHUNK_WIDTH, 3])
+def test_replay_matches_sequential_on_data(spark, sf001, chunk_width):
     _check(spark, read_table(spark, sf001, "student").select("id", *COLS),
-           read_table(spark, sf001, "student_changes"))
+           read_table(spark, sf001, "student_changes"), chunk_width)
 
 
-def test_replay_edge_cases(spark):
+@pytest.mark.parametrize("chunk_width", [CH.CHUNK_WIDTH, 2, 5])
+def test_replay_edge_cases(spark, chunk_width):
     ts = dt.datetime(2024, 1, 1)
     stored = spark.createDataFrame([
         (1, "SV1", "An", 20, None, None), (2, "SV2", "Binh", 21, "aGk=", "x"), (3, "sv3", " Chi ", None, None, "")],
@@ -74,7 +78,7 @@ def test_replay_edge_cases(spark):
         (11, 3, "insert", 5, ["name"], None, "Em2", None, None, None, ts),
         (12, 3, "update", 1, ["intro", "age"], None, None, 20, None, "hi", ts),
     ], STUDENT_CHANGES)
-    _check(spark, stored.select("id", *COLS), changes)
+    _check(spark, stored.select("id", *COLS), changes, chunk_width)
 
 
 def test_apply_job_resumes_without_reapplying(spark, sf001, tmp_out):
