@@ -55,67 +55,83 @@ def clean_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- reports over the table as stored ----------------------------------------------------
 
 def gender_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase lines per gender value as stored, most frequent first."""
     return P.gender_distribution(_raw(spark, data_dir))
 
 
 def age_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase lines per age, by age (every stored row counts)."""
     return P.age_distribution(_raw(spark, data_dir))
 
 
 def age_distribution_range(spark: SparkSession, data_dir: str, from_age: int = 30,
                            to_age: int = 50) -> DataFrame:
+    """Purchase lines per age within [from_age, to_age], by age."""
     return P.age_distribution_range(_raw(spark, data_dir), from_age, to_age)
 
 
 def category_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase lines per category as stored, most frequent first."""
     return P.category_distribution(_raw(spark, data_dir))
 
 
 def category_spending(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact sum of the price column per category (quantity not applied)."""
     return P.category_spending(_raw(spark, data_dir))
 
 
 def gender_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase lines per stored (gender, category) pair."""
     return P.gender_category_counts(_raw(spark, data_dir))
 
 
 def payment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase lines per payment method as stored, most frequent first."""
     return P.payment_distribution(_raw(spark, data_dir))
 
 
 def mall_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase lines per shopping mall as stored, most frequent first."""
     return P.mall_distribution(_raw(spark, data_dir))
 
 
 def gender_category_spending(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact sum of the price column per (gender, category)."""
     return P.gender_category_spending(_raw(spark, data_dir))
 
 
 def age_gender_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase lines (not distinct invoices) per age and gender."""
     return P.age_gender_frequency(_raw(spark, data_dir))
 
 
 def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact sales amount per calendar month, all years pooled."""
     return P.monthly_sales(_raw(spark, data_dir))
 
 
 def year_month_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact sales amount per year and month."""
     return P.year_month_sales(_raw(spark, data_dir))
 
 
 def sales_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every purchase line with its exact sales amount, quantity x price."""
     return P.with_sales_amount(_raw(spark, data_dir))
 
 
 def share_of_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's share of all purchase lines, in percent."""
     return P.share_of_total(P.count_by(_raw(spark, data_dir), "category", order=None))
 
 
 def series_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean line price per category and gender."""
     return P.series_mean(_raw(spark, data_dir))
 
 
 def month_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales per calendar month with Jan ... Dec labels."""
     return P.month_labels(_raw(spark, data_dir))
 
 
@@ -160,28 +176,34 @@ def purchase_report_suite(spark: SparkSession, data_dir: str, out_dir: str | Non
 # --- listings and statistics -------------------------------------------------------------
 
 def head_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The first n purchase lines in load order, with positions."""
     raw = _raw(spark, data_dir)
     return _head(raw, load_order(raw, ["ingested_at", "invoice_no"]), n)
 
 
 def tail_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The last n purchase lines in load order, with their positions in the whole order."""
     raw = _raw(spark, data_dir)
     return _tail(raw, load_order(raw, ["ingested_at", "invoice_no"]), n)
 
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name, type and non-null count of every purchase column."""
     return profiling.profile_columns(_raw(spark, data_dir))
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, deviation, min, exact quartiles and max of age, quantity and price."""
     return profiling.describe_numeric(_raw(spark, data_dir), NUMERIC_COLUMNS, exact=True)
 
 
 def describe_numeric_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numeric summary with approximate quartiles, in one pass."""
     return profiling.describe_numeric(_raw(spark, data_dir), NUMERIC_COLUMNS, exact=False)
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of every pair of age, quantity and price."""
     return profiling.correlation_matrix(_raw(spark, data_dir), NUMERIC_COLUMNS)
 
 

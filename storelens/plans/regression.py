@@ -26,6 +26,7 @@ def purchase_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_test_split(spark: SparkSession, data_dir: str, seed: int = 0, test_share: float = 0.2) -> DataFrame:
+    """Every clean purchase line with a seeded, partition-independent is_test flag."""
     return split_purchases(spark, data_dir, seed, test_share).select(*SPLIT_COLUMNS, "is_test")
 
 
@@ -61,11 +62,13 @@ def train_and_evaluate(spark: SparkSession, data_dir: str, features: list[str],
 
 
 def price_regression_train(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit, evaluate and save the price model on gender and age; the metrics row."""
     out = out_dir or new_run_dir(spark, "price_regression")
     return train_and_evaluate(spark, data_dir, ["gender", "age"], out)[1]
 
 
 def regression_fit_payment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The price model on gender, age and an ordinal payment code; the metrics row."""
     out = out_dir or new_run_dir(spark, "price_regression_payment")
     return train_and_evaluate(spark, data_dir, ["gender", "age", "payment"], out)[1]
 

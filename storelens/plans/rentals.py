@@ -17,20 +17,24 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rental behaviour per renter, with zeros for renters who never rented."""
     return _features(spark, data_dir)
 
 
 def rentals_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rentals per renter who rented at least once, highest first."""
     return R.rentals_per_customer(read_table(spark, data_dir, "renter"), read_table(spark, data_dir, "rental"))
 
 
 def customers_by_film(spark: SparkSession, data_dir: str, title: str = "PHIA") -> DataFrame:
+    """Renters of the films with a title (case and accents ignored), with rental counts."""
     return R.customers_by_film(read_table(spark, data_dir, "film"), read_table(spark, data_dir, "inventory"),
                                read_table(spark, data_dir, "rental"), read_table(spark, data_dir, "renter"),
                                title)
 
 
 def customers_by_category(spark: SparkSession, data_dir: str, category: str = "Action") -> DataFrame:
+    """Distinct renters of films in a category matched ignoring case and accents."""
     return R.customers_by_category(read_table(spark, data_dir, "film_category"),
                                    read_table(spark, data_dir, "inventory"),
                                    read_table(spark, data_dir, "rental"), read_table(spark, data_dir, "renter"),
@@ -38,14 +42,17 @@ def customers_by_category(spark: SparkSession, data_dir: str, category: str = "A
 
 
 def search_customers(spark: SparkSession, data_dir: str, term: str = "an") -> DataFrame:
+    """Renters whose name or id contains a term as plain text, case ignored."""
     return R.search_customers(read_table(spark, data_dir, "renter"), term)
 
 
 def full_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each renter's first name, a space and last name (NULL if either is missing)."""
     return read_table(spark, data_dir, "renter").select("customer_id", full_name().alias("full_name"))
 
 
 def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trimmed lower-case renter emails and ids as text, for matching."""
     return read_table(spark, data_dir, "renter").select(
         "customer_id", normalize_email("email").alias("email_norm"), id_text("customer_id").alias("id_text"))
 

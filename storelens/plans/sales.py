@@ -16,11 +16,13 @@ from storelens.sources.tables import read_table
 
 
 def top_products(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """The k products with the highest exact net sales value."""
     return S.top_products(read_table(spark, data_dir, "sales_transactions"), k)
 
 
 def orders_within_range(spark: SparkSession, data_dir: str, min_value=Decimal("1000"),
                         max_value=Decimal("5000")) -> DataFrame:
+    """Orders whose exact net total lies in [min_value, max_value]."""
     return S.orders_within_range(read_table(spark, data_dir, "sales_transactions"), min_value, max_value)
 
 
@@ -32,6 +34,7 @@ def lines_of_orders_within_range(spark: SparkSession, data_dir: str, min_value=D
 
 
 def top_customers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k customers with the highest invoiced total, with name and country."""
     return S.top_customers(read_table(spark, data_dir, "customer"), read_table(spark, data_dir, "orders"),
                            read_table(spark, data_dir, "nation"), k)
 
@@ -82,14 +85,17 @@ def feed_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_csv_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of every csv sales file, all fields as text."""
     return FD.csv_text_records(read_table(spark, data_dir, "sales_feeds"))
 
 
 def scan_xml_nested(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each xml sales file as one row holding its list of sales items."""
     return FD.xml_nested(read_table(spark, data_dir, "sales_feeds"))
 
 
 def nested_field(spark: SparkSession, data_dir: str) -> DataFrame:
+    """OrderID of the second SalesItem of every xml sales file."""
     return FD.xml_second_order_id(read_table(spark, data_dir, "sales_feeds"))
 
 

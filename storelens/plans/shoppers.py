@@ -24,19 +24,23 @@ def _points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every matching (shopper, spending score) pair on customer_id."""
     return SH.customer_scores(read_table(spark, data_dir, "shopper"), read_table(spark, data_dir, "spend_score"))
 
 
 def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct rows of the spending score table."""
     return SH.distinct_rows(read_table(spark, data_dir, "spend_score")
                             .select("customer_id", "annual_income", "spending_score"))
 
 
 def histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """32-bin density histograms of age, income and score over the distinct score points."""
     return profiling.histogram(_points(spark, data_dir), SCORE_FEATURES)
 
 
 def density_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaussian kernel densities of age, income and score over the distinct score points."""
     return profiling.density_curve(_points(spark, data_dir), SCORE_FEATURES)
 
 
@@ -60,15 +64,18 @@ def segment_points(spark: SparkSession, data_dir: str, features: list[str], k: i
 
 def spending_segmentation(spark: SparkSession, data_dir: str, k: int = 4,
                           out_dir: str | None = None) -> DataFrame:
+    """Four k-means segments on age and spending score; points, centroids and members written."""
     out = out_dir or new_run_dir(spark, "spending_segmentation")
     return segment_points(spark, data_dir, ["age", "spending_score"], k, out)
 
 
 def segment_income_score(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Five k-means segments on income and spending score."""
     return segment_points(spark, data_dir, ["annual_income", "spending_score"], k)
 
 
 def segment_age_income_score(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
+    """Six k-means segments on age, income and spending score."""
     return segment_points(spark, data_dir, SCORE_FEATURES, k)
 
 

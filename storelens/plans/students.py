@@ -18,26 +18,32 @@ def _students(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_range(spark: SparkSession, data_dir: str, low: int = 22, high: int = 26) -> DataFrame:
+    """Students with low <= age <= high."""
     return RC.filter_range(_students(spark, data_dir), "age", low, high).select(*RC.STUDENT_COLUMNS)
 
 
 def filter_equals(spark: SparkSession, data_dir: str, code: str = "sv0000001") -> DataFrame:
+    """Students whose code equals ``code`` ignoring case and accents."""
     return RC.filter_equals(_students(spark, data_dir), "code", code).select(*RC.STUDENT_COLUMNS)
 
 
 def filter_sort(spark: SparkSession, data_dir: str, low: int = 22, high: int = 26) -> DataFrame:
+    """Students within an age range, oldest first, numbered from 1."""
     return RC.filter_sort(_students(spark, data_dir), low, high)
 
 
 def sort_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every student by age (NULLs first), then id, numbered from 1."""
     return RC.sort_rows(_students(spark, data_dir))
 
 
 def page_rows(spark: SparkSession, data_dir: str, size: int = 3, offset: int = 3) -> DataFrame:
+    """One page of students by id: positions offset+1 to offset+size."""
     return RC.page_rows(_students(spark, data_dir), size, offset)
 
 
 def paginate_all(spark: SparkSession, data_dir: str, size: int = 3) -> DataFrame:
+    """Every student by id with its page number, in one pass."""
     return RC.paginate_all(_students(spark, data_dir), size)
 
 
@@ -50,6 +56,7 @@ def _snapshot(spark: SparkSession, df: DataFrame, job: str, out_dir: str | None)
 
 def update_where(spark: SparkSession, data_dir: str, code: str = "sv0000001",
                  new_name: str | None = "Renamed Student", out_dir: str | None = None) -> DataFrame:
+    """Students with a code (case and accents ignored) renamed; written as a new snapshot."""
     updated = RC.update_where(_students(spark, data_dir), "code", code, "name", new_name)
     return _snapshot(spark, updated.select(*RC.STUDENT_COLUMNS), "update_where", out_dir)
 
@@ -65,6 +72,7 @@ def insert_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def base64_roundtrip(spark: SparkSession, data_dir: str, default: bytes | None = None) -> DataFrame:
+    """Student avatars decoded from base64, flagged when invalid, and re-encoded on one line."""
     s = _students(spark, data_dir)
     decoded = decode_base64(F.col("avatar"), default)
     return s.select("id", is_base64(F.col("avatar")).alias("valid"), decoded.alias("avatar_bytes")) \
@@ -115,11 +123,13 @@ def apply_student_changes(spark: SparkSession, data_dir: str, out_dir: str) -> D
 
 
 def student_change_apply(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the student change feed and return the new table (see apply_student_changes)."""
     out = out_dir or new_run_dir(spark, "student_change_apply")
     return apply_student_changes(spark, data_dir, out).select(*RC.STUDENT_COLUMNS)
 
 
 def student_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows inserted, changed and deleted by each batch of the change feed."""
     changes = read_table(spark, data_dir, "student_changes")
     events = CH.replay(_students(spark, data_dir).select(*RC.STUDENT_COLUMNS), changes)
     return CH.batch_counts(events, changes)

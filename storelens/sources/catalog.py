@@ -50,6 +50,7 @@ def sql_parameterized(spark: SparkSession, data_dir: str, title: str = "PHIA",
 
 
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count of every table of the retail data set."""
     from storelens.operators.profiling import row_counts
     return row_counts({n: read_table(spark, data_dir, n) for n in RETAIL_TABLES})
 

@@ -49,5 +49,6 @@ def run_sales_feed_stream_ingest(spark: SparkSession, source: str, out_dir: str,
 
 
 def sales_feed_stream_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Sales-file ingest as a stream over the table's folder; the lines written so far."""
     out = out_dir or new_run_dir(spark, "sales_feed_stream_ingest")
     return run_sales_feed_stream_ingest(spark, data_dir, out, file_glob="sales_feeds.parquet")

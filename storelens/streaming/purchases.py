@@ -70,6 +70,7 @@ def read_clean(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def purchase_stream_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Purchase ingest as a stream over the table's folder; the clean lines written so far."""
     out = out_dir or new_run_dir(spark, "purchase_stream_ingest")
     return run_purchase_stream_ingest(spark, data_dir, out, file_glob="purchase_history.parquet")
 
@@ -100,5 +101,6 @@ def run_year_month_sales_stream(spark: SparkSession, source: str, out_dir: str,
 
 
 def year_month_sales_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Sales per year and month kept up to date by a stream over the table's folder."""
     out = out_dir or new_run_dir(spark, "year_month_sales_stream")
     return run_year_month_sales_stream(spark, data_dir, out, file_glob="purchase_history.parquet")
