@@ -60,16 +60,28 @@ def _member_means(labelled: DataFrame, features: list[str], k: int,
     return out
 
 
+SETTLE_TOLERANCE = 1e-9  # relative movement below which a centroid has settled
+
+
+def _moved(old: list[list[float]], new: list[list[float]]) -> bool:
+    return any(abs(a - b) > SETTLE_TOLERANCE * (1.0 + abs(a)) for co, cn in zip(old, new) for a, b in zip(co, cn))
+
+
 def settle(points: DataFrame, features: list[str], centers: list[list[float]]):
     """Lloyd steps from ``centers`` until assignments and means agree; returns
-    (labelled rows with ``cluster`` and ``_d2``, sorted centers)."""
+    (labelled rows with ``cluster`` and ``_d2``, sorted centers).
+
+    Means are sums of doubles, whose last bits depend on the order partial sums are
+    merged in, so a step counts as settled once no centroid moves by more than a
+    relative 1e-9."""
     centers = sorted([list(map(float, c)) for c in centers])
     for _ in range(MAX_SETTLE_STEPS):
         labelled = assign(points, features, centers)
         new = sorted(_member_means(labelled, features, len(centers), centers))
-        if new == centers:
-            break
+        moved = _moved(centers, new)
         centers = new
+        if not moved:
+            break
     return assign(points, features, centers), centers
 
 
@@ -103,7 +115,7 @@ def fit_kmeans(points: DataFrame, features: list[str], k: int, seed: int = 42,
                 model = KMeans(k=k_eff, seed=seed + s, maxIter=max_iter,
                                initMode="k-means||", featuresCol="_features").fit(vec)
                 centers = [list(map(float, c)) for c in model.clusterCenters()]
-            labelled, centers = settle(pts, features, centers)
+            labelled, centers = settle(pts.coalesce(parts), features, centers)
             wcss = labelled.agg(F.sum("_d2")).first()[0] or 0.0
             return labelled, centers, float(wcss)
 
