@@ -5,7 +5,8 @@
   partitioning, row order or reruns.
 * Features are z-scored with the *training* mean and population deviation (a zero
   deviation counts as 1) and the fit is ordinary least squares with intercept, solved
-  from the normal equations by MLlib (only a d x d system reaches the driver).
+  from the normal equations built by one aggregation (only a d x d system reaches the
+  driver).
 * The saved model is a one-row table of parameters; scoring is a column expression,
   so it runs inside whole-stage code generation with no Python on executors.
 """
@@ -15,8 +16,6 @@ from __future__ import annotations
 import json
 from dataclasses import asdict, dataclass, field
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,23 +88,31 @@ class PriceModel:
 
 
 def fit_price_model(train: DataFrame, features: list[str], target: str = "price") -> PriceModel:
-    """Least squares with intercept on z-scored features of the training rows."""
-    enc = encode(train, features)
-    stats = enc.agg(*[F.avg(f"f_{f}").alias(f"m{i}") for i, f in enumerate(features)],
-                    *[F.stddev_pop(f"f_{f}").alias(f"s{i}") for i, f in enumerate(features)]).first()
-    means = [float(stats[f"m{i}"]) for i in range(len(features))]
-    scales = [float(stats[f"s{i}"]) if stats[f"s{i}"] else 1.0 for i in range(len(features))]
-    scaled = enc.select(*[((F.col(f"f_{f}") - F.lit(m)) / F.lit(s)).alias(f"z{i}")
-                          for i, (f, m, s) in enumerate(zip(features, means, scales))],
-                        F.col(target).cast("double").alias("label"))
-    vec = VectorAssembler(inputCols=[f"z{i}" for i in range(len(features))], outputCol="features") \
-        .transform(scaled)
-    lr = LinearRegression(featuresCol="features", labelCol="label", fitIntercept=True, regParam=0.0,
-                          elasticNetParam=0.0, solver="normal", standardization=False)
-    fitted = lr.fit(vec)
-    return PriceModel(features=features, means=means, scales=scales,
-                      intercept=float(fitted.intercept),
-                      coefficients=[float(c) for c in fitted.coefficients], target=target)
+    """Least squares with intercept on z-scored features of the training rows.
+
+    One aggregation gives the means, population deviations and covariances (Spark's
+    co-moment aggregates, stable when merged across partitions); the normal equations
+    Cov(x) b = Cov(x, y) are then a d x d system solved on the driver.  On z-scored
+    features the slopes are b times the deviations and the intercept is the mean target.
+    """
+    import numpy as np
+
+    enc = encode(train, features).select(*[F.col(f"f_{f}").alias(f"x{i}") for i, f in enumerate(features)],
+                                         F.col(target).cast("double").alias("y"))
+    d = len(features)
+    aggs = [F.avg("y").alias("my")]
+    aggs += [F.avg(f"x{i}").alias(f"m{i}") for i in range(d)]
+    aggs += [F.stddev_pop(f"x{i}").alias(f"s{i}") for i in range(d)]
+    aggs += [F.covar_pop(f"x{i}", f"x{j}").alias(f"c{i}_{j}") for i in range(d) for j in range(i, d)]
+    aggs += [F.covar_pop(f"x{i}", "y").alias(f"cy{i}") for i in range(d)]
+    row = enc.agg(*aggs).first()
+    means = [float(row[f"m{i}"]) for i in range(d)]
+    scales = [float(row[f"s{i}"]) if row[f"s{i}"] else 1.0 for i in range(d)]
+    cov = np.array([[row[f"c{min(i, j)}_{max(i, j)}"] for j in range(d)] for i in range(d)], dtype=float)
+    cxy = np.array([row[f"cy{i}"] for i in range(d)], dtype=float)
+    slopes = np.linalg.lstsq(cov, cxy, rcond=None)[0]
+    return PriceModel(features=features, means=means, scales=scales, intercept=float(row["my"]),
+                      coefficients=[float(b * sc) for b, sc in zip(slopes, scales)], target=target)
 
 
 def regression_metrics(scored: DataFrame, target: str = "price") -> DataFrame:
