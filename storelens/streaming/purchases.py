@@ -29,8 +29,9 @@ def ingest_batch(spark: SparkSession, out_dir: str):
     """foreachBatch body: quarantine bad rows, merge copies within the batch, and append
     the lines no earlier batch has written.
 
-    Earlier output is partitioned by invoice year and month, so the anti-join reads
-    only the months present in the batch (a re-sent copy has the same invoice day).
+    Earlier output is filtered to the invoice months present in the batch (a re-sent
+    copy has the same invoice day); files are sorted by month, so the filter reaches
+    the Parquet reader and skips row groups.
     """
     clean_root, quarantine_root = f"{out_dir}/clean", f"{out_dir}/quarantine"
 
@@ -41,14 +42,16 @@ def ingest_batch(spark: SparkSession, out_dir: str):
         if seen is not None:
             # only months present in this batch can hold a copy of its lines; the months are
             # calendar months (bounded by the span of dates), so listing them is cheap and
-            # lets the scan of earlier output skip every other partition
+            # the filter is pushed into the scan of earlier output
             months = [(r["year"], r["month"]) for r in fresh.select("year", "month").distinct().collect()]
             keep = F.lit(False)
             for y, m in months:
                 keep = keep | ((F.col("year") == y) & (F.col("month") == m))
             seen = seen.filter(keep).select(*P.LINE_COLUMNS)
             fresh = fresh.join(seen, null_safe_on(fresh, seen, P.LINE_COLUMNS, ("year", "month")), "left_anti")
-        fresh.write.mode("overwrite").partitionBy("year", "month").parquet(batch_path(clean_root, batch_id))
+        # sorted by month inside each file, so Parquet min/max statistics let the month
+        # filter of later batches skip row groups without one folder per month
+        fresh.sortWithinPartitions("year", "month").write.mode("overwrite").parquet(batch_path(clean_root, batch_id))
         fresh.unpersist()
 
     return process
