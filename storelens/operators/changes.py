@@ -39,7 +39,8 @@ def _carry_in(events: DataFrame, key: str, value: Column, name: str) -> DataFram
 
 
 def replay(stored: DataFrame, changes: DataFrame, key: str = "id",
-           columns: list[str] = VALUE_COLUMNS, chunk_width: int = CHUNK_WIDTH) -> DataFrame:
+           columns: list[str] = VALUE_COLUMNS, chunk_width: int = CHUNK_WIDTH,
+           values: bool = True) -> DataFrame:
     """One row per stored record and per change, with ``effect`` and, per column,
     ``set_<c>`` (struct or NULL) and ``prev_<c>`` (value held before the event).
 
@@ -49,6 +50,7 @@ def replay(stored: DataFrame, changes: DataFrame, key: str = "id",
     A record's history is cut into chunks of ``chunk_width`` seq values.  Windows run
     per (id, chunk), so a record with a huge number of changes is spread over many
     tasks; the state entering a chunk comes from per-chunk summaries (``_carry_in``).
+    With ``values=False`` only the effects are worked out (no set_/prev_ columns).
     """
     base = stored.select(
         F.col(key), F.lit(_BEFORE_ALL).cast("long").alias("seq"), F.lit(None).cast("long").alias("batch_id"),
@@ -70,6 +72,8 @@ def replay(stored: DataFrame, changes: DataFrame, key: str = "id",
               .when(F.col("op") == "delete",
                     F.when(F.col("_exists"), F.lit("delete")).otherwise(F.lit("missing_delete"))))
     events = events.withColumn("effect", effect)
+    if not values:
+        return events.drop("_chunk", "_carry_state")
     named = lambda c: F.coalesce(F.array_contains(F.col("fields"), F.lit(c)), F.lit(False))
     sets = {}
     for c in columns:

@@ -116,7 +116,8 @@ def apply_student_changes(spark: SparkSession, data_dir: str, out_dir: str) -> D
     path = f"{out_dir}/snapshot-{upto}"
     base = base.select(*RC.STUDENT_COLUMNS)
     CH.apply_changes(base, changes).select(*RC.STUDENT_COLUMNS).write.mode("overwrite").parquet(path)
-    CH.rejected_changes(CH.replay(base, changes)).write.mode("overwrite").parquet(f"{out_dir}/rejected-{upto}")
+    CH.rejected_changes(CH.replay(base, changes, values=False)) \
+        .write.mode("overwrite").parquet(f"{out_dir}/rejected-{upto}")
     spark.createDataFrame([(int(upto), path)], "upto_batch long, path string") \
         .coalesce(1).write.mode("append").json(f"{out_dir}/_commits")
     return spark.read.parquet(path)

@@ -88,3 +88,11 @@ def test_apply_job_resumes_without_reapplying(spark, sf001, tmp_out):
     exp, _ = sequential([r.asDict() for r in read_table(spark, sf001, "student").collect()],
                         [r.asDict() for r in read_table(spark, sf001, "student_changes").collect()])
     assert_same_rows([tuple(r) for r in first.select("id", *COLS).collect()], exp)
+
+
+def test_effects_without_values_agree(spark, sf001):
+    stored = read_table(spark, sf001, "student").select("id", *COLS)
+    changes = read_table(spark, sf001, "student_changes")
+    full = {(r.id, r.seq): r.effect for r in CH.replay(stored, changes).select("id", "seq", "effect").collect()}
+    light = {(r.id, r.seq): r.effect for r in CH.replay(stored, changes, values=False).select("id", "seq", "effect").collect()}
+    assert full == light
