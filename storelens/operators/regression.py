@@ -78,8 +78,8 @@ class PriceModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the parameters (codes, scaling constants, coefficients, names) as JSON."""
-        spark.createDataFrame([(json.dumps(asdict(self)),)], "model string") \
-            .coalesce(1).write.mode("overwrite").text(path)
+        spark.range(1).select(F.lit(json.dumps(asdict(self))).alias("model")) \
+            .write.mode("overwrite").text(path)
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "PriceModel":
