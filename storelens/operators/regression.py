@@ -78,7 +78,7 @@ class PriceModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the parameters (codes, scaling constants, coefficients, names) as JSON."""
-        spark.range(1).select(F.lit(json.dumps(asdict(self))).alias("model")) \
+        spark.range(0, 1, 1, 1).select(F.lit(json.dumps(asdict(self))).alias("model")) \
             .write.mode("overwrite").text(path)
 
     @staticmethod
