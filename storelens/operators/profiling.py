@@ -160,10 +160,15 @@ def histogram(df: DataFrame, columns: list[str], bins: int = HIST_BINS) -> DataF
     ranges = ranges.withColumn("w", (F.col("hi") - F.col("lo")) / bins)
     # one row per column and per distinct value: the bin search runs on distinct values
     values = long.groupBy("column_name", "x").agg(F.count(F.lit(1)).alias("c"))
-    binned = values.join(F.broadcast(ranges), "column_name").select(
-        "column_name",
-        F.least(F.floor((F.col("x") - F.col("lo")) / F.col("w")).cast("int"), F.lit(bins - 1)).alias("bin"),
-        "c")
+    # the division can round across an edge; nudge the bin so that the value lies in
+    # [lo + bin w, lo + (bin + 1) w), the same edges the output reports
+    raw_bin = F.floor((F.col("x") - F.col("lo")) / F.col("w")).cast("int")
+    lower = F.col("lo") + F.col("_b") * F.col("w")
+    upper = F.col("lo") + (F.col("_b") + 1) * F.col("w")
+    fixed = F.when(F.col("x") < lower, F.col("_b") - 1).when(F.col("x") >= upper, F.col("_b") + 1) \
+        .otherwise(F.col("_b"))
+    binned = values.join(F.broadcast(ranges), "column_name").withColumn("_b", raw_bin) \
+        .select("column_name", F.least(F.greatest(fixed, F.lit(0)), F.lit(bins - 1)).alias("bin"), "c")
     counts = binned.groupBy("column_name", "bin").agg(F.sum("c").alias("count"))
     grid = ranges.select("column_name", "n", "lo", "w",
                          F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))

@@ -55,3 +55,14 @@ def test_exact_quantiles_match_numpy(spark, parts):
     cum = {r.v: r._before for r in PF.running_totals(
         df.groupBy("x").count().withColumnRenamed("x", "v").filter("v IS NOT NULL"), "v", num_partitions=parts).collect()}
     assert cum == {v: int((x < v).sum()) for v in set(x)}
+
+
+def test_histogram_counts_agree_with_reported_edges(spark):
+    vals = [round(0.1 * i, 1) for i in range(0, 97)] + [3.3, 6.6, 9.6]
+    df = spark.createDataFrame([(v,) for v in vals], "a double")
+    bins = sorted(PF.histogram(df, ["a"]).collect(), key=lambda r: r.bin)
+    for r in bins:
+        last = r.bin == len(bins) - 1
+        inside = [v for v in vals if r.lower <= v < r.upper or (last and v == r.upper)]
+        assert r["count"] == len(inside), r
+    assert sum(r["count"] for r in bins) == len(vals)
