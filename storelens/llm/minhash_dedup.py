@@ -11,6 +11,7 @@ forms candidate groups; links within a group are confirmed on the full shingle s
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -102,8 +103,23 @@ def _compare_node(least: float):
     return work
 
 
+def _compare_pivot(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Share of sketch slots in which each row agrees with its node's pivot."""
+    for frame in frames:
+        if len(frame):
+            own, pivot = (np.frombuffer(b"".join(frame[c]), np.uint8).reshape(len(frame), -1) for c in ("sketch", "pivot_sketch"))
+            yield frame.drop(columns="pivot_sketch").assign(alike=(own == pivot).mean(axis=1))[
+                ["node", "id", "sketch", "rest", "pivot", "alike"]]
+
+
 def _candidate_groups(sets: DataFrame, threshold: float, job: str) -> DataFrame:
-    """Links between sets that met in a node and look similar, as columns a and b."""
+    """Links between sets that met in a node and look similar, as columns a and b.
+
+    Branching can't break up a large group of near copies, so the sets of a large node are
+    first held against one of them, the pivot.  Whatever is similar to a set close to the
+    pivot can't be far from the pivot (Jaccard distance obeys the triangle inequality): a
+    looser limit puts both into the pivot's candidate group, and the close set is done.
+    """
     def token(tree: int, level: int, branch: int):
         return F.element_at("tokens", 1 + (tree * LAST + level) * BRANCHES + branch)
 
@@ -112,27 +128,34 @@ def _candidate_groups(sets: DataFrame, threshold: float, job: str) -> DataFrame:
         F.xxhash64(F.lit(t), *[token(t, level, int(b)) for level, b in enumerate(p)]).alias("node"),
         F.array(*[token(t, level, b) for level in range(FIRST, LAST) for b in range(BRANCHES)]).alias("rest"))
         for t, *p in paths])).alias("at")).select("id", "sketch", "at.node", "at.rest")
-    found = None
+    found = []
     for level in range(FIRST, LAST + 1):
         rows = stage(rows, job)
         sizes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-        if level == LAST:
-            ready = in_blocks(rows, "node", "id", NODE).select(F.col("cell").alias("node"), "id", "sketch")
-        else:
-            ready = rows.join(sizes.where(F.col("n") <= NODE), "node").select("node", "id", "sketch")
+        ready = rows.join(sizes.where(F.col("n") <= NODE), "node").select("node", "id", "sketch")
+        large = sizes.where(F.col("n") > NODE)
+        last = not large.take(1)
+        if not last:
+            pivots = rows.join(large.select("node"), "node").groupBy("node").agg(
+                F.min_by(F.struct(F.col("id").alias("pivot"), F.col("sketch").alias("pivot_sketch")), "id").alias("p"))
+            seen = stage(rows.join(pivots.select("node", "p.*"), "node").mapInPandas(
+                _compare_pivot, "node long, id long, sketch binary, rest array<int>, pivot long, alike double"), job)
+            found.append(seen.where((F.col("alike") >= threshold - 0.35) & (F.col("id") != F.col("pivot")))
+                         .select(F.col("id").alias("a"), F.col("pivot").alias("b")))
+            rows = seen.where(F.col("alike") < threshold + 0.05).select("node", "id", "sketch", "rest")
+            if level == LAST:
+                ready = ready.unionByName(in_blocks(rows, "node", "id", NODE).select(
+                    F.col("cell").alias("node"), "id", "sketch"))
         # A sketch slot agrees by chance at times, and misses by a few standard errors at most.
-        links = (ready.repartition("node").sortWithinPartitions("node")
-                 .mapInPandas(per_group("node", _compare_node(threshold - 0.2)), "a long, b long"))
-        found = links if found is None else found.unionByName(links)
+        found.append(ready.repartition("node").sortWithinPartitions("node")
+                     .mapInPandas(per_group("node", _compare_node(threshold - 0.2)), "a long, b long"))
+        if last:
+            break
         if level < LAST:
-            large = sizes.where(F.col("n") > NODE)
-            if not large.take(1):
-                break
-            rows = rows.join(large, "node").select("id", "sketch", F.explode(F.array(*[
-                F.struct(F.xxhash64("node", F.element_at("rest", b + 1)).alias("node"))
-                for b in range(BRANCHES)])).alias("at"), F.slice("rest", BRANCHES + 1, BRANCHES * LAST).alias("rest")
-            ).select("id", "sketch", "at.node", "rest")
-    return found
+            rows = rows.select("id", "sketch", F.explode(F.array(*[
+                F.xxhash64("node", F.element_at("rest", b + 1)) for b in range(BRANCHES)])).alias("node"),
+                F.slice("rest", BRANCHES + 1, BRANCHES * LAST).alias("rest"))
+    return reduce(DataFrame.unionByName, found)
 
 
 def _confirm(percent: int):
