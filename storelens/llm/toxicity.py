@@ -189,7 +189,7 @@ def learn(texts: list[str | None], toxic: np.ndarray) -> ToxicWords:
     """
     toxic = np.asarray(toxic, int)
     if not len(toxic) or toxic.min() == toxic.max():
-        share = (toxic.sum() + 0.01) / (len(toxic) + 1)
+        share = float(np.clip(toxic.mean() if len(toxic) else 0, 0.01, 0.99))
         return ToxicWords(np.zeros((KINDS ** 3, 1), np.float32), np.zeros(1), 0.0, np.append(np.zeros(WORST), np.log(share / (1 - share))))
     sentences = [[s for s in ([w for w in (x.translate(None, DROPPED) for x in words_of(part)) if len(w) > 2]
                               for part in SENTENCE.split(t or "")) if s] for t in texts]
