@@ -38,6 +38,11 @@ def _carry_in(events: DataFrame, key: str, value: Column, name: str) -> DataFram
     return ends.select(key, "_chunk", F.last("_end", ignorenulls=True).over(earlier).alias(name))
 
 
+def touched(stored: DataFrame, changes: DataFrame, key: str = "id") -> DataFrame:
+    """The stored records that the feed names; no other record needs a replay."""
+    return stored.join(changes.select(key).distinct(), key, "left_semi")
+
+
 def replay(stored: DataFrame, changes: DataFrame, key: str = "id",
            columns: list[str] = VALUE_COLUMNS, chunk_width: int = CHUNK_WIDTH,
            values: bool = True) -> DataFrame:

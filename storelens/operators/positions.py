@@ -2,8 +2,10 @@
 
 An unpartitioned ``row_number()`` window sends the whole table through a single
 task.  Instead the rows are range-partitioned on the ordering, sorted within each
-partition and numbered locally; a small table of per-partition counts then gives
-each partition its starting offset.  The only shuffle is the range partitioning.
+partition, numbered locally and written once to the shared work folder; a small table
+of per-partition counts then gives each partition its starting offset.  Counting and
+numbering must see the same ranges, and Spark draws new range bounds whenever it plans a
+range partitioning again, so both read the written rows.
 """
 
 from __future__ import annotations
@@ -13,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storelens.session import write_once
+
 _LOCAL_BITS = 33  # monotonically_increasing_id puts the partition id above bit 33
 
 
@@ -32,6 +36,7 @@ def with_position(df: DataFrame, order_by: Sequence[Column], name: str = "positi
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_local", F.monotonically_increasing_id()
                           - F.shiftleft(F.col("_pid").cast("long"), _LOCAL_BITS)))
+    ranged = write_once(ranged, "positions")
     groups = list(group_by)
     counts = ranged.groupBy("_pid", *groups).agg(F.count(F.lit(1)).alias("_n"))
     # start of each group inside its partition, and rows of the group in earlier partitions

@@ -13,6 +13,8 @@ from itertools import product
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from storelens.session import write_once
+
 HIST_BINS = 32
 DENSITY_POINTS = 100
 
@@ -54,7 +56,8 @@ def running_totals(counts: DataFrame, key: str, weight: str = "count", group_by:
     groups = list(group_by)
     ranged = counts.repartitionByRange(n, *groups, key).withColumn("_pid", F.spark_partition_id())
     local_w = Window.partitionBy("_pid", *groups).orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("_local", F.coalesce(F.sum(weight).over(local_w), F.lit(0)))
+    # written once: planned twice, the range partitioning would draw two sets of bounds
+    local = write_once(ranged.withColumn("_local", F.coalesce(F.sum(weight).over(local_w), F.lit(0))), "running_totals")
     totals = local.groupBy("_pid", *groups).agg(F.sum(weight).alias("_t"))
     across = (Window.partitionBy(*groups) if groups else Window.partitionBy()).orderBy("_pid") \
         .rowsBetween(Window.unboundedPreceding, -1)

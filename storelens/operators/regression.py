@@ -90,28 +90,31 @@ class PriceModel:
 def fit_price_model(train: DataFrame, features: list[str], target: str = "price") -> PriceModel:
     """Least squares with intercept on z-scored features of the training rows.
 
-    One aggregation gives the means, population deviations and covariances (Spark's
-    co-moment aggregates, stable when merged across partitions); the normal equations
-    Cov(x) b = Cov(x, y) are then a d x d system solved on the driver.  On z-scored
-    features the slopes are b times the deviations and the intercept is the mean target.
+    Features are whole numbers and the target has two decimals, so one aggregation of
+    exact sums of products gives the same means, deviations and covariances however the
+    rows are partitioned.  The normal equations Cov(x) b = Cov(x, y) are then a d x d
+    system solved on the driver.  On z-scored features the slopes are b times the
+    deviations and the intercept is the mean target.
     """
     import numpy as np
 
-    enc = encode(train, features).select(*[F.col(f"f_{f}").alias(f"x{i}") for i, f in enumerate(features)],
-                                         F.col(target).cast("double").alias("y"))
     d = len(features)
-    aggs = [F.avg("y").alias("my")]
-    aggs += [F.avg(f"x{i}").alias(f"m{i}") for i in range(d)]
-    aggs += [F.stddev_pop(f"x{i}").alias(f"s{i}") for i in range(d)]
-    aggs += [F.covar_pop(f"x{i}", f"x{j}").alias(f"c{i}_{j}") for i in range(d) for j in range(i, d)]
-    aggs += [F.covar_pop(f"x{i}", "y").alias(f"cy{i}") for i in range(d)]
-    row = enc.agg(*aggs).first()
-    means = [float(row[f"m{i}"]) for i in range(d)]
-    scales = [float(row[f"s{i}"]) if row[f"s{i}"] else 1.0 for i in range(d)]
-    cov = np.array([[row[f"c{min(i, j)}_{max(i, j)}"] for j in range(d)] for i in range(d)], dtype=float)
-    cxy = np.array([row[f"cy{i}"] for i in range(d)], dtype=float)
-    slopes = np.linalg.lstsq(cov, cxy, rcond=None)[0]
-    return PriceModel(features=features, means=means, scales=scales, intercept=float(row["my"]),
+    whole = [F.col(f"f_{f}").cast("decimal(18,0)") for f in features] + [(F.col(target).cast("decimal(18,2)") * 100).cast("decimal(18,0)")]
+    enc = encode(train, features).select(*[c.alias(f"v{i}") for i, c in enumerate(whole)]).dropna()
+    pairs = [(i, j) for i in range(d + 1) for j in range(i, d + 1)]
+    row = enc.agg(F.count(F.lit(1)).alias("n"), *[F.sum(f"v{i}").alias(f"s{i}") for i in range(d + 1)],
+                  *[F.sum(F.col(f"v{i}") * F.col(f"v{j}")).alias(f"s{i}_{j}") for i, j in pairs]).first()
+    n = row["n"]
+    if not n:
+        raise ValueError("no training rows")
+    total = [int(row[f"s{i}"]) for i in range(d + 1)]
+    # whole numbers until the division, so nothing is lost to cancellation
+    cov = {(i, j): (n * int(row[f"s{i}_{j}"]) - total[i] * total[j]) / n ** 2 for i, j in pairs}
+    means = [total[i] / n for i in range(d)]
+    scales = [cov[i, i] ** 0.5 or 1.0 for i in range(d)]
+    left = np.array([[cov[min(i, j), max(i, j)] for j in range(d)] for i in range(d)])
+    slopes = np.linalg.lstsq(left, np.array([cov[i, d] / 100 for i in range(d)]), rcond=None)[0]
+    return PriceModel(features=features, means=means, scales=scales, intercept=total[d] / n / 100,
                       coefficients=[float(b * sc) for b, sc in zip(slopes, scales)], target=target)
 
 

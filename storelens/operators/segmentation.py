@@ -1,7 +1,8 @@
 """k-means segmentation with MLlib, made reproducible and checkable.
 
-MLlib fits the model (its k-means|| start is the distributed form of k-means++).
-The result is then settled by plain Lloyd steps written as column expressions:
+Equal points are grouped first and weigh as much as there are of them, so features
+that take few values (ages, scores) stay small input at any table size.  MLlib fits the
+model (its k-means|| start is the distributed form of k-means++).  The result is then settled by plain Lloyd steps written as column expressions:
 centroids are sorted (lexicographically by feature) and numbered from 0, each point
 goes to its nearest centroid (ties to the lower number) and each centroid becomes
 its members' mean, until nothing moves.  So every returned labelling satisfies
@@ -10,13 +11,14 @@ its members' mean, until nothing moves.  So every returned labelling satisfies
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_SETTLE_STEPS = 100
-ROWS_PER_TASK = 200_000  # points per k-means task; more points get more tasks
+from storelens.session import write_once
 
 
 def complete(features: list[str]) -> Column:
@@ -45,19 +47,21 @@ def assign(df: DataFrame, features: list[str], centers: list[list[float]],
         .withColumn("_d2", F.col("_best.d")).drop("_best")
 
 
-def _member_means(labelled: DataFrame, features: list[str], k: int,
-                  old: list[list[float]]) -> list[list[float]]:
-    """Members' mean per cluster in one pass without a shuffle: k x d conditional sums
-    (k and d are small parameters), so each Lloyd step is a single-stage job."""
-    aggs = [F.count(F.when(F.col("cluster") == j, 1)).alias(f"n{j}") for j in range(k)]
-    aggs += [F.sum(F.when(F.col("cluster") == j, F.col(f).cast("double"))).alias(f"s{j}_{i}")
-             for j in range(k) for i, f in enumerate(features)]
-    row = labelled.agg(*aggs).first()
-    out = []
+def weigh(points: DataFrame, features: list[str]) -> DataFrame:
+    """Distinct complete points as doubles with their number of rows, written once."""
+    return write_once(points.filter(complete(features)).groupBy(*[F.col(f).cast("double").alias(f) for f in features])
+                      .agg(F.count(F.lit(1)).cast("double").alias("weight")), "kmeans-points")
+
+
+def _member_means(labelled: DataFrame, features: list[str], k: int) -> list[list[float] | None]:
+    """Weighted mean of each cluster's members (None without members), in one pass without
+    a shuffle: k x d conditional sums, so each Lloyd step is a single-stage job."""
+    aggs = []
     for j in range(k):
-        n = row[f"n{j}"]
-        out.append([row[f"s{j}_{i}"] / n for i in range(len(features))] if n else old[j])
-    return out
+        weight = F.when(F.col("cluster") == j, F.col("weight"))
+        aggs += [F.sum(weight).alias(f"n{j}")] + [F.sum(weight * F.col(f)).alias(f"s{j}_{i}") for i, f in enumerate(features)]
+    row = labelled.agg(*aggs).first()
+    return [[row[f"s{j}_{i}"] / row[f"n{j}"] for i in range(len(features))] if row[f"n{j}"] else None for j in range(k)]
 
 
 SETTLE_TOLERANCE = 1e-9  # relative movement below which a centroid has settled
@@ -67,70 +71,66 @@ def _moved(old: list[list[float]], new: list[list[float]]) -> bool:
     return any(abs(a - b) > SETTLE_TOLERANCE * (1.0 + abs(a)) for co, cn in zip(old, new) for a, b in zip(co, cn))
 
 
-def settle(points: DataFrame, features: list[str], centers: list[list[float]]):
-    """Lloyd steps from ``centers`` until assignments and means agree; returns
-    (labelled rows with ``cluster`` and ``_d2``, sorted centers).
+def _filled(weighted: DataFrame, features: list[str], centers: list[list[float]], k: int) -> list[list[float]]:
+    """Add the point farthest from all centers until there are k."""
+    while len(centers) < k:
+        far = assign(weighted, features, centers).orderBy(F.desc("_d2"), *features).first()
+        centers = [*centers, [far[f] for f in features]]
+    return sorted(centers)
+
 
-    Means are sums of doubles, whose last bits depend on the order partial sums are
-    merged in, so a step counts as settled once no centroid moves by more than a
-    relative 1e-9."""
-    centers = sorted([list(map(float, c)) for c in centers])
-    for _ in range(MAX_SETTLE_STEPS):
-        labelled = assign(points, features, centers)
-        new = sorted(_member_means(labelled, features, len(centers), centers))
-        moved = _moved(centers, new)
+def settle(weighted: DataFrame, features: list[str], centers: list[list[float]], k: int) -> list[list[float]]:
+    """Lloyd steps until assignments and means agree: exactly k sorted centers.
+
+    A center without members moves to the point farthest from the others, so with at
+    least k distinct points no cluster stays empty.  Every step lowers the sum of
+    squares, so the steps end.  Means are sums of doubles, whose last bits depend on the
+    order partial sums are merged in; a relative 1e-9 counts as no movement."""
+    centers = _filled(weighted, features, [list(c) for c in sorted({tuple(map(float, c)) for c in centers})], k)
+    while True:
+        means = _member_means(assign(weighted, features, centers), features, k)
+        new = _filled(weighted, features, sorted(m for m in means if m is not None), k)
+        if not _moved(centers, new):
+            return new
         centers = new
-        if not moved:
-            break
-    return assign(points, features, centers), centers
 
 
-def distinct_points(points: DataFrame, features: list[str]) -> int:
-    return points.select(*features).distinct().count()
+def fit_weighted(weighted: DataFrame, features: list[str], k: int, seed: int = 42, max_iter: int = 500,
+                 starts: int = 1) -> tuple[list[list[float]], float]:
+    """Centers and within-cluster sum of squares of the best of ``starts`` settled fits,
+    with seeds seed, seed + 1, ...; among equal costs the earliest start wins."""
+    vec = VectorAssembler(inputCols=features, outputCol="_features").transform(weighted)
+
+    def start(s: int) -> tuple[float, int, list[list[float]]]:
+        centers = [[0.0] * len(features)]
+        if k > 1:
+            model = KMeans(k=k, seed=seed + s, maxIter=max_iter, initMode="k-means||", featuresCol="_features",
+                           weightCol="weight").fit(vec)
+            centers = [list(map(float, c)) for c in model.clusterCenters()]
+        centers = settle(weighted, features, centers, k)
+        cost = assign(weighted, features, centers).agg(F.sum(F.col("_d2") * F.col("weight"))).first()[0]
+        return float(cost or 0.0), s, centers
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        cost, _, centers = min(pool.map(start, range(starts if k > 1 else 1)))
+    return centers, cost
 
 
 def fit_kmeans(points: DataFrame, features: list[str], k: int, seed: int = 42,
                max_iter: int = 500, starts: int = 1):
-    """Fit k-means and settle it.  With fewer distinct points than k, there are as many
-    clusters as distinct points.  ``starts`` fits use seeds seed, seed+1, ... and the one
-    with the lowest within-cluster sum of squares is kept.
+    """Fit k-means and settle it: (labelled rows, centers, within-cluster sum of squares).
 
-    The points are cached once for all fits and Lloyd steps.  Returns (labelled rows,
-    centers, wcss); the labelled rows are cached and stay valid for the caller.
+    There are exactly min(k, distinct points) clusters.  Rows with a NULL feature are left
+    out.  The labelled rows are a plain projection of ``points``; nothing stays cached.
     """
-    pts = points.filter(complete(features)).persist()
-    n_points = pts.count()
-    # every k-means iteration runs one task per partition: size partitions by the data
-    parts = max(1, min(pts.sparkSession.sparkContext.defaultParallelism, -(-n_points // ROWS_PER_TASK)))
-    vec = VectorAssembler(inputCols=features, outputCol="_features").transform(
-        pts.select(*[F.col(f).cast("double").alias(f) for f in features])).select("_features") \
-        .repartition(parts).persist()
+    weighted = weigh(points, features).persist()
     try:
-        n_distinct = distinct_points(pts, features)
-        k_eff = max(1, min(k, n_distinct))
-        def start(s: int):
-            if k_eff == 1:
-                centers = [[0.0] * len(features)]
-            else:
-                model = KMeans(k=k_eff, seed=seed + s, maxIter=max_iter,
-                               initMode="k-means||", featuresCol="_features").fit(vec)
-                centers = [list(map(float, c)) for c in model.clusterCenters()]
-            labelled, centers = settle(pts.coalesce(parts), features, centers)
-            wcss = labelled.agg(F.sum("_d2")).first()[0] or 0.0
-            return labelled, centers, float(wcss)
-
-        n_starts = starts if k_eff > 1 else 1
-        if n_starts == 1:
-            results = [start(0)]
-        else:
-            from concurrent.futures import ThreadPoolExecutor
-            with ThreadPoolExecutor(max_workers=min(n_starts, 4)) as pool:
-                results = list(pool.map(start, range(n_starts)))
-        # lowest cost wins; among equal costs the earliest start
-        best = min(enumerate(results), key=lambda r: (r[1][2], r[0]))[1]
-        return best
+        k = max(1, min(k, weighted.count()))
+        centers, cost = ([[0.0] * len(features)], 0.0) if weighted.isEmpty() else fit_weighted(
+            weighted, features, k, seed, max_iter, starts)
     finally:
-        vec.unpersist()
+        weighted.unpersist()
+    return assign(points.filter(complete(features)), features, centers), centers, cost
 
 
 def with_centroids(labelled: DataFrame, features: list[str], centers: list[list[float]],
@@ -151,37 +151,21 @@ def centroid_table(spark, features: list[str], centers: list[list[float]]) -> Da
     return spark.createDataFrame(rows, ["cluster", *features])
 
 
-def total_sum_of_squares(points: DataFrame, features: list[str]) -> float:
-    """Exact within-cluster sum of squares for k = 1: squared distances to the mean."""
-    pts = points.filter(complete(features))
-    row = pts.agg(F.count(F.lit(1)).alias("n"),
-                  *[F.var_pop(F.col(f).cast("double")).alias(f) for f in features]).first()
-    if not row["n"]:
-        return 0.0
-    return float(sum((row[f] or 0.0) * row["n"] for f in features))
-
-
 def elbow(points: DataFrame, features: list[str], ks=range(1, 11), seed: int = 42,
           max_iter: int = 500, parallel: int = 4) -> list[tuple[int, float]]:
-    """(k, wcss) for each k: k = 1 exactly, 0 once k reaches the distinct points.
+    """(k, wcss) for each k; 0 once k reaches the number of distinct points.
 
     The fits for different k are independent Spark jobs and run concurrently from a
-    few driver threads over the same cached points.
+    few driver threads over the same distinct points.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
-    pts = points.filter(complete(features)).select(*features).persist()
+    weighted = weigh(points, features).persist()
     try:
-        n_distinct = distinct_points(pts, features)
+        n_distinct = weighted.count()
 
         def one(k: int) -> tuple[int, float]:
-            if k == 1:
-                return k, total_sum_of_squares(pts, features)
-            if k >= n_distinct:
-                return k, 0.0
-            return k, fit_kmeans(pts, features, k, seed=seed, max_iter=max_iter)[2]
+            return k, 0.0 if k >= n_distinct else fit_weighted(weighted, features, k, seed, max_iter)[1]
 
         with ThreadPoolExecutor(max_workers=parallel) as pool:
             return list(pool.map(one, list(ks)))
     finally:
-        pts.unpersist()
+        weighted.unpersist()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from storelens.operators import purchases as P
 from storelens.operators import regression as RG
-from storelens.session import new_run_dir
+from storelens.session import new_run_dir, write_once
 from storelens.sources.tables import read_table
 
 SPLIT_COLUMNS = ["invoice_no", "customer_id", "category", "quantity", "price", "invoice_day", "ingested_at"]
@@ -74,7 +74,8 @@ def regression_fit_payment(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def price_regression_score(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Score every distinct valid (gender, age) with the saved model, loaded from storage.
+    """Score every distinct valid (gender, age) with the saved model, loaded from storage,
+    and write the scored rows.
 
     Without ``model_dir`` the training job runs first and its saved model is loaded.
     """
@@ -85,7 +86,25 @@ def price_regression_score(spark: SparkSession, data_dir: str, model_dir: str |
     pairs = (P.normalise_purchases(read_table(spark, data_dir, "purchase_history"))
              .select("gender", "age").filter(F.col("gender").isNotNull() & F.col("age").isNotNull())
              .distinct())
-    return model.score(pairs).select("gender", "age", F.col("prediction").alias("predicted_price"))
+    return write_once(model.score(pairs).select("gender", "age", F.col("prediction").alias("predicted_price")),
+                      "price_scores")
+
+
+def price_payment_score(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Score every distinct (gender, age, payment method) with the saved payment model, and
+    write the scored rows.  An unknown gender or payment method counts as code 0.
+
+    Without ``model_dir`` the training job runs first and its saved model is loaded.
+    """
+    if model_dir is None:
+        model_dir = new_run_dir(spark, "price_regression_payment")
+        train_and_evaluate(spark, data_dir, ["gender", "age", "payment"], model_dir)
+    model = RG.PriceModel.load(spark, f"{model_dir}/model")
+    keys = ["gender", "age", "payment_method"]
+    found = (P.normalise_purchases(read_table(spark, data_dir, "purchase_history"))
+             .select(*keys).filter(F.col("age").isNotNull()).distinct())
+    coded = RG.encode(found, model.features).fillna(0.0, ["f_gender", "f_payment"])
+    return write_once(coded.select(*keys, model.prediction().alias("predicted_price")), "price_payment_scores")
 
 
 def actual_vs_predicted(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

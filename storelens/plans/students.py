@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -112,11 +114,11 @@ def apply_student_changes(spark: SparkSession, data_dir: str, out_dir: str) -> D
     upto = changes.agg(F.max("batch_id")).first()[0]
     if upto is None:
         return base if committed is not None else _snapshot(
-            spark, base.select(*RC.STUDENT_COLUMNS), "student_change_apply", f"{out_dir}/snapshot-initial")
+            spark, base.select(*RC.STUDENT_COLUMNS), "student_change_apply", f"{out_dir}/snapshot-initial-{uuid.uuid4().hex[:12]}")
     path = f"{out_dir}/snapshot-{upto}"
     base = base.select(*RC.STUDENT_COLUMNS)
     CH.apply_changes(base, changes).select(*RC.STUDENT_COLUMNS).write.mode("overwrite").parquet(path)
-    CH.rejected_changes(CH.replay(base, changes, values=False)) \
+    CH.rejected_changes(CH.replay(CH.touched(base, changes), changes, values=False)) \
         .write.mode("overwrite").parquet(f"{out_dir}/rejected-{upto}")
     spark.createDataFrame([(int(upto), path)], "upto_batch long, path string") \
         .coalesce(1).write.mode("append").json(f"{out_dir}/_commits")
@@ -132,7 +134,7 @@ def student_change_apply(spark: SparkSession, data_dir: str, out_dir: str | None
 def student_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows inserted, changed and deleted by each batch of the change feed."""
     changes = read_table(spark, data_dir, "student_changes")
-    events = CH.replay(_students(spark, data_dir).select(*RC.STUDENT_COLUMNS), changes)
+    events = CH.replay(CH.touched(_students(spark, data_dir).select(*RC.STUDENT_COLUMNS), changes), changes)
     return CH.batch_counts(events, changes)
 
 

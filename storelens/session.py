@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "storelens",
@@ -62,3 +62,11 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder no earlier run has used, under the shared work folder."""
     return f"{work_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
+
+
+def write_once(df: DataFrame, job: str) -> DataFrame:
+    """Write a table to a new shared folder and read it back, so that every reader sees
+    the same rows and a lost executor costs no recomputation."""
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -86,18 +86,23 @@ def _delimited(feeds: DataFrame, sep: str, quoted: bool) -> DataFrame:
         F.col("_text").alias("raw"))
 
 
+def _unreadable(feeds: DataFrame, raw: Column) -> DataFrame:
+    """One unreadable record standing for a whole file."""
+    return feeds.select("feed_id", "file_name", "format", F.lit(1).cast("int").alias("record_no"), F.lit(False).alias("_ok"),
+                        *[F.lit(None).cast("string").alias(f) for f in FIELDS], raw.alias("raw"))
+
+
 def _json_array(feeds: DataFrame) -> DataFrame:
-    arr = F.from_json("body", f"array<{ITEM_TYPE}>")
-    parsed = feeds.select("feed_id", "file_name", "format", arr.alias("_items"))
-    whole_bad = parsed.filter(F.col("_items").isNull()).select(
-        "feed_id", "file_name", "format", F.lit(1).cast("int").alias("record_no"), F.lit(False).alias("_ok"),
-        *[F.lit(None).cast("string").alias(f) for f in FIELDS], F.lit(None).cast("string").alias("raw"))
+    """Elements are taken as text first, so a bad one doesn't spoil the others."""
+    parsed = feeds.select("feed_id", "file_name", "format", F.from_json("body", "array<string>").alias("_items"))
     good = parsed.filter(F.col("_items").isNotNull()).select(
-        "feed_id", "file_name", "format", F.posexplode("_items").alias("_pos", "item"))
+        "feed_id", "file_name", "format", F.posexplode("_items").alias("_pos", "_text"))
+    good = good.withColumn("_p", F.from_json("_text", f"{_JSON_ITEM}, _bad string", {"columnNameOfCorruptRecord": "_bad"}))
     good = good.select("feed_id", "file_name", "format", (F.col("_pos") + 1).cast("int").alias("record_no"),
-                       F.col("item").isNotNull().alias("_ok"), *[F.col(f"item.{f}").alias(f) for f in FIELDS],
-                       F.to_json("item").alias("raw"))
-    return good.unionByName(whole_bad)
+                       (F.col("_text").startswith("{") & F.col("_p._bad").isNull()).alias("_ok"),
+                       *[F.col(f"_p.{f}").alias(f) for f in FIELDS], F.col("_text").alias("raw"))
+    good = good.withColumn("_ok", F.coalesce("_ok", F.lit(False)))
+    return good.unionByName(_unreadable(parsed.filter(F.col("_items").isNull()), F.lit(None).cast("string")))
 
 
 def _json_lines(feeds: DataFrame) -> DataFrame:
@@ -119,10 +124,16 @@ def xml_items(body: Column | str = "body") -> Column:
 
 
 def _xml(feeds: DataFrame) -> DataFrame:
-    rows = feeds.select("feed_id", "file_name", "format", F.posexplode(xml_items()).alias("_pos", "item"))
-    return rows.select("feed_id", "file_name", "format", (F.col("_pos") + 1).cast("int").alias("record_no"),
+    """A damaged file gives one unreadable record instead of none."""
+    whole = F.from_xml("body", f"SalesItem array<{ITEM_TYPE}>, _bad string",
+                       {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "_bad"})
+    checked = feeds.withColumn("_damaged", whole.isNull() | whole["_bad"].isNotNull())
+    rows = checked.filter(~F.col("_damaged")).select(
+        "feed_id", "file_name", "format", F.posexplode(xml_items()).alias("_pos", "item"))
+    good = rows.select("feed_id", "file_name", "format", (F.col("_pos") + 1).cast("int").alias("record_no"),
                        F.col("item").isNotNull().alias("_ok"), *[F.col(f"item.{f}").alias(f) for f in FIELDS],
                        F.to_json("item").alias("raw"))
+    return good.unionByName(_unreadable(checked.filter("_damaged"), F.col("body")))
 
 
 def parse_records(feeds: DataFrame) -> DataFrame:

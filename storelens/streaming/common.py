@@ -4,14 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from storelens.sources.tables import table_path
+
 BATCH = "batch"
 
 
+def table_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | None]:
+    """Folder and file pattern from which a stream reads a table.
+
+    A table kept as a folder of files is a source by itself; one kept as a single file is
+    picked by its name from the data folder.
+    """
+    path = table_path(data_dir, name)
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop.getFileSystem(spark._jsc.hadoopConfiguration())
+    return (path, None) if files.getFileStatus(hadoop).isDirectory() else (data_dir, hadoop.getName())
+
+
 def run_available(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
                   name: str) -> None:
     """Process everything available now in micro-batches, then stop.
@@ -36,13 +50,3 @@ def earlier_batches(spark: SparkSession, path: str, schema: T.StructType | None,
 
 def batch_path(root: str, batch_id: int) -> str:
     return f"{root}/{BATCH}={batch_id}"
-
-
-def null_safe_on(left: DataFrame, right: DataFrame, keys: list[str], never_null: tuple[str, ...] = ()) -> Column:
-    """Key equality treating NULLs as equal; keys known never to be NULL use plain
-    equality, which lets partition columns prune the other side's files."""
-    cond = None
-    for k in keys:
-        c = (left[k] == right[k]) if k in never_null else left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from storelens.session import new_run_dir
 from storelens.sources import feeds as FD
 from storelens.sources.tables import SALES_FEEDS
-from storelens.streaming.common import batch_path, earlier_batches, run_available
+from storelens.streaming.common import batch_path, earlier_batches, run_available, table_source
 
 
 def ingest_batch(spark: SparkSession, out_dir: str):
@@ -51,4 +51,5 @@ def run_sales_feed_stream_ingest(spark: SparkSession, source: str, out_dir: str,
 def sales_feed_stream_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sales-file ingest as a stream over the table's folder; the lines written so far."""
     out = out_dir or new_run_dir(spark, "sales_feed_stream_ingest")
-    return run_sales_feed_stream_ingest(spark, data_dir, out, file_glob="sales_feeds.parquet")
+    source, glob = table_source(spark, data_dir, "sales_feeds")
+    return run_sales_feed_stream_ingest(spark, source, out, file_glob=glob)

@@ -10,7 +10,7 @@ from storelens.functions.money import exact_sum, line_amount
 from storelens.operators import purchases as P
 from storelens.session import new_run_dir
 from storelens.sources.tables import PURCHASE_HISTORY
-from storelens.streaming.common import batch_path, earlier_batches, null_safe_on, run_available
+from storelens.streaming.common import batch_path, earlier_batches, run_available, table_source
 
 
 def purchase_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
@@ -29,30 +29,30 @@ def ingest_batch(spark: SparkSession, out_dir: str):
     """foreachBatch body: quarantine bad rows, merge copies within the batch, and append
     the lines no earlier batch has written.
 
-    Earlier output is filtered to the invoice months present in the batch (a re-sent
-    copy has the same invoice day); files are sorted by month, so the filter reaches
-    the Parquet reader and skips row groups.
+    Written lines are remembered as digests in a narrow table of their own, so a batch
+    never reads earlier lines again.  A re-sent copy has the same invoice day, and the
+    files are sorted by month, so only digests of the batch's months are read.
     """
-    clean_root, quarantine_root = f"{out_dir}/clean", f"{out_dir}/quarantine"
+    clean_root, quarantine_root, digest_root = f"{out_dir}/clean", f"{out_dir}/quarantine", f"{out_dir}/digests"
+    # to_json leaves NULL fields out, so lines are equal exactly where all columns are, NULLs included
+    digest = F.sha2(F.to_json(F.struct(*P.LINE_COLUMNS)), 256)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         P.quarantine_rows(batch).write.mode("overwrite").parquet(batch_path(quarantine_root, batch_id))
-        fresh = P.merge_deliveries(P.normalise_purchases(batch).filter(F.col("reject_reason").isNull())).persist()
-        seen = earlier_batches(spark, clean_root, None, batch_id)
-        if seen is not None:
-            # only months present in this batch can hold a copy of its lines; the months are
-            # calendar months (bounded by the span of dates), so listing them is cheap and
-            # the filter is pushed into the scan of earlier output
-            months = [(r["year"], r["month"]) for r in fresh.select("year", "month").distinct().collect()]
-            keep = F.lit(False)
-            for y, m in months:
-                keep = keep | ((F.col("year") == y) & (F.col("month") == m))
-            seen = seen.filter(keep).select(*P.LINE_COLUMNS)
-            fresh = fresh.join(seen, null_safe_on(fresh, seen, P.LINE_COLUMNS, ("year", "month")), "left_anti")
-        # sorted by month inside each file, so Parquet min/max statistics let the month
-        # filter of later batches skip row groups without one folder per month
-        fresh.sortWithinPartitions("year", "month").write.mode("overwrite").parquet(batch_path(clean_root, batch_id))
-        fresh.unpersist()
+        lines = P.merge_deliveries(P.normalise_purchases(batch).filter(F.col("reject_reason").isNull())) \
+            .withColumn("_digest", digest).persist()
+        try:
+            fresh = lines
+            seen = earlier_batches(spark, digest_root, None, batch_id)
+            if seen is not None:
+                # calendar months, bounded by the span of dates: listing them is cheap
+                months = [r["m"] for r in lines.select((F.col("year") * 12 + F.col("month")).alias("m")).distinct().collect()]
+                fresh = lines.join(seen.filter(F.col("month_no").isin(months)).select("_digest"), "_digest", "left_anti")
+            fresh.drop("_digest").write.mode("overwrite").parquet(batch_path(clean_root, batch_id))
+            fresh.select((F.col("year") * 12 + F.col("month")).cast("int").alias("month_no"), "_digest") \
+                .sortWithinPartitions("month_no").write.mode("overwrite").parquet(batch_path(digest_root, batch_id))
+        finally:
+            lines.unpersist()
 
     return process
 
@@ -75,7 +75,8 @@ def read_clean(spark: SparkSession, out_dir: str) -> DataFrame:
 def purchase_stream_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Purchase ingest as a stream over the table's folder; the clean lines written so far."""
     out = out_dir or new_run_dir(spark, "purchase_stream_ingest")
-    return run_purchase_stream_ingest(spark, data_dir, out, file_glob="purchase_history.parquet")
+    source, glob = table_source(spark, data_dir, "purchase_history")
+    return run_purchase_stream_ingest(spark, source, out, file_glob=glob)
 
 
 def run_year_month_sales_stream(spark: SparkSession, source: str, out_dir: str,
@@ -106,4 +107,5 @@ def run_year_month_sales_stream(spark: SparkSession, source: str, out_dir: str,
 def year_month_sales_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sales per year and month kept up to date by a stream over the table's folder."""
     out = out_dir or new_run_dir(spark, "year_month_sales_stream")
-    return run_year_month_sales_stream(spark, data_dir, out, file_glob="purchase_history.parquet")
+    source, glob = table_source(spark, data_dir, "purchase_history")
+    return run_year_month_sales_stream(spark, source, out, file_glob=glob)

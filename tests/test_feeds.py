@@ -165,3 +165,15 @@ def test_feed_quarantine_summary_counts_bad_records(spark):
     ], SALES_FEEDS)
     got = {(r.format, r.reject_reason): (r.records, r.files) for r in FD.quarantine_summary(feeds).collect()}
     assert got == {("csv", "not_a_number"): (1, 1), ("csv", "unreadable"): (1, 1), ("jsonl", "unreadable"): (1, 1)}
+
+
+def test_unreadable_records_are_quarantined_and_good_neighbours_kept(spark):
+    # Damaged files made up for this test.
+    rows = [(1, "a.json", "json", '[{"OrderID": 1, "ProductID": 2}, 7, {"OrderID": 3}]'),
+            (2, "b.json", "json", '[{"OrderID": 1'),
+            (3, "c.xml", "xml", "<SalesBatch><SalesItem><OrderID>1</OrderID></SalesItem>"),
+            (4, "d.xml", "xml", "<SalesBatch><SalesItem><OrderID>9</OrderID></SalesItem></SalesBatch>")]
+    df = spark.createDataFrame(rows, "feed_id long, file_name string, format string, body string")
+    got = {(r.feed_id, r.record_no): (r._ok, r.OrderID) for r in FD.parse_records(df).collect()}
+    assert got == {(1, 1): (True, "1"), (1, 2): (False, None), (1, 3): (True, "3"), (2, 1): (False, None),
+                   (3, 1): (False, None), (4, 1): (True, "9")}

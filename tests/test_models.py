@@ -98,3 +98,20 @@ def test_elbow_k1_is_exact(spark):
     pts = np.array(rows)
     assert curve[1] == pytest.approx(((pts - pts.mean(axis=0)) ** 2).sum())
     assert curve[30] == 0.0 and curve[2] < curve[1]
+
+
+def test_as_many_clusters_as_distinct_points_under_heavy_repeats(spark):
+    distinct = [(0, 0), (0, 1), (5, 5), (5, 6), (9, 0), (9, 1)]
+    rows = [p for i, p in enumerate(distinct) for _ in range(1 if i else 5000)]
+    df = spark.createDataFrame(rows, "x int, y int")
+    for seed in range(4):
+        labelled, centers, wcss = SG.fit_kmeans(df, ["x", "y"], 6, seed=seed)
+        assert len(centers) == 6 and wcss == 0.0
+        assert labelled.select("cluster").distinct().count() == 6
+
+
+def test_the_price_model_does_not_depend_on_partitioning(spark):
+    rows = [("Female" if i % 3 else "Male", 18 + i % 50, float(i * 37 % 1000) + 0.07) for i in range(3000)]
+    df = spark.createDataFrame(rows, "gender string, age int, price double")
+    models = [RG.fit_price_model(df.repartition(n), ["gender", "age"]) for n in (1, 7, 16)]
+    assert models[0] == models[1] == models[2]

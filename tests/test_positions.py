@@ -27,3 +27,17 @@ def test_grouped_positions(spark, parts):
     for g in {r[2] for r in rows}:
         members = sorted([r for r in rows if r[2] == g], key=lambda r: (-r[1], r[0]))
         assert [got[r[0]] for r in members] == list(range(1, len(members) + 1))
+
+
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_positions_hold_beyond_the_size_that_range_bounds_are_sampled_from(spark, reuse):
+    before = spark.conf.get("spark.sql.exchange.reuse")
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        n = 300_000
+        df = spark.range(n).select("id", F.pmod(F.xxhash64("id"), F.lit(1000)).alias("v"), F.lit("wide text").alias("t")).repartition(7)
+        got = with_position(df, [F.asc("v"), F.asc("id")], num_partitions=16).toPandas().sort_values("position")
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", before)
+    assert got["position"].tolist() == list(range(1, n + 1))
+    assert got["id"].tolist() == got.sort_values(["v", "id"])["id"].tolist()

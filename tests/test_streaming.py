@@ -11,6 +11,8 @@ from storelens.operators import purchases as P
 from storelens.plans.purchases import year_month_sales
 from storelens.sources import feeds as FD
 from storelens.sources.tables import read_table, table_path
+from storelens.streaming import feeds as FS
+from storelens.streaming import purchases as PS
 from storelens.streaming.feeds import run_sales_feed_stream_ingest
 from storelens.streaming.purchases import run_purchase_stream_ingest, run_year_month_sales_stream
 from tests.helpers import assert_same_rows, rows_of
@@ -62,3 +64,14 @@ def test_feed_stream_restarts_equal_batch(spark, sf001, tmp_out):
     path = os.path.join(tmp_out, "batch")
     FD.write_sales_records(read_table(spark, sf001, "sales_feeds"), path)
     assert_same_rows(rows_of(streamed), rows_of(FD.read_lines(spark, path)))
+
+
+def test_streams_read_a_table_kept_as_a_folder(spark, sf0001, tmp_path):
+    for name in ("purchase_history", "sales_feeds"):
+        read_table(spark, sf0001, name).repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    folder = str(tmp_path)
+    for job in (PS.purchase_stream_ingest, PS.year_month_sales_stream, FS.sales_feed_stream_ingest):
+        one, many = job(spark, sf0001), job(spark, folder)
+        assert many.count() > 0
+        if job is not FS.sales_feed_stream_ingest:  # which delivery of a file comes first may differ
+            assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
