@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import combinations
 
@@ -70,12 +70,16 @@ def _letters(word: bytes) -> bytes:
     return BORDER + word.translate(SYMBOLS, DROPPED) + BORDER
 
 
-def kernel(words: list[bytes], landmarks: np.ndarray) -> np.ndarray:
-    """Kernel of each word with every landmark (a column of unit feature vectors), from 0 to 1.
+Landmarks = tuple[np.ndarray, np.ndarray]
+
+
+def kernel(words: list[bytes], landmarks: Landmarks) -> np.ndarray:
+    """Kernel of each word with every landmark, from 0 to 1.
 
     A long word counts by its best piece; one under three letters is like nothing.
     """
-    out, by_length = np.zeros((len(words), landmarks.shape[1]), np.float32), {}
+    row_of, weights = landmarks
+    out, by_length = np.zeros((len(words), weights.shape[1]), np.float32), {}
     for k, word in enumerate(words):
         letters = _letters(word)
         n = len(letters)
@@ -88,16 +92,31 @@ def kernel(words: list[bytes], landmarks: np.ndarray) -> np.ndarray:
             row = np.array([k for k, _ in pieces[a:a + 500]])
             code = np.frombuffer(b"".join(p for _, p in pieces[a:a + 500]), np.uint8).reshape(-1, n).astype(np.int64) - 97
             gram, weight = triple_features(code)
-            np.maximum.at(out, row, np.matmul(weight[:, None], landmarks[gram])[:, 0] ** POWER)
+            np.maximum.at(out, row, np.matmul(weight[:, None], weights[row_of[gram]])[:, 0] ** POWER)
     return out
 
 
-def _feature_matrix(words: list[bytes]) -> np.ndarray:
-    out = np.zeros((KINDS ** 3, len(words)), np.float32)
+def _feature_matrix(words: list[bytes]) -> Landmarks:
+    """Unit feature vectors of words as columns, with rows only for triples that occur.
+
+    The first part gives each triple's row; row 0 is that of all other triples.
+    """
+    row_of, cells = np.zeros(KINDS ** 3, np.int32), []
     for k, word in enumerate(words):
         gram, weight = triple_features(np.frombuffer(_letters(word)[:PIECE], np.uint8)[None].astype(np.int64) - 97)
-        np.add.at(out[:, k], gram[0], weight[0])
-    return out
+        cells.append((gram[0], np.full(gram.shape[1], k), weight[0]))
+    gram, column, weight = map(np.concatenate, zip(*cells))
+    own = np.unique(gram)
+    row_of[own] = np.arange(1, len(own) + 1)
+    weights = np.zeros((len(own) + 1, len(words)), np.float32)
+    np.add.at(weights, (row_of[gram], column), weight)
+    return row_of, weights
+
+
+def _judge(words: list[bytes], landmarks: Landmarks, verdict: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """One number per word from its kernel values, worked out in parts to bound the memory."""
+    return np.concatenate([verdict(kernel(words[a:a + 10_000], landmarks)) for a in range(0, len(words), 10_000)]
+                          or [np.zeros(0)])
 
 
 def _support_vector_machine(x: np.ndarray, y: np.ndarray, importance: np.ndarray, cost: float = 2000.0, steps: int = 1500) -> tuple[np.ndarray, float]:
@@ -147,7 +166,7 @@ def _worst(values: np.ndarray) -> np.ndarray:
 class ToxicWords(dict):
     """How suspicious each word is: the machine's decision, remembered for many words."""
 
-    def __init__(self, landmarks: np.ndarray, alpha: np.ndarray, bias: float, weights: np.ndarray, limit: int = 500_000):
+    def __init__(self, landmarks: Landmarks, alpha: np.ndarray, bias: float, weights: np.ndarray, limit: int = 500_000):
         super().__init__()
         self.landmarks, self.alpha, self.bias, self.weights, self.limit = landmarks, alpha, bias, weights, limit
 
@@ -166,7 +185,7 @@ class ToxicWords(dict):
         if len(self) > self.limit:
             self.clear()
         new = list({w for words in lists for w in words if w not in self})
-        self.update(zip(new, (kernel(new, self.landmarks) @ self.alpha + self.bias).tolist()))
+        self.update(zip(new, _judge(new, self.landmarks, lambda k: k @ self.alpha + self.bias).tolist()))
         worst = [_worst(np.fromiter(map(self.__getitem__, words), np.float64, len(words))) for words in lists]
         return [float(1 / (1 + np.exp(-(x @ self.weights[:-1] + self.weights[-1])))) for x in worst]
 
@@ -190,25 +209,28 @@ def learn(texts: list[str | None], toxic: np.ndarray) -> ToxicWords:
     toxic = np.asarray(toxic, int)
     if not len(toxic) or toxic.min() == toxic.max():
         share = float(np.clip(toxic.mean() if len(toxic) else 0, 0.01, 0.99))
-        return ToxicWords(np.zeros((KINDS ** 3, 1), np.float32), np.zeros(1), 0.0, np.append(np.zeros(WORST), np.log(share / (1 - share))))
-    sentences = [[s for s in ([w for w in (x.translate(None, DROPPED) for x in words_of(part)) if len(w) > 2]
-                              for part in SENTENCE.split(t or "")) if s] for t in texts]
-    documents = [{w for s in d for w in s} for d in sentences]
-    has = [Counter(w for d, y in zip(documents, toxic) if y == label for w in d) for label in (0, 1)]
+        return ToxicWords((np.zeros(KINDS ** 3, np.int32), np.zeros((1, 1), np.float32)), np.zeros(1), 0.0, np.append(np.zeros(WORST), np.log(share / (1 - share))))
+    number: dict[bytes, int] = {}  # each word is held once, however often it occurs
+    of_sentence = [[s for s in ([number.setdefault(w, len(number)) for w in (x.translate(None, DROPPED) for x in words_of(part))
+                                 if len(w) > 2] for part in SENTENCE.split(t or "")) if s] for t in texts]
+    vocabulary = list(number)
+    has = [Counter(), Counter()]
+    for y, d in zip(toxic, of_sentence):
+        has[y].update({k for s in d for k in s})
     n0, n1 = (toxic == 0).sum(), (toxic == 1).sum()
 
-    def clarity(word: bytes) -> float:
+    def clarity(word: int) -> float:
         p = (has[0][word] + has[1][word] + 1) / (n0 + n1 + 2)
         return (has[1][word] / n1 - has[0][word] / n0) / np.sqrt(p * (1 - p) * (1 / n0 + 1 / n1))
 
-    marked = sorted(has[1], key=lambda w: (-clarity(w), w))
+    order = sorted(has[1], key=lambda k: (-clarity(k), vocabulary[k]))[:LANDMARKS]
     # Rare words are over-represented in one class by chance, so a marking word must recur.
-    marked = [w for w in marked[:LANDMARKS] if clarity(w) > 6 and has[1][w] > max(2, 0.008 * n1)] or marked[:1]
-    vocabulary = sorted(set().union(*documents))
-    number = {w: k for k, w in enumerate(vocabulary)}
-    of_sentence = [[[number[w] for w in s] for s in d] for d in sentences]
-    insults = {number[w] for w in marked}
-    suspicion = kernel(vocabulary, _feature_matrix(marked)).max(axis=1)
+    insults = [k for k in order if clarity(k) > 6 and has[1][k] > max(2, 0.008 * n1)] or order[:1]
+    if not insults:
+        return learn([], toxic[:0])
+    marked = [vocabulary[k] for k in insults]
+    insults = set(insults)
+    suspicion = _judge(vocabulary, _feature_matrix(marked), lambda k: k.max(axis=1))
     clean = Counter()
     for y, d in zip(toxic, of_sentence):
         if not y:
@@ -225,7 +247,7 @@ def learn(texts: list[str | None], toxic: np.ndarray) -> ToxicWords:
     importance = np.concatenate([[clean[k] for k in taught], np.where(np.arange(len(bad)) < len(marked), 10.0, 1.0)])
     w, bias = _support_vector_machine(x, np.repeat([-1.0, 1.0], [len(taught), len(bad)]), importance)
     alpha = (whiten @ w).astype(np.float32)
-    suspicion = kernel(vocabulary, landmarks) @ alpha + bias
+    suspicion = _judge(vocabulary, landmarks, lambda k: k @ alpha + bias)
     worst = np.array([_worst(suspicion[[k for s in d for k in s]]) for d in of_sentence])
     return ToxicWords(landmarks, alpha, bias, _logistic(worst, toxic))
 
