@@ -19,6 +19,10 @@ STOP_WORDS = [
 ]
 
 
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_lines", "n_repeat_words", "n_stop_words",
+          "n_doubled_words", "n_exclaimed")
+
+
 @dataclass(frozen=True)
 class Rule:
     """A measure must lie within [low, high]; None leaves a side open."""
@@ -123,8 +127,10 @@ def check_quality(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] =
     five-word windows that occur more than once; such texts are never kept.  Null and
     empty texts have no words and fail.  The struct's name replaces an existing column.
     """
-    return (docs.withColumn("quality", measures(text))
-            .withColumn("quality", F.col("quality").withField("base_failed", (F.col("quality.n_words") < 10) | (
-                100 * F.col("quality.n_repeat_words") > 20 * F.col("quality.n_words"))))
-            .withColumn("quality", F.col("quality").withField(
-                "kept", ~F.col("quality.base_failed") & verdict(F.col("quality"), rules))))
+    def judged(m: Column) -> Column:
+        failed = (m["n_words"] < 10) | (100 * m["n_repeat_words"] > 20 * m["n_words"])
+        return F.struct(*[m[c].alias(c) for c in COUNTS], failed.alias("base_failed"),
+                        (~failed & verdict(m, rules)).alias("kept"))
+
+    # One expression that names the counts once: a filter on a field doesn't count again for each rule.
+    return docs.withColumn("quality", bind(measures(text), judged))
