@@ -9,20 +9,24 @@ for a thousand, and each piece finds its place in it from its rank within its bi
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.llm.bpe import ChunkCache, chunks
+from storelens.llm.bpe import PATTERN
 from storelens.llm.common import stage
 
 Pattern = tuple[tuple[int, ...], int]
+WIDE_GAP = re.compile(r"\s{10000}")
 
 
 def nonnegative_least_squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -91,14 +95,35 @@ def plan_windows(histogram: np.ndarray) -> list[Pattern]:
     return out
 
 
+def ranks_of(vocabulary: bytes) -> dict[bytes, int]:
+    """Tokens as bytes with their ids, from a byte-level vocabulary whose ids follow its merges."""
+    model = json.loads(vocabulary)["model"]
+    ids = model["vocab"]
+    made = [ids[m.replace(" ", "") if isinstance(m, str) else "".join(m)] for m in model["merges"]]
+    if any(a >= b for a, b in pairwise(made)):
+        raise ValueError("the ids of the vocabulary must follow its merges")
+    # Visible Latin-1 characters stand for their own byte, those from U+0100 on for the other bytes in turn.
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    byte_of = {chr(b): b for b in visible}
+    byte_of |= {chr(256 + k): b for k, b in enumerate(sorted(set(range(256)) - set(visible)))}
+    return {bytes(map(byte_of.__getitem__, token)): i for token, i in ids.items()}
+
+
 @lru_cache(maxsize=1)
-def _worker_tokenizer(vocabulary: bytes) -> tuple[object, ChunkCache]:
+def _worker_tokenizer(vocabulary: bytes) -> Callable[[str], np.ndarray]:
+    """Ids of a text: tiktoken is the faster library, tokenizers copes with gaps of any width."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    import tiktoken
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_str(vocabulary.decode())
-    tokenizer.encode_special_tokens = True
-    return tokenizer, ChunkCache(lambda x: tokenizer.encode(x, add_special_tokens=False).ids)
+    patient = Tokenizer.from_str(vocabulary.decode())
+    patient.encode_special_tokens = True
+    fast = tiktoken.Encoding("fast", pat_str=PATTERN, mergeable_ranks=ranks_of(vocabulary), special_tokens={})
+
+    def ids_of(text: str) -> np.ndarray:
+        return np.array(patient.encode(text, add_special_tokens=False).ids if WIDE_GAP.search(text)
+                        else fast.encode_ordinary(text), "<u4")
+    return ids_of
 
 
 def cut_documents(docs: DataFrame, vocabulary: bytes, window: int = 2048, end_id: int = 1,
@@ -112,11 +137,11 @@ def cut_documents(docs: DataFrame, vocabulary: bytes, window: int = 2048, end_id
     end = np.array([end_id], "<u4").tobytes()
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        _, cache = _worker_tokenizer(shared.value)
+        ids_of = _worker_tokenizer(shared.value)
         for frame in frames:
             rows = []
             for k, x in zip(frame["key"].to_numpy(), frame["text"]):
-                ids = (b"".join(map(cache.__getitem__, chunks(x))) if x else b"") + end
+                ids = (ids_of(x).tobytes() if x else b"") + end
                 n = len(ids) // 4
                 rows += [(k, s, min(window, n - s), zlib.crc32(ids[4 * s:4 * (s + window)]), n)
                          for s in range(0, n, window)]

@@ -53,7 +53,8 @@ def test_every_token_is_packed_once_without_gaps(spark):
     vocabulary = bpe.read_vocabulary("byte_bpe_50k.json")
     tokenizer = Tokenizer.from_str(vocabulary.decode())
     tokenizer.encode_special_tokens = True
-    df = spark.createDataFrame(list(enumerate(TEXTS * 3)), "doc_id long, text string").selectExpr("*", "1 AS length", "2 AS bin")
+    texts = [*TEXTS * 3, "a" + " " * 12_000 + "b"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "1 AS length", "2 AS bin")
     rows = packing.pack(df, vocabulary, window=64).collect()
     windows: dict[int, list] = {}
     for r in rows:
@@ -64,7 +65,7 @@ def test_every_token_is_packed_once_without_gaps(spark):
             assert offset == end
             end += length
         assert end <= 64
-    for k, text in enumerate(TEXTS * 3):
+    for k, text in enumerate(texts):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
         own = sorted((r.start, r.length, r.ids_crc32) for r in rows if r.doc_id == k)
         assert [s for s, _, _ in own] == np.cumsum([0, *[n for _, n, _ in own]])[:-1].tolist()
@@ -73,6 +74,12 @@ def test_every_token_is_packed_once_without_gaps(spark):
     assert packing.pack(df.limit(0), vocabulary).count() == 0
 
 
+def test_ranks_come_from_the_vocabulary(ranks):
+    assert packing.ranks_of(bpe.read_vocabulary("byte_bpe_50k.json")) == bpe.BytePairEncoder(ranks).rank
+    with pytest.raises(ValueError):
+        packing.ranks_of(b'{"model": {"vocab": {"a": 0, "b": 1, "ab": 3, "ba": 2}, "merges": ["a b", "b a"]}}')
+
+
 def test_the_plan_uses_up_any_histogram_and_fills_windows():
     rng = np.random.default_rng(5)
     for counts in (rng.integers(0, 900, 64), rng.integers(0, 2, 64), np.eye(64, dtype=int)[40] * 100, np.zeros(64, int)):
