@@ -2,9 +2,10 @@
 
 Pages of a host are merged into one tree of page elements.  A branch matters if its content
 varies over the pages: for each node the entropy of its contents, relative to the pages that
-have it, tells menus and notices (the same everywhere) from articles.  Branches that the
-markup itself names as navigation, adverts, comments and the like go in any case, and an
-article element is kept even where all pages carry the same one.
+have it, tells menus and notices (the same everywhere) from articles.  A single block that
+most pages repeat goes too, even where its branch also holds the article.  Branches that the
+markup itself names as navigation, adverts, comments and the like go in any case.  Article
+and main elements count only on hosts with too few pages for a tree.
 """
 
 from __future__ import annotations
@@ -47,6 +48,8 @@ ROLE_WORDS = {
 HEADINGS = {"header", "masthead"}  # inside an article they hold its title
 LEAST_PAGES = 8      # a host with fewer pages says nothing about what repeats
 IMPORTANCE = 0.2     # branches below this entropy are boilerplate
+REPEATED = 0.5       # and so are blocks on more than this share of the pages that have their branch
+ROOT = "/"           # stands for the whole page; no branch has this path
 
 
 def _named_aside(tag: str, attributes: str, inside: bool) -> bool:
@@ -132,59 +135,76 @@ def host_of(url: str | None) -> str:
     return m[1].lower().removeprefix("www.") if m else ""
 
 
-def unimportant_branches(pages: DataFrame) -> DataFrame:
-    """Branches (``host``, ``path``) whose content hardly varies over a host's pages.
+def _hash(*parts: str) -> int:
+    """Signed 64-bit hash of a branch (its path) or of a block (its path and text)."""
+    return xxhash.xxh3_64_intdigest("\n".join(parts)) - 2 ** 63
 
-    Importance is the entropy of a branch's contents over the pages that have it, divided by
-    its largest possible value.  Counts are summed per (host, branch, content), so a host
-    that holds most pages is spread over all tasks.
+
+def site_boilerplate(pages: DataFrame) -> DataFrame:
+    """For each ``host`` with enough pages, the hashes (``low``) of what its pages repeat.
+
+    These are branches whose content hardly varies, and blocks that most pages with the
+    branch have.  Importance is the entropy of a branch's contents over the pages that have
+    it, divided by its largest possible value.  Counts are summed per (host, branch,
+    content), so a host that holds most pages is spread over all tasks.
     """
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             rows = []
             for url, page in zip(frame["url"], frame["html"]):
-                found: dict[str, list[str]] = {}
-                for path, text, inside in text_blocks(page):
-                    if not inside:
-                        found.setdefault(path, []).append(text)
                 host = host_of(url)
-                rows += [(host, p, xxhash.xxh3_64_intdigest("\n".join(t)) - 2 ** 63) for p, t in found.items()]
-            yield pd.DataFrame(rows, columns=["host", "path", "content"]).astype({"content": "int64"})
-
-    seen = (pages.select("url", "html").where("html != ''").mapInPandas(count, "host string, path string, content long")
-            .groupBy("host", "path", "content").agg(F.count(F.lit(1)).alias("n")))
-    return (seen.groupBy("host", "path").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.ln("n")).alias("nln"))
-            .where((F.col("pages") >= LEAST_PAGES) & (F.col("host") != ""))
-            .where((F.ln("pages") - F.col("nln") / F.col("pages")) / F.ln("pages") < IMPORTANCE)
-            .select("host", "path"))
+                if not host:
+                    continue
+                found: dict[str, list[str]] = {ROOT: [""]}
+                for path, text, _ in text_blocks(page):
+                    found.setdefault(path, []).append(text)
+                for path, texts in found.items():
+                    branch = _hash(path)
+                    rows.append((host, branch, _hash(path, *texts), 1, int(len(texts) == 1)))
+                    if len(texts) > 1:
+                        rows += [(host, branch, _hash(path, t), 0, 1) for t in set(texts)]
+            yield pd.DataFrame(rows, columns=["host", "branch", "content", "whole", "block"]).astype(
+                {"branch": "int64", "content": "int64", "whole": "int64", "block": "int64"})
+
+    seen = stage(pages.select("url", "html").where("html != ''")
+                 .mapInPandas(count, "host string, branch long, content long, whole long, block long")
+                 .groupBy("host", "branch", "content").agg(F.sum("whole").alias("whole"), F.sum("block").alias("block")), "site-text")
+    branches = (seen.where("whole > 0").groupBy("host", "branch")
+                .agg(F.sum("whole").alias("pages"), F.sum(F.col("whole") * F.ln("whole")).alias("nln"))
+                .where(F.col("pages") >= LEAST_PAGES))
+    # The root has the same content on every page, so each host with enough pages has a row.
+    low = branches.where((F.ln("pages") - F.col("nln") / F.col("pages")) / F.ln("pages") < IMPORTANCE).select("host", "branch")
+    repeated = (seen.where(F.col("block") > REPEATED * LEAST_PAGES).join(branches, ["host", "branch"])
+                .where(F.col("block") > REPEATED * F.col("pages")).select("host", "content"))
+    return low.union(repeated).groupBy("host").agg(F.collect_set("branch").alias("low"))
+
+
+def _main_text(page: str | None, low: np.ndarray | None) -> str:
+    blocks = text_blocks(page) if page else []
+    if low is not None:
+        gone = set(low.tolist())
+        kept = [t for p, t, _ in blocks if _hash(p) not in gone and _hash(p, t) not in gone]
+        if kept:
+            return " ".join(kept)
+    return " ".join([t for _, t, inside in blocks if inside] or [t for _, t, _ in blocks])
 
 
 def extract_main_text(pages: DataFrame, key: str = "page_id") -> DataFrame:
     """The article text of every page: the key, ``url``, ``text`` and ``n_chars``.
 
-    Reads columns ``url`` and ``html``.  A null or empty page has an empty text.  If site
-    statistics would remove all of a page, they are not applied to it.
+    Reads columns ``url`` and ``html``.  A null or empty page has an empty text.  Where site
+    statistics are missing or would remove all of a page, its article and main elements are
+    taken, or all of it if it has none.
     """
-    low = stage(unimportant_branches(pages).groupBy("host").agg(F.sort_array(F.collect_list("path")).alias("low")), "site-text")
+    low = stage(site_boilerplate(pages), "site-text")
     own_host = F.udf(host_of, "string")
     kind = pages.schema[key].dataType.simpleString()
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            texts = []
-            for page, branches in zip(frame["html"], frame["low"]):
-                blocks = text_blocks(page) if page else []
-                gone = set(branches) if branches is not None else ()
-                kept = [t for p, t, inside in blocks if inside or p not in gone]
-                if any(inside for *_, inside in blocks):
-                    kept = [t for p, t, inside in blocks if inside]
-                texts.append(" ".join(kept or [t for _, t, _ in blocks]))
+            texts = list(map(_main_text, frame["html"], frame["low"]))
             yield pd.DataFrame({"key": frame["key"], "url": frame["url"], "text": texts, "n_chars": list(map(len, texts))})
 
-    rows = pages.select(F.col(key).alias("key"), "url", "html")
-    if low.take(1):
-        rows = rows.withColumn("host", own_host("url")).join(low, "host", "left")
-    else:
-        rows = rows.withColumn("low", F.lit(None).cast("array<string>"))
+    rows = pages.select(F.col(key).alias("key"), "url", "html").withColumn("host", own_host("url")).join(low, "host", "left")
     return (rows.select("key", "url", "html", "low")
             .mapInPandas(run, f"key {kind}, url string, text string, n_chars long").withColumnRenamed("key", key))
