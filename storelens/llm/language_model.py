@@ -3,16 +3,16 @@
 Word counts cover the whole training corpus.  The most frequent words get classes of
 similar frequency; the network predicts the class and then the word within it, which keeps
 the softmax small.  Words beyond those share a last class, in which the corpus counts give
-each word's probability.  The network is trained by truncated backpropagation in numpy on a
-bounded sample, in parallel shards whose weights are averaged, and a document is scored in
-windows that pass the state on, so its whole text counts.
+each word's probability.  The network is trained by truncated backpropagation in numpy on
+all training documents, in as many shards of bounded size as they need, whose weights are
+averaged, and a document is scored in windows that pass the state on, so its whole text counts.
 """
 
 from __future__ import annotations
 
 import pickle
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,8 +28,11 @@ HEAD = 50_000        # most frequent words whose counts every task holds
 CLASSES, MEMBERS = 40, 50   # word classes of the network, and words in each
 STATE = 32           # numbers in the state, and in a word's vector
 WINDOW = 32          # steps through which errors are sent back
-SAMPLE = 4000        # training documents that the network learns from
-SHARDS, ROUNDS = 8, 3
+SHARD_TOKENS = 200_000      # tokens that a shard should hold
+PIECE = 20_000       # longer documents are cut, so that their pieces spread over the shards
+SHARDS, ROUNDS = 8, 3       # fewest shards, and passes over all of them
+SHARDS_A_TASK = 8    # most shards that a task trains one after the other
+FAN_IN = 32          # networks averaged at once
 
 
 @dataclass
@@ -208,31 +211,75 @@ def _numbers(hashed: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
     return np.fromiter((get(w, HEAD) for w in hashed.tolist()), np.int64, len(hashed))
 
 
-def _fit_shard(vocabulary: Broadcast, weights: bytes, rate: float):
-    def fit(frame: pd.DataFrame) -> pd.DataFrame:
-        hashes, own = WordHashes(), pickle.loads(weights)
-        texts = frame.sort_values("key")["text"]
-        stream = np.concatenate([_hashed(hashes, None), *[_hashed(hashes, x) for x in texts]])
-        own.train(np.minimum(_numbers(stream, vocabulary.value), CLASSES * MEMBERS), rate)
-        return pd.DataFrame({"weights": [pickle.dumps(own.w)], "tokens": [len(stream)]})
+def token_streams(texts: DataFrame, vocabulary: Broadcast, shards: int, key: str = "key") -> DataFrame:
+    """Every token of ``texts`` as its place in the network's classes: one ``stream`` for each ``shard``."""
+    def number(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashes = WordHashes()
+        for frame in frames:
+            rows = []
+            for k, text in zip(frame["key"], frame["text"]):
+                tokens = np.minimum(_numbers(_hashed(hashes, text), vocabulary.value), CLASSES * MEMBERS).astype(np.int16)
+                rows += [(k, a // PIECE, tokens[a:a + PIECE].tobytes()) for a in range(0, len(tokens), PIECE)]
+            yield pd.DataFrame(rows, columns=["key", "piece", "tokens"])
+
+    def join(frame: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"shard": frame["shard"].iloc[:1], "stream": [b"".join(frame.sort_values(["key", "piece"])["tokens"])]})
+
+    kind = texts.schema[key].dataType.simpleString()
+    return (texts.select(F.col(key).alias("key"), "text").mapInPandas(number, f"key {kind}, piece long, tokens binary")
+            .withColumn("shard", F.pmod(F.xxhash64("key", "piece"), F.lit(shards)))
+            .groupBy("shard").applyInPandas(join, "shard long, stream binary"))
+
+
+def _average(parts: Iterable[tuple[dict[str, np.ndarray], int]]) -> tuple[dict[str, np.ndarray], int]:
+    """Mean of the networks' weights, each counted by its tokens, and the sum of the tokens."""
+    mean, total = {}, 0
+    for weights, tokens in parts:
+        total += tokens
+        mean = {k: mean[k] + (w - mean[k]) * (tokens / total) if mean else w.astype(np.float64) for k, w in weights.items()}
+    return mean, total
+
+
+def _fit_shards(weights: bytes, end: int, rate: float):
+    def fit(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        nodes = []
+
+        def trained() -> Iterator[tuple[dict[str, np.ndarray], int]]:
+            for frame in frames:
+                for shard, stream in zip(frame["shard"], frame["stream"]):
+                    own, tokens = pickle.loads(weights), np.frombuffer(stream, np.int16).astype(np.int64)
+                    own.train(np.append(end, tokens), rate)
+                    nodes.append(shard)
+                    yield own.w, len(tokens)
+
+        mean, total = _average(trained())
+        if nodes:
+            yield pd.DataFrame({"node": nodes[:1], "weights": [pickle.dumps(mean)], "tokens": [total]})
     return fit
 
 
+def _merge(frame: pd.DataFrame) -> pd.DataFrame:
+    mean, total = _average((pickle.loads(w), n) for w, n in zip(frame["weights"], frame["tokens"]))
+    return pd.DataFrame({"node": frame["node"].iloc[:1], "weights": [pickle.dumps(mean)], "tokens": [total]})
+
+
 def train_network(texts: DataFrame, vocabulary: Vocabulary, key: str = "key") -> Network:
-    """Average of networks trained in parallel on shards of a bounded sample, for a few rounds."""
-    spark = texts.sparkSession
-    sample = stage(texts.orderBy(F.xxhash64(key), key).limit(SAMPLE).withColumn(
-        "shard", F.pmod(F.xxhash64(key, F.lit(1)), F.lit(SHARDS))), "language-model")
-    shared = spark.sparkContext.broadcast(vocabulary)
-    network = Network(CLASSES + 1)
+    """Average of networks trained in parallel on shards of all texts, for a few rounds."""
+    context = texts.sparkSession.sparkContext
+    shards = max(SHARDS, -(-vocabulary.total // SHARD_TOKENS))
+    streams = stage(token_streams(texts, context.broadcast(vocabulary), shards, key), "language-model")
+    end = min(int(_numbers(_hashed(WordHashes(), None), vocabulary)[0]), CLASSES * MEMBERS)
+    tasks = max(min(shards, context.defaultParallelism), -(-shards // SHARDS_A_TASK))
+    network, row = Network(CLASSES + 1), "node long, weights binary, tokens long"
     for turn in range(ROUNDS):
-        weights = pickle.dumps(network)
-        trained = sample.groupBy("shard").applyInPandas(
-            _fit_shard(shared, weights, 0.02 / 2 ** turn), "weights binary, tokens long").collect()
-        if trained:  # as many rows as shards
-            total = sum(r.tokens for r in trained)
-            parts = [(pickle.loads(r.weights), r.tokens / total) for r in trained]
-            network.w = {k: sum(w[k] * share for w, share in parts).astype(np.float32) for k in network.w}
+        trained = streams.repartition(tasks).mapInPandas(_fit_shards(pickle.dumps(network), end, 0.02 / 2 ** turn), row)
+        left = tasks
+        while left > FAN_IN:  # so that the driver gets a few networks, however many shards there are
+            left = -(-left // FAN_IN)
+            trained = trained.withColumn("node", F.pmod("node", F.lit(left))).groupBy("node").applyInPandas(_merge, row)
+        mean, _ = _average((pickle.loads(r.weights), r.tokens) for r in trained.collect())
+        if mean:
+            network.w = {k: w.astype(np.float32) for k, w in mean.items()}
     return network
 
 
