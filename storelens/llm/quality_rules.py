@@ -18,6 +18,8 @@ STOP_WORDS = [
     "el", "los", "las", "y", "del", "por", "para", "con", "no", "se", "su", "al",
 ]
 
+PUNCTUATION = ".,;:!?\"'()[]{}<>*_-–—…«»“”„‘’¿¡"
+
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_lines", "n_repeat_words", "n_stop_words",
           "n_doubled_words", "n_exclaimed")
@@ -25,17 +27,21 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_lines", "n_rep
 
 @dataclass(frozen=True)
 class Rule:
-    """A measure must lie within [low, high]; None leaves a side open."""
+    """A measure must lie within [low, high]; None leaves a side open.
+
+    Texts of fewer than ``from_words`` words are too short for the measure and pass.
+    """
     measure: str
     low: float | None = None
     high: float | None = None
+    from_words: int = 0
 
 
 RULES = (
     Rule("n_words", 10, None),
     Rule("mean_word_chars", 2.0, 15.0),
     Rule("symbols_per_word", None, 0.3),
-    Rule("stop_word_share", 0.02, None),
+    Rule("stop_word_share", 0.02, None, from_words=50),
     Rule("dup_line_share", None, 0.4),
     Rule("doubled_word_share", None, 0.25),
     Rule("exclaimed_share", None, 0.3),
@@ -94,7 +100,7 @@ def measures(text: str = "text", window: int = 5) -> Column:
             bind(lines, lambda x: (F.size(x) - F.size(F.array_distinct(x))).cast("long")).alias("n_dup_lines"),
             F.size(lines).cast("long").alias("n_lines"),
             bind(F.transform(words, lambda w: F.xxhash64(w)), lambda h: _repeated_words(h, window)).alias("n_repeat_words"),
-            F.size(F.filter(words, lambda w: F.lower(w).isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
+            F.size(F.filter(words, lambda w: F.btrim(F.lower(w), F.lit(PUNCTUATION)).isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
             F.size(F.filter(words, lambda w, i: (i > 0) & (w == F.get(words, F.greatest(i - 1, F.lit(0)))))
                    ).cast("long").alias("n_doubled_words"),
             (length - F.length(_without(whole, "!"))).cast("long").alias("n_exclaimed"))
@@ -113,10 +119,11 @@ def verdict(m: Column, rules: tuple[Rule, ...] = RULES) -> Column:
     }
     held = F.lit(True)
     for rule in rules:
+        short = m["n_words"] < rule.from_words
         if rule.low is not None:
-            held = held & (value[rule.measure] >= rule.low)
+            held = held & (short | (value[rule.measure] >= rule.low))
         if rule.high is not None:
-            held = held & (value[rule.measure] <= rule.high)
+            held = held & (short | (value[rule.measure] <= rule.high))
     return held
 
 
