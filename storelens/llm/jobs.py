@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm import (bpe, language_id, language_model, licenses, minhash_dedup, packing, quality_rules, site_text,
-                           toxicity, vector_dedup)
+from storelens.llm import (bpe, language_id, language_model, lexical_search, licenses, minhash_dedup, packing, piece_bpe,
+                           quality_rules, site_text, spelling_variants, toxicity, vector_dedup)
 from storelens.llm.common import id_remainder, read_corpus
 
 TOXIC_FROM = 0.3    # least probability at which a document counts as toxic
@@ -71,3 +71,19 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_rules.check_quality(read_corpus(spark, data_dir, "documents")).select(
         "doc_id", *[f"quality.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                                             "base_failed", "kept")])
+
+
+def spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of all documents with their more usual spelling."""
+    return spelling_variants.group_spellings(read_corpus(spark, data_dir, "documents"))
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text they decode to."""
+    return piece_bpe.encode_round_trip(read_corpus(spark, data_dir, "documents"), bpe.read_vocabulary("piece_bpe_32k.model"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    index = lexical_search.build_index(read_corpus(spark, data_dir, "documents"))
+    return lexical_search.search(index, read_corpus(spark, data_dir, "benchmark"))
