@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PRICE = "decimal(12,2)"      # a unit price or line price, two places
+PRICE = "decimal(18,2)"      # a unit price or line price, two places
 RATE = "decimal(10,2)"       # a discount fraction, as stored (may exceed 1)
 TOTAL2 = "decimal(38,2)"     # a sum of two-place amounts
 TOTAL4 = "decimal(38,4)"     # a sum of price x quantity x (1 - discount)

@@ -119,17 +119,22 @@ def rejected_changes(events: DataFrame) -> DataFrame:
             .select("seq", "batch_id", "op", "id", "effect"))
 
 
+def altered(columns: list[str] = VALUE_COLUMNS) -> Column:
+    """Whether a replayed update sets any column to another value (NULLs count as equal)."""
+    out = F.lit(False)
+    for c in columns:
+        named = F.coalesce(F.array_contains(F.col("fields"), F.lit(c)), F.lit(False))
+        out = out | (named & ~F.col(f"prev_{c}.v").eqNullSafe(F.col(c)))
+    return out
+
+
 def batch_counts(events: DataFrame, batches: DataFrame, columns: list[str] = VALUE_COLUMNS) -> DataFrame:
     """Per batch_id: accepted inserts, updates that altered a stored value (NULL-safe),
     and deletes that removed a record; every batch appears, with zeros."""
-    named = lambda c: F.coalesce(F.array_contains(F.col("fields"), F.lit(c)), F.lit(False))
-    altered = F.lit(False)
-    for c in columns:
-        altered = altered | (named(c) & ~F.col(f"prev_{c}.v").eqNullSafe(F.col(c)))
     changed = events.filter(F.col("batch_id").isNotNull()).select(
         "batch_id",
         (F.col("effect") == "insert").cast("long").alias("ins"),
-        ((F.col("effect") == "update") & altered).cast("long").alias("upd"),
+        ((F.col("effect") == "update") & altered(columns)).cast("long").alias("upd"),
         (F.col("effect") == "delete").cast("long").alias("dele"))
     per = changed.groupBy("batch_id").agg(F.sum("ins").alias("inserted"), F.sum("upd").alias("updated"),
                                           F.sum("dele").alias("deleted"))

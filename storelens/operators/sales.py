@@ -76,3 +76,21 @@ def top_customers(customers: DataFrame, invoices: DataFrame, nations: DataFrame,
 def lines_of_orders(lines: DataFrame, orders: DataFrame, key: str = "order_id") -> DataFrame:
     """The lines whose order is in ``orders`` (a semi-join: each line at most once)."""
     return lines.join(orders.select(key), key, "left_semi")
+
+
+def product_sales_report(lines: DataFrame, named_lines: DataFrame) -> DataFrame:
+    """Orders, units and net revenue per product over both tables, with the usual product name.
+
+    ``named_lines`` also has ``product_name``.  An order id found in both tables counts once.
+    The name is the one that most lines carry, ties to the first in code-point order.
+    """
+    columns = ["product_id", "order_id", "quantity", "unit_price", "discount"]
+    every = lines.select(*columns).unionByName(named_lines.select(*columns)).where("product_id IS NOT NULL")
+    sums = every.select("product_id", "order_id", "quantity", net_line_value().alias("net")).groupBy("product_id").agg(
+        F.count_distinct("order_id").alias("orders"), F.coalesce(F.sum("quantity"), F.lit(0)).alias("units"),
+        exact_sum(F.col("net"), TOTAL4).alias("revenue"))
+    names = (named_lines.select("product_id", "product_name").dropna().groupBy("product_id", "product_name")
+             .agg(F.count(F.lit(1)).alias("n"))
+             .groupBy("product_id").agg(F.min(F.struct((-F.col("n")).alias("less"), "product_name")).alias("best")))
+    return sums.join(names, "product_id", "left").select(
+        "product_id", F.col("best.product_name").alias("product_name"), "orders", "units", "revenue")

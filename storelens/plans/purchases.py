@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storelens.operators import customers as C
 from storelens.operators import profiling
 from storelens.operators import purchases as P
 from storelens.operators.records import head_rows as _head, load_order, tail_rows as _tail
-from storelens.session import new_run_dir
+from storelens.session import new_run_dir, write_once
 from storelens.sources.tables import read_table
 
 NUMERIC_COLUMNS = ["age", "quantity", "price"]
@@ -52,6 +53,17 @@ def clean_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.clean_purchases(_raw(spark, data_dir))
 
 
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers by month of first purchase: how many bought again in each later month."""
+    return C.customer_retention(clean_purchases(spark, data_dir))
+
+
+def customer_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How recently, how often and how much each customer bought, and what they buy most."""
+    return C.customer_value_profile(write_once(clean_purchases(spark, data_dir).select(
+        "customer_id", "invoice_no", "invoice_day", "category", "quantity", "price"), "customer_lines"))
+
+
 # --- reports over the table as stored ----------------------------------------------------
 
 def gender_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

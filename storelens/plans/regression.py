@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storelens.operators import model_selection as MS
 from storelens.operators import purchases as P
 from storelens.operators import regression as RG
 from storelens.session import new_run_dir, write_once
@@ -123,3 +124,13 @@ def actual_vs_predicted(spark: SparkSession, data_dir: str, out_dir: str | None
     model.save(spark, f"{out}/model")
     return model.score(rows).select("invoice_no", "customer_id", "category", "gender", "age",
                                     F.col("price").alias("actual"), F.col("prediction").alias("predicted"))
+
+
+def price_model_selection(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """Cross-validated errors of price regressions on three sets of purchase features."""
+    features = list(dict.fromkeys(f for s in MS.FEATURE_SETS for f in s))
+    clean = P.clean_purchases(read_table(spark, data_dir, "purchase_history")).dropna(subset=features)
+    rows = write_once(clean.select(*features, "price", MS.fold_of(P.LINE_COLUMNS, seed=seed).alias("fold")), "price_folds")
+    texts = ["gender", "payment_method", "category", "shopping_mall"]
+    ranks = write_once(MS.rank_values(rows, texts), "price_ranks")
+    return MS.cross_validate(write_once(MS.encode_ranks(rows, texts, ranks), "price_features"))

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from storelens.functions.text import full_name, id_text, normalize_email
+from storelens.operators import affinity as AF
 from storelens.operators import rentals as R
 from storelens.operators.segmentation import fit_kmeans
-from storelens.session import new_run_dir
+from storelens.operators.stock import film_stock_peak as _stock_peak
+from storelens.session import new_run_dir, write_once
 from storelens.sources.tables import read_table
 
 
@@ -87,6 +89,20 @@ def cluster_search_summary(spark: SparkSession, data_dir: str, search: str = "an
     return R.search_cluster_summary(labelled, search)
 
 
+def film_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to ten films for each renter, from the films most similar to those they know."""
+    films = read_table(spark, data_dir, "film")
+    known = write_once(AF.known_films(read_table(spark, data_dir, "renter"), read_table(spark, data_dir, "rental"),
+                                      read_table(spark, data_dir, "inventory"), films), "known_films")
+    return AF.film_recommendations(known, AF.film_relatives(known), films)
+
+
+def film_stock_peak(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most copies of each film out at once in each store, against the copies held."""
+    return _stock_peak(read_table(spark, data_dir, "inventory"), read_table(spark, data_dir, "rental"),
+                       read_table(spark, data_dir, "film"))
+
+
 # --- reference SQL (DuckDB dialect) ---------------------------------------------------------
 
 _NAME = "first_name || ' ' || last_name"
@@ -120,3 +136,29 @@ FULL_NAME_SQL = f"SELECT customer_id, {_NAME} AS full_name FROM renter"
 NORMALIZE_TEXT_SQL = (
     r"SELECT customer_id, lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) AS email_norm, "
     "CAST(customer_id AS VARCHAR) AS id_text FROM renter")
+FILM_RECOMMENDATIONS_SQL = """
+WITH known AS (SELECT DISTINCT r.customer_id, f.film_id FROM rental r JOIN renter USING (customer_id)
+               JOIN inventory i USING (inventory_id) JOIN film f ON f.film_id = i.film_id),
+     renters AS (SELECT film_id, count(*) AS n FROM known GROUP BY film_id),
+     pairs AS (SELECT a.film_id, b.film_id AS relative, count(*) AS n FROM known a JOIN known b
+               ON a.customer_id = b.customer_id AND a.film_id <> b.film_id GROUP BY ALL),
+     relatives AS (SELECT p.film_id, relative FROM pairs p JOIN renters a ON a.film_id = p.film_id JOIN renters b ON b.film_id = relative
+                   QUALIFY row_number() OVER (PARTITION BY p.film_id ORDER BY p.n / (a.n + b.n - p.n) DESC, relative) <= 20),
+     scored AS (SELECT k.customer_id, r.relative AS film_id, count(*) AS score FROM known k JOIN relatives r USING (film_id) GROUP BY ALL)
+SELECT customer_id, CAST(row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, n DESC, film_id) AS INTEGER) AS position,
+       film_id, title, score
+FROM scored JOIN renters USING (film_id) JOIN film USING (film_id) ANTI JOIN known USING (customer_id, film_id)
+QUALIFY position <= 10"""
+FILM_STOCK_PEAK_SQL = """
+WITH valid AS (SELECT inventory_id, rental_date AS began, return_date FROM rental WHERE return_date IS NULL OR return_date > rental_date),
+     spans AS (SELECT v.inventory_id, v.began, coalesce(v.return_date, (SELECT min(n.began) FROM valid n
+               WHERE n.inventory_id = v.inventory_id AND n.began > v.began), TIMESTAMPTZ '9999-01-01') AS ended FROM valid v),
+     moments AS (SELECT DISTINCT i.film_id, i.store_id, s.began AS moment FROM spans s JOIN inventory i USING (inventory_id)),
+     levels AS (SELECT m.film_id, m.store_id, m.moment, count(DISTINCT s.inventory_id) AS n FROM moments m
+                JOIN inventory i ON i.film_id = m.film_id AND i.store_id = m.store_id
+                JOIN spans s ON s.inventory_id = i.inventory_id AND s.began <= m.moment AND m.moment < s.ended GROUP BY ALL),
+     peaks AS (SELECT film_id, store_id, max(n) AS peak_out, arg_max(moment, row(n, -epoch_us(moment))) AS peak_from FROM levels GROUP BY ALL),
+     held AS (SELECT film_id, store_id, count(DISTINCT inventory_id) AS copies, count(v.inventory_id) AS rentals
+              FROM inventory LEFT JOIN valid v USING (inventory_id) GROUP BY ALL)
+SELECT film_id, store_id, title, copies, rentals, coalesce(peak_out, 0) AS peak_out, peak_from
+FROM held LEFT JOIN peaks USING (film_id, store_id) LEFT JOIN film USING (film_id)"""

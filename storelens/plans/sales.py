@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from storelens.operators import affinity as AF
 from storelens.operators import sales as S
 from storelens.session import new_run_dir
 from storelens.sources import feeds as FD
@@ -79,6 +80,16 @@ def sales_feed_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     return committed_lines(spark, out)
 
 
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product pairs that share an order, with support, confidence both ways and lift."""
+    return AF.products_bought_together(read_table(spark, data_dir, "sales_transactions"))
+
+
+def product_sales_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Orders, units and revenue of every product over the sales table and all received files."""
+    return S.product_sales_report(read_table(spark, data_dir, "sales_transactions"), sales_feed_ingest(spark, data_dir, out_dir))
+
+
 def feed_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unreadable and non-numeric sales-file records per format and reason."""
     return FD.quarantine_summary(read_table(spark, data_dir, "sales_feeds"))
@@ -120,3 +131,12 @@ TOP_CUSTOMERS_SQL = (
     "ORDER BY s.total_spent DESC NULLS LAST, customer_id LIMIT 10")
 LINES_OF_ORDERS_WITHIN_RANGE_SQL = (
     f"SELECT * FROM sales_transactions WHERE order_id IN (SELECT order_id FROM ({ORDERS_WITHIN_RANGE_SQL}))")
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH held AS (SELECT DISTINCT order_id, product_id FROM sales_transactions),
+     total AS (SELECT count(DISTINCT order_id) AS n FROM held),
+     holding AS (SELECT product_id, count(*) AS n FROM held GROUP BY product_id),
+     pairs AS (SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders_together
+               FROM held a JOIN held b ON a.order_id = b.order_id AND a.product_id < b.product_id GROUP BY ALL)
+SELECT product_a, product_b, orders_together, orders_together / total.n AS support, orders_together / a.n AS confidence_a_b,
+       orders_together / b.n AS confidence_b_a, (orders_together / a.n) / (b.n / total.n) AS lift
+FROM pairs JOIN holding a ON a.product_id = product_a JOIN holding b ON b.product_id = product_b, total"""

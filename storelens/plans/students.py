@@ -11,6 +11,7 @@ from pyspark.sql.utils import AnalysisException
 from storelens.functions.codec import decode_base64, encode_base64, is_base64
 from storelens.operators import changes as CH
 from storelens.operators import records as RC
+from storelens.operators.history import record_versions
 from storelens.session import new_run_dir
 from storelens.sources.tables import read_table
 
@@ -138,6 +139,11 @@ def student_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return CH.batch_counts(events, changes)
 
 
+def student_record_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every student record, with the changes that began and ended it."""
+    return record_versions(_students(spark, data_dir).select(*RC.STUDENT_COLUMNS), read_table(spark, data_dir, "student_changes"))
+
+
 # --- reference SQL (DuckDB dialect) ---------------------------------------------------------
 
 FILTER_RANGE_SQL = "SELECT id, code, name, age, avatar, intro FROM student WHERE age BETWEEN 22 AND 26"

@@ -27,8 +27,9 @@ ITEM_TYPE = "struct<" + ",".join(f"{f}:string" for f in FIELDS) + ">"
 MISSING_TOKENS = ["NA", "N/A", "null", "NaN", ""]
 
 # One CSV record: runs of unquoted characters (no line break) or quoted fields, where a
-# quoted field may hold anything except a lone quote ("" is an escaped quote).
-CSV_RECORD = r'(?:[^"\r\n]++|"(?:[^"]++|"")*+")++'
+# quoted field may hold anything except a lone quote ("" is an escaped quote) and ends its
+# field.  A quote that no such field begins with belongs to a damaged record, which ends with its line.
+CSV_RECORD = r'(?:[^"\r\n]++|"(?:[^"]++|"")*+"(?=[,\r\n]|$)|"[^"\r\n]*+)++'
 TSV_RECORD = r"[^\r\n]+"
 
 _POSITIONAL = ", ".join(f"_c{i} string" for i in range(len(FIELDS))) + ", _bad string"
@@ -79,9 +80,10 @@ def _delimited(feeds: DataFrame, sep: str, quoted: bool) -> DataFrame:
                        .alias("_pos", "_text"))
     parsed = rows.withColumn("_p", _positional(F.col("_text"), sep, quoted))
     values = F.array(*[F.col(f"_p._c{i}") for i in range(len(FIELDS))])
+    balanced = (F.length("_text") - F.length(F.replace("_text", F.lit('"'), F.lit("")))) % 2 == 0
     return parsed.select(
         "feed_id", "file_name", "format", (F.col("_pos") + 1).cast("int").alias("record_no"),
-        F.col("_p._bad").isNull().alias("_ok"),
+        (F.col("_p._bad").isNull() & (balanced if quoted else F.lit(True))).alias("_ok"),
         *[F.element_at(values, F.array_position(F.col("_names"), F.lit(f)).cast("int")).alias(f) for f in FIELDS],
         F.col("_text").alias("raw"))
 
@@ -158,10 +160,10 @@ def _missing_to_null(c: Column) -> Column:
 
 
 def _integral(text: Column, to: str) -> tuple[Column, Column]:
-    """(value, ok): an integer written as digits (or as a whole decimal)."""
+    """(value, ok): an integer written as digits (or as a whole decimal) that fits the type."""
     dec = text.try_cast("decimal(38,6)")
-    ok = text.isNull() | (dec.isNotNull() & (dec == F.floor(dec)))
-    return F.when(ok, dec.cast(to)), ok
+    value = F.when(dec == F.floor(dec), dec.try_cast(to))
+    return value, text.isNull() | value.isNotNull()
 
 
 def _real(text: Column) -> tuple[Column, Column]:

@@ -177,3 +177,44 @@ def test_unreadable_records_are_quarantined_and_good_neighbours_kept(spark):
     got = {(r.feed_id, r.record_no): (r._ok, r.OrderID) for r in FD.parse_records(df).collect()}
     assert got == {(1, 1): (True, "1"), (1, 2): (False, None), (1, 3): (True, "3"), (2, 1): (False, None),
                    (3, 1): (False, None), (4, 1): (True, "9")}
+
+
+def body_of(fmt, rows):
+    """A made-up file whose rows are lists of six field texts."""
+    if fmt in ("csv", "tsv"):
+        sep = "," if fmt == "csv" else "\t"
+        return "\n".join(sep.join(r) for r in [FD.FIELDS, *rows])
+    items = [dict(zip(FD.FIELDS, r)) for r in rows]
+    if fmt == "xml":
+        return "<SalesBatch>" + "".join("<SalesItem>" + "".join(f"<{k}>{v}</{k}>" for k, v in i.items()) + "</SalesItem>" for i in items) + "</SalesBatch>"
+    return json.dumps(items) if fmt == "json" else "\n".join(map(json.dumps, items))
+
+
+@pytest.mark.parametrize("fmt", ["csv", "tsv", "json", "jsonl", "xml"])
+def test_numbers_that_fit_no_type_are_quarantined_alone(spark, fmt):
+    """Deliberately damaged numbers, each between good records."""
+    good, wide, long_id = ["1", "2", "n", "3.5", "4", "0.1"], ["1", "2", "n", "3.5", "99999999999", "0.1"], ["9" * 30, "2", "n", "3.5", "4", "0.1"]
+    feeds = spark.createDataFrame([(1, "f", fmt, dt.datetime(2024, 1, 1), body_of(fmt, [good, wide, good, long_id, good]))], SALES_FEEDS)
+    got = {r.record_no: (r.reject_reason, r.quantity) for r in FD.sales_records(feeds).collect()}
+    assert got == {1: (None, 4), 2: ("not_a_number", None), 3: (None, 4), 4: ("not_a_number", 4), 5: (None, 4)}
+
+
+def test_an_unclosed_quote_spoils_its_own_record_only(spark):
+    """Deliberately damaged quotes; a well-formed field with a line break stays whole."""
+    lines = ['1,2,"a ""b"", c",1,1,0', '2,2,"open,1,1,0', '3,2,"two\nlines",1,1,0', '4,2,x,1,1,"0', '5,2,in"ch,1,1,0', '6,2,"end",1,1,"0"']
+    body = "\r\n".join([",".join(FD.FIELDS), *lines, ""])
+    feeds = spark.createDataFrame([(1, "f", "csv", dt.datetime(2024, 1, 1), body)], SALES_FEEDS)
+    got = {r.record_no: (r.reject_reason, r.order_id, r.product_name) for r in FD.sales_records(feeds).collect()}
+    assert {k: v[0] for k, v in got.items()} == {1: None, 2: "unreadable", 3: None, 4: "unreadable", 5: "unreadable", 6: None}
+    assert got[1][1:] == (1, 'a "b", c') and got[3][1:] == (3, "two\nlines") and got[6][1:] == (6, "end")
+
+
+def test_column_types_are_found_from_all_values(spark, tmp_path):
+    from storelens.sources.readers import read_typed_csv
+    header = "id,n,big,real,flag,word,none\n"
+    (tmp_path / "a.csv").write_text(header + '1,5,3000000000,1,true,a,NA\nNA,N/A,null,NaN,,"x, ""y""",\n')
+    (tmp_path / "b.csv").write_text(header + "2,-7,4,2.5e3,FALSE,12,null\n")
+    got = read_typed_csv(spark, str(tmp_path))
+    assert [t for _, t in got.dtypes] == ["bigint", "int", "bigint", "double", "boolean", "string", "string"]
+    assert sorted(map(tuple, got.collect()), key=str) == sorted([
+        (1, 5, 3000000000, 1.0, True, "a", None), (None, None, None, None, None, 'x, "y"', None), (2, -7, 4, 2500.0, False, "12", None)], key=str)
