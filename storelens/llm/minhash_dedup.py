@@ -27,6 +27,7 @@ TREES = 3           # independent trees
 BRANCHES = 2        # tokens followed at each level
 FIRST, LAST = 2, 5  # levels at which nodes may be compared
 NODE = 128          # largest node compared at once before the last level
+PIVOTS = 8          # sets that the others of a larger node are held against first
 BLOCK = 256         # rows of a candidate group confirmed at once
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -103,58 +104,89 @@ def _compare_node(least: float):
     return work
 
 
-def _compare_pivot(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Share of sketch slots in which each row agrees with its node's pivot."""
-    for frame in frames:
-        if len(frame):
-            own, pivot = (np.frombuffer(b"".join(frame[c]), np.uint8).reshape(len(frame), -1) for c in ("sketch", "pivot_sketch"))
-            yield frame.drop(columns="pivot_sketch").assign(alike=(own == pivot).mean(axis=1))[
-                ["node", "id", "sketch", "rest", "pivot", "alike"]]
+def _compare_pivots(close: float, loose: float):
+    """Hold each row of a large node against the node's pivots.
+
+    Yields links from each row to its first loosely similar pivot, and between the pivots that
+    some row is similar to.  A row that isn't close to any pivot comes back with its node.
+    """
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            if not len(frame):
+                continue
+            own = np.frombuffer(b"".join(frame["sketch"]), np.uint8).reshape(len(frame), -1)
+            keys = [[p["id"] for p in row] for row in frame["pivots"]]
+            row = np.repeat(np.arange(len(frame)), list(map(len, keys)))
+            pivot = np.concatenate(keys).astype(np.int64)
+            sketch = np.frombuffer(b"".join(p["sketch"] for r in frame["pivots"] for p in r), np.uint8).reshape(len(row), -1)
+            alike = (own[row] == sketch).mean(axis=1)
+            near = alike >= loose
+            at, first = np.unique(row[near], return_index=True)
+            head = np.zeros(len(frame), np.int64)
+            head[at] = pivot[near][first]
+            ids = frame["id"].to_numpy()
+            links = np.unique(np.concatenate([np.stack([ids[at], head[at]], 1), np.stack([pivot[near], head[row[near]]], 1)]), axis=0)
+            links = links[links[:, 0] != links[:, 1]]
+            yield pd.DataFrame({"a": links[:, 0], "b": links[:, 1]}).assign(node=None, tree=None)
+            done = np.bincount(row[alike >= close], minlength=len(frame)) > 0
+            yield frame.loc[~done, ["id", "node", "tree"]].rename(columns={"id": "a"}).assign(b=None)[["a", "b", "node", "tree"]]
+    return run
+
+
+def _with_company(rows: DataFrame, sets: DataFrame, job: str) -> DataFrame:
+    """Rows that share their node, with the node's size and their sketch.
+
+    Most sets are alone in their node, so nodes are counted on narrow rows first.
+    """
+    sizes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return stage(rows.join(sizes, "node").join(sets.select("id", "sketch"), "id"), job)
 
 
 def _candidate_groups(sets: DataFrame, threshold: float, job: str) -> DataFrame:
     """Links between sets that met in a node and look similar, as columns a and b.
 
     Branching can't break up a large group of near copies, so the sets of a large node are
-    first held against one of them, the pivot.  Whatever is similar to a set close to the
+    first held against a few of them, the pivots.  Whatever is similar to a set close to a
     pivot can't be far from the pivot (Jaccard distance obeys the triangle inequality): a
-    looser limit puts both into the pivot's candidate group, and the close set is done.
+    looser limit puts both into the pivot's candidate group, and the close set is done.  What
+    is left is compared exhaustively, or branches again where it is still too much.
     """
-    def token(tree: int, level: int, branch: int):
+    def token(tree, level: int, branch: int):
         return F.element_at("tokens", 1 + (tree * LAST + level) * BRANCHES + branch)
 
+    def compared(rows: DataFrame) -> DataFrame:
+        # A sketch slot agrees by chance at times, and misses by a few standard errors at most.
+        return (rows.select("node", "id", "sketch").repartition("node").sortWithinPartitions("node")
+                .mapInPandas(per_group("node", _compare_node(threshold - 0.2)), "a long, b long"))
+
     paths = [(t, *p) for t in range(TREES) for p in np.ndindex(*[BRANCHES] * FIRST)]
-    rows = sets.select("id", "sketch", F.explode(F.array(*[F.struct(
-        F.xxhash64(F.lit(t), *[token(t, level, int(b)) for level, b in enumerate(p)]).alias("node"),
-        F.array(*[token(t, level, b) for level in range(FIRST, LAST) for b in range(BRANCHES)]).alias("rest"))
-        for t, *p in paths])).alias("at")).select("id", "sketch", "at.node", "at.rest")
+    rows = sets.select("id", F.inline(F.array(*[F.struct(
+        F.lit(t).alias("tree"), F.xxhash64(F.lit(t), *[token(t, level, int(b)) for level, b in enumerate(p)]).alias("node"))
+        for t, *p in paths])))
     found = []
     for level in range(FIRST, LAST + 1):
-        rows = stage(rows, job)
-        sizes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-        ready = rows.join(sizes.where(F.col("n") <= NODE), "node").select("node", "id", "sketch")
-        large = sizes.where(F.col("n") > NODE)
-        last = not large.take(1)
-        if not last:
-            pivots = rows.join(large.select("node"), "node").groupBy("node").agg(
-                F.min_by(F.struct(F.col("id").alias("pivot"), F.col("sketch").alias("pivot_sketch")), "id").alias("p"))
-            seen = stage(rows.join(pivots.select("node", "p.*"), "node").mapInPandas(
-                _compare_pivot, "node long, id long, sketch binary, rest array<int>, pivot long, alike double"), job)
-            found.append(seen.where((F.col("alike") >= threshold - 0.35) & (F.col("id") != F.col("pivot")))
-                         .select(F.col("id").alias("a"), F.col("pivot").alias("b")))
-            rows = seen.where(F.col("alike") < threshold + 0.05).select("node", "id", "sketch", "rest")
-            if level == LAST:
-                ready = ready.unionByName(in_blocks(rows, "node", "id", NODE).select(
-                    F.col("cell").alias("node"), "id", "sketch"))
-        # A sketch slot agrees by chance at times, and misses by a few standard errors at most.
-        found.append(ready.repartition("node").sortWithinPartitions("node")
-                     .mapInPandas(per_group("node", _compare_node(threshold - 0.2)), "a long, b long"))
-        if last:
+        met = _with_company(rows, sets, job)
+        found.append(compared(met.where(F.col("n") <= NODE)))
+        large = met.where(F.col("n") > NODE)
+        if not large.take(1):
+            break
+        draw = F.xxhash64("id", "node")
+        pivots = (large.groupBy("node", F.pmod(draw, F.lit(PIVOTS)).alias("turn"))
+                  .agg(F.min_by(F.struct("id", "sketch"), draw).alias("pivot"))
+                  .groupBy("node").agg(F.collect_list("pivot").alias("pivots")))
+        seen = stage(large.join(pivots, "node").select("id", "node", "tree", "sketch", "pivots").mapInPandas(
+            _compare_pivots(threshold + 0.05, threshold - 0.35), "a long, b long, node long, tree int"), job)
+        found.append(seen.where("b IS NOT NULL").select("a", "b"))
+        left = _with_company(seen.where("b IS NULL").select(F.col("a").alias("id"), "node", "tree"), sets, job)
+        found.append(compared(left.where(F.col("n") <= NODE)))
+        rest = left.where(F.col("n") > NODE)
+        if level == LAST:
+            found.append(compared(in_blocks(rest, "node", "id", NODE).select(F.col("cell").alias("node"), "id", "sketch")))
+        elif rest.take(1):
+            rows = rest.join(sets.select("id", "tokens"), "id").select("id", "tree", F.explode(F.array(*[
+                F.xxhash64("node", token(F.col("tree"), level, b)) for b in range(BRANCHES)])).alias("node"))
+        else:
             break
-        if level < LAST:
-            rows = rows.select("id", "sketch", F.explode(F.array(*[
-                F.xxhash64("node", F.element_at("rest", b + 1)) for b in range(BRANCHES)])).alias("node"),
-                F.slice("rest", BRANCHES + 1, BRANCHES * LAST).alias("rest"))
     return reduce(DataFrame.unionByName, found)
 
 
