@@ -148,7 +148,8 @@ def _candidate_groups(sets: DataFrame, threshold: float, job: str) -> DataFrame:
     Branching can't break up a large group of near copies, so the sets of a large node are
     first held against a few of them, the pivots.  Whatever is similar to a set close to a
     pivot can't be far from the pivot (Jaccard distance obeys the triangle inequality): a
-    looser limit puts both into the pivot's candidate group, and the close set is done.  What
+    looser limit puts both into the pivot's candidate group, and the close set is done.  The
+    limits leave room for errors of the sketches; similar sets also meet in other nodes.  What
     is left is compared exhaustively, or branches again where it is still too much.
     """
     def token(tree, level: int, branch: int):
@@ -175,7 +176,7 @@ def _candidate_groups(sets: DataFrame, threshold: float, job: str) -> DataFrame:
                   .agg(F.min_by(F.struct("id", "sketch"), draw).alias("pivot"))
                   .groupBy("node").agg(F.collect_list("pivot").alias("pivots")))
         seen = stage(large.join(pivots, "node").select("id", "node", "tree", "sketch", "pivots").mapInPandas(
-            _compare_pivots(threshold + 0.05, threshold - 0.35), "a long, b long, node long, tree int"), job)
+            _compare_pivots(threshold - 0.05, threshold - 0.4), "a long, b long, node long, tree int"), job)
         found.append(seen.where("b IS NOT NULL").select("a", "b"))
         left = _with_company(seen.where("b IS NULL").select(F.col("a").alias("id"), "node", "tree"), sets, job)
         found.append(compared(left.where(F.col("n") <= NODE)))
@@ -244,7 +245,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
             yield pd.DataFrame({"id": frame["id"], "component_id": frame["component_id"], "shingles": [
                 shingle_set(x, shingle_words, hashes).tobytes() for x in frame["text"]]})
 
-    members = stage(source.join(groups, "id").select("id", "component_id", "text")
+    # On large tables this join always shuffles the texts.  It does so on small ones too, so that the
+    # cost grows in proportion.
+    members = stage(source.join(groups.hint("merge"), "id").select("id", "component_id", "text")
                     .mapInPandas(full_sets, "id long, component_id long, shingles binary"), job)
     links = (in_blocks(members, "component_id", "id", BLOCK).select("cell", "id", "shingles")
              .repartition("cell").sortWithinPartitions("cell")
