@@ -4,26 +4,28 @@ Pages of a host are merged into one tree of page elements.  A branch matters if
 varies over the pages: for each node the entropy of its contents, relative to the pages that
 have it, tells menus and notices (the same everywhere) from articles.  A single block that
 most pages repeat goes too, even where its branch also holds the article.  Branches that the
-markup itself names as navigation, adverts, comments and the like go in any case.  Article
-and main elements count only on hosts with too few pages for a tree.
+markup itself names as navigation, adverts, comments and the like go as well, unless they hold
+the article.  Article and main elements decide only on hosts with too few pages for a tree.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.llm.common import stage
 
+# A tag that isn't closed ends where the next one begins.
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)"
-                   r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+                   r"|<(/?)([a-zA-Z][^\s/<>]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*'|[\"'])*+)(?:>|(?=<)|\Z)", re.S)
 ATTRIBUTE = re.compile(r"(?<![\w-])(class|id|role|hidden|aria-hidden)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?", re.I)
 # Elements whose content is never page text.
 RAW = {"script", "style", "noscript", "template", "iframe", "textarea", "title", "xmp", "noembed", "noframes"}
@@ -45,6 +47,7 @@ ROLE_WORDS = {
     "aside", "widget", "related", "share", "sharing", "social", "comment", "comments", "disqus", "reply", "replies",
     "cookie", "cookies", "consent", "gdpr", "notice", "notices", "newsletter", "subscribe", "signup", "login", "search",
     "copyright", "legal", "pagination", "pager", "skip", "toolbar", "contentinfo", "complementary", "form"}
+COMMENT_WORDS = {"comment", "comments", "reply", "replies"}
 HEADINGS = {"header", "masthead"}  # inside an article they hold its title
 LEAST_PAGES = 8      # a host with fewer pages says nothing about what repeats
 IMPORTANCE = 0.2     # branches below this entropy are boilerplate
@@ -52,35 +55,47 @@ REPEATED = 0.5       # and so are blocks on more than this share of the pages th
 ROOT = "/"           # stands for the whole page; no branch has this path
 
 
-def _named_aside(tag: str, attributes: str, inside: bool) -> bool:
+def _named_aside(tag: str, attributes: str, inside: bool) -> tuple[bool, bool]:
+    """Whether an element is hidden, and whether its names say that it stands beside the article."""
+    named = False
+    words = COMMENT_WORDS if tag == "article" else ROLE_WORDS - HEADINGS if inside else ROLE_WORDS
     for name, *values in ATTRIBUTE.findall(attributes):
         value = "".join(values).lower()
         if name.lower() in ("hidden", "aria-hidden"):
             if name.lower() == "hidden" or value == "true":
-                return True
-        elif tag not in ("body", "html", "main", "article") and (
-                (ROLE_WORDS - HEADINGS if inside else ROLE_WORDS) & set(re.split(r"[^a-z]+", value))):
-            return True
-    return False
+                return True, True
+        elif tag not in ("body", "html", "main") and words & set(re.split(r"[^a-z]+", value)):
+            named = True
+    return False, named
 
 
 def text_blocks(page: str) -> list[tuple[str, str, bool]]:
-    """Text blocks in page order: (path of the enclosing elements, text, inside an article).
+    """Text blocks in page order: (branch of the enclosing elements, text, inside an article).
 
     White space inside a block becomes one space.  Blocks without text are left out, and so
-    are those that the markup itself sets aside.
+    are those in elements whose tag or names say that they stand beside the article.  Names can
+    mislead: an element that holds an article or main element, or most of a page without any, stays.
+    The time grows with the length of the page, whatever tags are left open.
     """
-    out: list[tuple[str, str, bool]] = []
+    out: list[tuple[str, str, bool, int]] = []
     held: list[str] = []
-    # Open elements that are not inline: name, path, whether set aside, whether in an article.
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
+    # Open elements that are not inline: name, branch, whether silent, whether in an article, last aside around it.
+    stack: list[tuple[str, str, bool, bool, int]] = [("", "", False, False, 0)]
+    opened: Counter[str] = Counter()
+    around, sizes, holds = [0], [0], [False]    # for each aside: the one around it, its text, whether an article is in it
 
     def close_block() -> None:
         if held:
             text = " ".join(html.unescape("".join(held)).split())
             held.clear()
             if text:
-                out.append((stack[-1][1], text, stack[-1][3]))
+                _, branch, _, inside, aside = stack[-1]
+                out.append((branch, text, inside, aside))
+                sizes[aside] += len(text)
+
+    def leave(k: int) -> None:
+        opened.subtract(x[0] for x in stack[k:])
+        del stack[k:]
 
     at, size = 0, len(page)
     while at < size:
@@ -96,43 +111,57 @@ def text_blocks(page: str) -> list[tuple[str, str, bool]]:
             continue
         tag = m[2].lower()
         if m[1]:
-            if tag in INLINE:
+            if tag in INLINE and not opened[tag]:
                 continue
             close_block()
-            for k in range(len(stack) - 1, 0, -1):
-                if stack[k][0] == tag:
-                    del stack[k:]
-                    break
-                if stack[k][0] in ("article", "main", "table", "section", "div", "nav", "footer", "aside", "header") and tag in ("p", "li"):
-                    break
+            if opened[tag]:
+                for k in range(len(stack) - 1, 0, -1):
+                    if stack[k][0] == tag:
+                        leave(k)
+                        break
+                    if tag in ("p", "li") and stack[k][0] in ("article", "main", "table", "section", "div", "nav", "footer", "aside", "header"):
+                        break
             continue
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
             at = end.end() if end else size
             close_block()
             continue
-        named = _named_aside(tag, m[3], stack[-1][3]) if m[3] else False
+        hidden, named = _named_aside(tag, m[3], stack[-1][3]) if m[3] else (False, False)
         if tag in INLINE and not named:
             continue
         close_block()
         if tag in EMPTY:
             continue
         while len(stack) > 1 and (stack[-1][0] == "p" and tag not in INLINE or stack[-1][0] in ENDS.get(tag, ())):
-            stack.pop()
-        _, path, off, inside = stack[-1]
+            leave(len(stack) - 1)
+        _, branch, off, inside, aside = stack[-1]
+        article = tag in ("article", "main") and not named
+        holds[aside] |= article
+        if named or tag in ASIDE and not (tag == "header" and inside):
+            around.append(aside)
+            sizes.append(0)
+            holds.append(False)
+            aside = len(around) - 1
         kind = " ".join(sorted(re.findall(r"[a-z_-]+", "".join(v for n, *vs in ATTRIBUTE.findall(m[3]) for v in vs
                                                                 if n.lower() == "class").lower()))) if m[3] else ""
-        stack.append((tag, f"{path}/{tag}.{kind}" if kind else f"{path}/{tag}",
-                      off or named or tag in SILENT or tag in ASIDE and not (tag == "header" and inside),
-                      inside or tag in ("article", "main")))
+        stack.append((tag, xxhash.xxh3_64_hexdigest(f"{branch}/{tag}.{kind}"), off or hidden or tag in SILENT, inside or article, aside))
+        opened[tag] += 1
     close_block()
-    return out
+    for k in range(len(around) - 1, 0, -1):
+        sizes[around[k]] += sizes[k]
+        holds[around[k]] |= holds[k]
+    beside = [False]
+    for k in range(1, len(around)):
+        misnamed = holds[k] or not holds[0] and 2 * sizes[k] > sizes[0]
+        beside.append(beside[around[k]] or not misnamed)
+    return [(branch, text, inside) for branch, text, inside, aside in out if not beside[aside]]
 
 
-def host_of(url: str | None) -> str:
+def page_host(url: str) -> Column:
     """Lower-case host of a page address without a leading www; empty if there is none."""
-    m = re.match(r"\s*(?:[a-zA-Z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", url or "")
-    return m[1].lower().removeprefix("www.") if m else ""
+    host = F.regexp_extract(F.coalesce(url, F.lit("")), r"^\s*(?:[a-zA-Z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1)
+    return F.regexp_replace(F.lower(host), r"^www\.", "")
 
 
 def _hash(*parts: str) -> int:
@@ -151,10 +180,7 @@ def site_boilerplate(pages: DataFrame) -> DataFrame:
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             rows = []
-            for url, page in zip(frame["url"], frame["html"]):
-                host = host_of(url)
-                if not host:
-                    continue
+            for host, page in zip(frame["host"], frame["html"]):
                 found: dict[str, list[str]] = {ROOT: [""]}
                 for path, text, _ in text_blocks(page):
                     found.setdefault(path, []).append(text)
@@ -166,7 +192,7 @@ def site_boilerplate(pages: DataFrame) -> DataFrame:
             yield pd.DataFrame(rows, columns=["host", "branch", "content", "whole", "block"]).astype(
                 {"branch": "int64", "content": "int64", "whole": "int64", "block": "int64"})
 
-    seen = stage(pages.select("url", "html").where("html != ''")
+    seen = stage(pages.select(page_host("url").alias("host"), "html").where("host != '' AND html != ''")
                  .mapInPandas(count, "host string, branch long, content long, whole long, block long")
                  .groupBy("host", "branch", "content").agg(F.sum("whole").alias("whole"), F.sum("block").alias("block")), "site-text")
     branches = (seen.where("whole > 0").groupBy("host", "branch")
@@ -197,7 +223,6 @@ def extract_main_text(pages: DataFrame, key: str = "page_id") -> DataFrame:
     taken, or all of it if it has none.
     """
     low = stage(site_boilerplate(pages), "site-text")
-    own_host = F.udf(host_of, "string")
     kind = pages.schema[key].dataType.simpleString()
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -205,6 +230,6 @@ def extract_main_text(pages: DataFrame, key: str = "page_id") -> DataFrame:
             texts = list(map(_main_text, frame["html"], frame["low"]))
             yield pd.DataFrame({"key": frame["key"], "url": frame["url"], "text": texts, "n_chars": list(map(len, texts))})
 
-    rows = pages.select(F.col(key).alias("key"), "url", "html").withColumn("host", own_host("url")).join(low, "host", "left")
+    rows = pages.select(F.col(key).alias("key"), "url", "html").withColumn("host", page_host("url")).join(low, "host", "left")
     return (rows.select("key", "url", "html", "low")
             .mapInPandas(run, f"key {kind}, url string, text string, n_chars long").withColumnRenamed("key", key))
