@@ -24,25 +24,28 @@ def filter_equals(df: DataFrame, column: str, value: str) -> DataFrame:
 
 def filter_sort(df: DataFrame, low: int = 22, high: int = 26) -> DataFrame:
     """Students with low <= age <= high, oldest first (ties by id), numbered from 1."""
-    kept = filter_range(df, "age", low, high)
+    kept = filter_range(df, "age", low, high).select(*LIST_COLUMNS[1:])
     return with_position(kept, [F.desc("age"), F.asc("id")]).select(*LIST_COLUMNS)
 
 
 def sort_rows(df: DataFrame) -> DataFrame:
     """Every student, youngest first with NULL ages first, ties by id, numbered from 1."""
-    return with_position(df, [F.asc_nulls_first("age"), F.asc("id")]).select(*LIST_COLUMNS)
+    return with_position(df.select(*LIST_COLUMNS[1:]), [F.asc_nulls_first("age"), F.asc("id")]).select(*LIST_COLUMNS)
 
 
 def page_rows(df: DataFrame, size: int = 3, offset: int = 3) -> DataFrame:
-    """Students by id, positions offset+1 .. offset+size."""
-    numbered = with_position(df, [F.asc("id")])
-    return numbered.filter((F.col("position") > offset) & (F.col("position") <= offset + size)) \
-        .select(*LIST_COLUMNS)
+    """Students by id, positions offset+1 .. offset+size.
+
+    Only the first offset + size rows are kept in order, in each task and then over all.
+    """
+    first = df.select(*LIST_COLUMNS[1:]).orderBy("id").limit(offset + size)
+    numbered = first.withColumn("position", F.row_number().over(Window.orderBy("id")).cast("long"))
+    return numbered.filter(F.col("position") > offset).select(*LIST_COLUMNS)
 
 
 def paginate_all(df: DataFrame, size: int = 3) -> DataFrame:
     """Every student by id with page = (position - 1) div size, in one pass."""
-    numbered = with_position(df, [F.asc("id")])
+    numbered = with_position(df.select("id", "code", "name"), [F.asc("id")])
     page = F.floor((F.col("position") - 1) / F.lit(size)).cast("long")
     return numbered.select(page.alias("page"), "position", "id", "code", "name")
 

@@ -85,43 +85,46 @@ def base64_roundtrip(spark: SparkSession, data_dir: str, default: bytes | None =
 
 # --- change feed ---------------------------------------------------------------------------
 
-def _committed(spark: SparkSession, out_dir: str):
-    """The latest committed snapshot: (last batch applied, path), or None."""
+def _log(spark: SparkSession, out_dir: str) -> list:
+    """Committed runs in order, each with its snapshot and the batches it was the first to apply."""
     try:
-        log = spark.read.json(f"{out_dir}/_commits")
+        return spark.read.schema("run int, upto_batch long, path string, batches array<long>").json(f"{out_dir}/_commits") \
+            .orderBy("run").collect()
     except AnalysisException:
-        return None
-    last = log.orderBy(F.desc("upto_batch")).first()
-    return None if last is None else (last["upto_batch"], last["path"])
+        return []
 
 
 def apply_student_changes(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Apply the pending batches of the change feed and write a new snapshot.
 
-    The output folder keeps every snapshot and a commit log.  A run starts from the
-    latest committed snapshot (or the stored table) and applies only batches after
-    it, so a run that stopped part-way leaves an uncommitted folder that is ignored,
-    and no batch is ever applied twice.  Rejected and ineffective changes are written
-    beside the snapshot with their seq.
+    The output folder keeps every snapshot and a commit log with the batches that each run
+    applied.  A run starts from the latest snapshot before the oldest new batch, or from the
+    stored table, and applies all batches after it: so a batch that arrives late takes its
+    place in the order, no batch counts twice, and a run that stopped part-way is ignored.
+    Rejected and ineffective changes are written beside the snapshot with their seq.
     """
-    committed = _committed(spark, out_dir)
+    log = _log(spark, out_dir)
     changes = read_table(spark, data_dir, "student_changes")
-    if committed is None:
-        base, done = _students(spark, data_dir), None
-    else:
-        done, path = committed
-        base = spark.read.parquet(path)
-        changes = changes.filter(F.col("batch_id") > F.lit(done))
-    upto = changes.agg(F.max("batch_id")).first()[0]
-    if upto is None:
-        return base if committed is not None else _snapshot(
-            spark, base.select(*RC.STUDENT_COLUMNS), "student_change_apply", f"{out_dir}/snapshot-initial-{uuid.uuid4().hex[:12]}")
-    path = f"{out_dir}/snapshot-{upto}"
-    base = base.select(*RC.STUDENT_COLUMNS)
+    # One number for each batch ever applied: a batch is a delivery of many changes.
+    applied = {b: entry["run"] for entry in log for b in entry["batches"]}
+    new = sorted(r[0] for r in changes.select("batch_id").distinct().collect() if r[0] not in applied)
+    stored = _students(spark, data_dir).select(*RC.STUDENT_COLUMNS)
+    if not new:
+        return spark.read.parquet(log[-1]["path"]) if log else _snapshot(
+            spark, stored, "student_change_apply", f"{out_dir}/snapshot-initial-{uuid.uuid4().hex[:12]}")
+    # A later run may have put a batch in front of a snapshot, which is then out of date.
+    usable = [e for e in log if e["upto_batch"] < new[0]
+              and not any(b <= e["upto_batch"] and run > e["run"] for b, run in applied.items())]
+    base = stored
+    if usable:
+        base = spark.read.parquet(usable[-1]["path"])
+        changes = changes.filter(F.col("batch_id") > usable[-1]["upto_batch"])
+    run, upto = len(log) + 1, max([*applied, *new])
+    path = f"{out_dir}/snapshot-{run}"
     CH.apply_changes(base, changes).select(*RC.STUDENT_COLUMNS).write.mode("overwrite").parquet(path)
     CH.rejected_changes(CH.replay(CH.touched(base, changes), changes, values=False)) \
-        .write.mode("overwrite").parquet(f"{out_dir}/rejected-{upto}")
-    spark.createDataFrame([(int(upto), path)], "upto_batch long, path string") \
+        .write.mode("overwrite").parquet(f"{out_dir}/rejected-{run}")
+    spark.createDataFrame([(run, int(upto), path, new)], "run int, upto_batch long, path string, batches array<long>") \
         .coalesce(1).write.mode("append").json(f"{out_dir}/_commits")
     return spark.read.parquet(path)
 

@@ -3,36 +3,45 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storelens.session import new_run_dir
 from storelens.sources import feeds as FD
 from storelens.sources.tables import SALES_FEEDS
-from storelens.streaming.common import batch_path, earlier_batches, run_available, table_source
+from storelens.streaming.common import BATCH, batch_path, earlier_batches, run_available, table_source
 
 
 def ingest_batch(spark: SparkSession, out_dir: str):
-    """foreachBatch body: keep the first delivery of each file in the batch, skip files
-    an earlier batch loaded (by name and body digest), parse the rest and write its
-    records (typed lines and quarantined ones, by status) and the loaded-file registry
-    under the batch id."""
-    loaded_root = f"{out_dir}/loaded"
+    """foreachBatch body: parse the files that no earlier batch has seen (by name and body
+    digest) and write their records, typed lines and quarantined ones by status.  The first
+    delivery of every file in the batch is noted under the batch id, parsed or not."""
+    seen_root = f"{out_dir}/deliveries"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        ids = FD.first_delivery_ids(batch)
-        seen = earlier_batches(spark, loaded_root, None, batch_id)
+        path = batch_path(seen_root, batch_id)
+        FD.first_delivery_ids(batch).write.mode("overwrite").parquet(path)
+        new = ids = spark.read.parquet(path)
+        seen = earlier_batches(spark, seen_root, None, batch_id)
         if seen is not None:
-            ids = ids.join(seen.select("file_name", "_digest"), ["file_name", "_digest"], "left_anti")
-        ids = ids.persist()
-        try:
-            FD.write_sales_records(FD.first_deliveries(batch, ids), batch_path(f"{out_dir}/records", batch_id),
-                                   already_first=True)
-            ids.write.mode("overwrite").parquet(batch_path(loaded_root, batch_id))
-        finally:
-            ids.unpersist()
+            new = ids.join(seen.select("file_name", "_digest"), ["file_name", "_digest"], "left_anti")
+        FD.write_sales_records(FD.first_deliveries(batch, new), batch_path(f"{out_dir}/records", batch_id), already_first=True)
 
     return process
 
 
+def read_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Typed lines of all files, each under the id of its earliest delivery.
+
+    A file is parsed from the delivery that was read first; where an earlier one came in a
+    later batch, the lines get its id.
+    """
+    same = spark.read.parquet(f"{out_dir}/deliveries").groupBy("file_name", "_digest").agg(
+        F.min_by("feed_id", BATCH).alias("feed_id"), F.min_by("feed_id", F.struct("received_at", "feed_id")).alias("earliest"))
+    lines = FD.read_lines(spark, f"{out_dir}/records").join(
+        same.where("feed_id != earliest").select("feed_id", "earliest"), "feed_id", "left")
+    return lines.withColumn("feed_id", F.coalesce("earliest", "feed_id")).select(*FD.LINE_COLUMNS)
+
+
 def run_sales_feed_stream_ingest(spark: SparkSession, source: str, out_dir: str,
                                  max_files_per_trigger: int | None = None,
                                  file_glob: str | None = None) -> DataFrame:
@@ -45,7 +54,7 @@ def run_sales_feed_stream_ingest(spark: SparkSession, source: str, out_dir: str,
         reader = reader.option("pathGlobFilter", file_glob)
     run_available(reader.parquet(source), ingest_batch(spark, out_dir), f"{out_dir}/_checkpoint",
                   "sales_feed_stream_ingest")
-    return FD.read_lines(spark, f"{out_dir}/records")
+    return read_lines(spark, out_dir)
 
 
 def sales_feed_stream_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

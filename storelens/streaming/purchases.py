@@ -10,7 +10,7 @@ from storelens.functions.money import exact_sum, line_amount
 from storelens.operators import purchases as P
 from storelens.session import new_run_dir
 from storelens.sources.tables import PURCHASE_HISTORY
-from storelens.streaming.common import batch_path, earlier_batches, run_available, table_source
+from storelens.streaming.common import batch_path, run_available, table_source
 
 
 def purchase_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
@@ -26,33 +26,14 @@ def purchase_stream(spark: SparkSession, source: str, max_files_per_trigger: int
 
 
 def ingest_batch(spark: SparkSession, out_dir: str):
-    """foreachBatch body: quarantine bad rows, merge copies within the batch, and append
-    the lines no earlier batch has written.
+    """foreachBatch body: quarantine bad rows and write the batch's lines, copies merged.
 
-    Written lines are remembered as digests in a narrow table of their own, so a batch
-    never reads earlier lines again.  A re-sent copy has the same invoice day, and the
-    files are sorted by month, so only digests of the batch's months are read.
+    A copy may arrive in a later batch with an earlier load time, so copies from different
+    batches are merged when the lines are read (``read_clean``), not here.
     """
-    clean_root, quarantine_root, digest_root = f"{out_dir}/clean", f"{out_dir}/quarantine", f"{out_dir}/digests"
-    # to_json leaves NULL fields out, so lines are equal exactly where all columns are, NULLs included
-    digest = F.sha2(F.to_json(F.struct(*P.LINE_COLUMNS)), 256)
-
     def process(batch: DataFrame, batch_id: int) -> None:
-        P.quarantine_rows(batch).write.mode("overwrite").parquet(batch_path(quarantine_root, batch_id))
-        lines = P.merge_deliveries(P.normalise_purchases(batch).filter(F.col("reject_reason").isNull())) \
-            .withColumn("_digest", digest).persist()
-        try:
-            fresh = lines
-            seen = earlier_batches(spark, digest_root, None, batch_id)
-            if seen is not None:
-                # calendar months, bounded by the span of dates: listing them is cheap
-                months = [r["m"] for r in lines.select((F.col("year") * 12 + F.col("month")).alias("m")).distinct().collect()]
-                fresh = lines.join(seen.filter(F.col("month_no").isin(months)).select("_digest"), "_digest", "left_anti")
-            fresh.drop("_digest").write.mode("overwrite").parquet(batch_path(clean_root, batch_id))
-            fresh.select((F.col("year") * 12 + F.col("month")).cast("int").alias("month_no"), "_digest") \
-                .sortWithinPartitions("month_no").write.mode("overwrite").parquet(batch_path(digest_root, batch_id))
-        finally:
-            lines.unpersist()
+        P.quarantine_rows(batch).write.mode("overwrite").parquet(batch_path(f"{out_dir}/quarantine", batch_id))
+        P.clean_purchases(batch).write.mode("overwrite").parquet(batch_path(f"{out_dir}/clean", batch_id))
 
     return process
 
@@ -67,9 +48,8 @@ def run_purchase_stream_ingest(spark: SparkSession, source: str, out_dir: str,
 
 
 def read_clean(spark: SparkSession, out_dir: str) -> DataFrame:
-    df = spark.read.parquet(f"{out_dir}/clean")
-    return df.select(*[F.col(c).cast("int").alias(c) if c in ("year", "month") else F.col(c)
-                       for c in P.CLEAN_COLUMNS])
+    """Every clean line once, with its earliest load time, whatever order the files came in."""
+    return P.merge_deliveries(spark.read.parquet(f"{out_dir}/clean"))
 
 
 def purchase_stream_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

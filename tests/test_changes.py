@@ -96,3 +96,17 @@ def test_effects_without_values_agree(spark, sf001):
     full = {(r.id, r.seq): r.effect for r in CH.replay(stored, changes).select("id", "seq", "effect").collect()}
     light = {(r.id, r.seq): r.effect for r in CH.replay(stored, changes, values=False).select("id", "seq", "effect").collect()}
     assert full == light
+
+
+def test_a_batch_that_arrives_late_takes_its_place(spark, sf001, tmp_path):
+    """Batches arrive out of order over four runs; the end equals applying all in order."""
+    read_table(spark, sf001, "student").write.parquet(str(tmp_path / "student.parquet"))
+    changes = read_table(spark, sf001, "student_changes").selectExpr("* EXCEPT (batch_id)", "seq DIV 10 AS batch_id").select(*STUDENT_CHANGES.names)
+    batches = sorted(r[0] for r in changes.select("batch_id").distinct().collect())
+    late = {batches[2], batches[len(batches) // 2]}
+    first = [b for b in batches[:-2] if b not in late]
+    for arrived in (first, [batches[len(batches) // 2]], [batches[2]], batches[-2:]):
+        changes.filter(changes.batch_id.isin(arrived)).write.mode("append").parquet(str(tmp_path / "student_changes.parquet"))
+        got = ST.apply_student_changes(spark, str(tmp_path), str(tmp_path / "out"))
+    exp, _ = sequential([r.asDict() for r in read_table(spark, sf001, "student").collect()], [r.asDict() for r in changes.collect()])
+    assert_same_rows([tuple(r) for r in got.select("id", *COLS).collect()], exp)

@@ -75,3 +75,20 @@ def test_streams_read_a_table_kept_as_a_folder(spark, sf0001, tmp_path):
         assert many.count() > 0
         if job is not FS.sales_feed_stream_ingest:  # which delivery of a file comes first may differ
             assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
+
+
+def test_streams_do_not_depend_on_the_order_of_files(spark, sf001, tmp_out):
+    """The newest files are read first, each in a batch of its own."""
+    for name, order, run in [("purchase_history", "ingested_at", run_purchase_stream_ingest), ("sales_feeds", "received_at", run_sales_feed_stream_ingest)]:
+        src, out = os.path.join(tmp_out, name), os.path.join(tmp_out, name + "_out")
+        os.makedirs(src)
+        pieces = _split(sf001, name, order, 3)
+        for i in (2, 1, 0):
+            _stage(pieces, src, i)
+            streamed = run(spark, src, out)
+        if name == "purchase_history":
+            batch = P.clean_purchases(read_table(spark, sf001, name))
+        else:
+            FD.write_sales_records(read_table(spark, sf001, name), os.path.join(tmp_out, "all"))
+            batch = FD.read_lines(spark, os.path.join(tmp_out, "all"))
+        assert_same_rows(rows_of(streamed), rows_of(batch))
