@@ -104,25 +104,31 @@ def _compare_leaves(threshold: float):
 
 def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, trees: int = TREES,
                            key: str = "vec_id", vector: str = "embedding", label: str = "label") -> DataFrame:
-    """Vectors of equal label linked by a cosine of at least ``threshold``.
+    """Vectors of equal label and length linked by a cosine of at least ``threshold``.
 
     Returns the key, ``n_links`` (other vectors linked directly), ``component_id`` (smallest
     key reachable by links) and ``kept`` (key = component_id).  A vector links with nothing
-    if it is null, empty or zero, holds a null or non-finite component, has no label, or is
-    not as long as most.  Keys must be bigint, unique and not null.
+    if it is null, empty or zero, holds a null or non-finite component, or has no label.  Each
+    length that occurs is searched by itself.  Keys must be bigint, unique and not null.
     """
-    job = "vector-duplicates"
     everything = vectors.selectExpr(f"`{key}` AS id", f"CAST(`{vector}` AS array<double>) AS embedding",
                                     f"`{label}` AS label")
     sound = everything.where(F.col("label").isNotNull() & (F.size("embedding") > 0)
                              & F.forall("embedding", lambda v: v.isNotNull() & (F.abs(v) < float("inf")))
                              & F.exists("embedding", lambda v: v != 0))
-    sizes = sound.groupBy(F.size("embedding").alias("d")).count().orderBy(F.desc("count"), "d").first()
-    alone = everything.select(F.col("id").alias(key), F.lit(0).cast("long").alias("n_links"),
-                              F.col("id").alias("component_id"), F.lit(True).alias("kept"))
-    if sizes is None:
-        return alone
-    sound = sound.where(F.size("embedding") == sizes["d"])
+    lengths = sorted(r[0] for r in sound.select(F.size("embedding")).distinct().collect())
+    members = vectors.sparkSession.createDataFrame([], "id long, links long, component long")
+    for length in lengths:
+        members = members.unionByName(_linked(sound.where(F.size("embedding") == length), threshold, trees))
+    return (everything.select("id").join(members, "id", "left")
+            .select(F.col("id").alias(key), F.coalesce("links", F.lit(0)).cast("long").alias("n_links"),
+                    F.coalesce("component", "id").alias("component_id"))
+            .withColumn("kept", F.col(key) == F.col("component_id")))
+
+
+def _linked(sound: DataFrame, threshold: float, trees: int) -> DataFrame:
+    """Links and component of each vector; all have the same length and a label."""
+    job = "vector-duplicates"
     first = sound.groupBy("label", "embedding").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"))
     classes = stage(first, job)
     most = classes.groupBy("label").count().agg(F.max("count")).first()[0]
@@ -132,7 +138,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, trees: i
     forest = fit_forest(points, levels, trees)
     # Half of the typical difference of a linked pair along a random direction.
     margin = 0.5 * float(np.sqrt(max(0.0, 2 - 2 * threshold) / points.shape[1]))
-    shared = vectors.sparkSession.sparkContext.broadcast(forest)
+    shared = sound.sparkSession.sparkContext.broadcast(forest)
 
     def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -141,7 +147,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, trees: i
             row, leaf = leaves_of(_unit_rows(frame["embedding"]), shared.value, margin)
             yield frame.assign(leaves=np.split(leaf, np.flatnonzero(row[1:] != row[:-1]) + 1))
 
-    kind = vectors.schema[label].dataType.simpleString()
+    kind = sound.schema["label"].dataType.simpleString()
     placed = (classes.select(F.col("first").alias("id"), "copies", "label", "embedding")
               .mapInPandas(place, f"id long, copies long, label {kind}, embedding array<double>, leaves array<long>")
               .withColumn("leaf", F.explode("leaves")).withColumn("group", F.xxhash64("label", "leaf")))
@@ -151,12 +157,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, trees: i
                   .mapInPandas(per_group("cell", _compare_leaves(threshold)), "id long, links long, root long"), job)
     links = found.groupBy("id").agg(F.sum("links").alias("links")).withColumnRenamed("id", "first")
     component = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")), job)
-    members = (sound.select("id", "label", "embedding").join(classes, ["label", "embedding"])
-               .select("id", "first", "copies").join(links, "first", "left")
-               .join(component.withColumnRenamed("id", "first"), "first", "left")
-               .select("id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
-                       F.coalesce("component_id", "first").alias("component")))
-    return (everything.select("id").join(members, "id", "left")
-            .select(F.col("id").alias(key), F.coalesce("links", F.lit(0)).cast("long").alias("n_links"),
-                    F.coalesce("component", "id").alias("component_id"))
-            .withColumn("kept", F.col(key) == F.col("component_id")))
+    return (sound.select("id", "label", "embedding").join(classes, ["label", "embedding"])
+            .select("id", "first", "copies").join(links, "first", "left")
+            .join(component.withColumnRenamed("id", "first"), "first", "left")
+            .select("id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
+                    F.coalesce("component_id", "first").alias("component")))

@@ -84,3 +84,11 @@ def test_vector_links_equal_brute_force(spark):
     assert np.mean([got[i].component_id == expected[i] for i in range(len(x))]) > 0.99
     assert all(got[i].n_links == 0 and got[i].component_id == i and got[i].kept for i in range(5000, 5007))
     assert vector_dedup.near_duplicate_vectors(df.limit(0)).count() == 0
+
+
+def test_vectors_of_every_length_are_compared(spark):
+    rows = [(i, [float(i), 1.0, 0.0], 1) for i in range(1, 9)] + [(20, [1.0, 2.0, 3.0, 4.0], 1), (21, [2.0, 4.0, 6.0, 8.0], 1), (22, [1.0, 2.0, 3.0, 4.0], 2),
+                                                                  (30, [1.0], 1), (31, [7.0], 1), (32, [-1.0], 1)]
+    got = {r.vec_id: (r.n_links, r.component_id) for r in vector_dedup.near_duplicate_vectors(
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    assert {i: got[i] for i in (20, 21, 22, 30, 31, 32)} == {20: (1, 20), 21: (1, 20), 22: (0, 22), 30: (1, 30), 31: (1, 30), 32: (0, 32)}
