@@ -59,3 +59,13 @@ def compose_unicode(c: Column | str) -> Column:
     composed = F.call_function("reflect", F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"),
                                col, F.lit(False))
     return F.when(col.isNull() | col.rlike(r"^[\x00-\x7F]*$"), col).otherwise(composed)
+
+
+def spelling_key(c: Column | str) -> Column:
+    """What all spellings of a name share: entities decoded, ends trimmed, no case, no accents."""
+    text = _col(c)
+    for entity, sign in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&amp;", "&")):  # the last could make new ones
+        text = F.replace(text, F.lit(entity), F.lit(sign))
+    text = F.lower(F.upper(F.regexp_replace(text, r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")))
+    apart = F.call_function("reflect", F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), text, F.lit(False))
+    return F.regexp_replace(apart, r"\p{M}+", "")

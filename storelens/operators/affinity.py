@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from storelens.operators.positions import with_position
+
 GROUP_ROWS = 500     # items of one group that meet all others in one task
 
 
@@ -87,3 +91,46 @@ def film_recommendations(known: DataFrame, relatives: DataFrame, films: DataFram
     return (scored.withColumn("position", F.row_number().over(order)).where(F.col("position") <= most)
             .join(films.select("film_id", "title"), "film_id")
             .select("customer_id", "position", "film_id", "title", "score"))
+
+
+def hide_latest_film(renters: DataFrame, rentals: DataFrame, inventory: DataFrame, films: DataFrame) -> DataFrame:
+    """Films that each renter knows, with ``hidden`` set on the one they came to know last.
+
+    Only renters who know two films or more have one; ties go to the higher film_id.
+    """
+    first = (rentals.select("customer_id", "inventory_id", "rental_date")
+             .join(inventory.select("inventory_id", "film_id"), "inventory_id")
+             .groupBy("customer_id", "film_id").agg(F.min("rental_date").alias("first"))
+             .join(films.select("film_id"), "film_id", "left_semi")
+             .join(renters.select("customer_id"), "customer_id", "left_semi"))
+    latest = (first.groupBy("customer_id").agg(F.max(F.struct("first", "film_id")).alias("last"), F.count(F.lit(1)).alias("films"))
+              .where("films > 1").select("customer_id", F.col("last.film_id").alias("film_id"), F.lit(True).alias("hidden")))
+    return first.drop("first").join(latest, ["customer_id", "film_id"], "left").withColumn("hidden", F.coalesce("hidden", F.lit(False)))
+
+
+def popular_places(hidden: DataFrame, known: DataFrame) -> DataFrame:
+    """Place of each renter's hidden film among the films they don't know, most popular first.
+
+    A film's place for a renter is its place among all films less the films before it that
+    the renter knows, so no list of films is built for anyone.
+    """
+    renters = known.groupBy("film_id").agg(F.count(F.lit(1)).alias("renters"))
+    ranked = with_position(renters, [F.desc("renters"), F.asc("film_id")], "rank").select("film_id", "rank")
+    aims = hidden.join(ranked, "film_id").select("customer_id", F.col("rank").alias("aim"))
+    before = (known.join(ranked, "film_id").join(aims, "customer_id").where("rank < aim")
+              .groupBy("customer_id").agg(F.count(F.lit(1)).alias("before")))
+    return aims.join(before, "customer_id", "left").select(
+        "customer_id", (F.col("aim") - F.coalesce("before", F.lit(0))).alias("position"))
+
+
+def recommendation_check(marked: DataFrame, films: DataFrame, lengths: Sequence[int] = (1, 5, 10)) -> DataFrame:
+    """How often a hidden film is among the first films offered: similar ones against popular ones."""
+    hidden, known = marked.where("hidden").drop("hidden"), marked.where("NOT hidden").drop("hidden")
+    similar = film_recommendations(known, film_relatives(known), films, max(lengths)).join(hidden, ["customer_id", "film_id"], "left_semi")
+    places = (similar.select(F.lit("similar").alias("method"), "position")
+              .unionByName(popular_places(hidden, known).select(F.lit("popular").alias("method"), "position")))
+    found = places.groupBy("method").agg(*[F.count_if(F.col("position") <= n).alias(f"within_{n}") for n in lengths])
+    methods = hidden.agg(F.count(F.lit(1)).alias("renters")).withColumn("method", F.explode(F.array(F.lit("similar"), F.lit("popular"))))
+    rows = F.inline(F.array(*[F.struct(F.lit(n).alias("list_length"), F.coalesce(f"within_{n}", F.lit(0)).alias("hits")) for n in lengths]))
+    return (methods.join(found, "method", "left").select("method", "renters", rows)
+            .select("method", "list_length", "renters", "hits", F.try_divide(F.col("hits").cast("double"), F.col("renters").cast("double")).alias("hit_rate")))

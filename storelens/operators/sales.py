@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.functions.money import PRICE, TOTAL2, TOTAL4, exact_sum, net_line_value
+from storelens.functions.money import PRICE, RATE, TOTAL2, TOTAL4, exact_sum, net_line_value
 
 
 def product_revenue(lines: DataFrame) -> DataFrame:
@@ -94,3 +94,21 @@ def product_sales_report(lines: DataFrame, named_lines: DataFrame) -> DataFrame:
              .groupBy("product_id").agg(F.min(F.struct((-F.col("n")).alias("less"), "product_name")).alias("best")))
     return sums.join(names, "product_id", "left").select(
         "product_id", F.col("best.product_name").alias("product_name"), "orders", "units", "revenue")
+
+
+def price_response(lines: DataFrame) -> DataFrame:
+    """Price elasticity of each product: the slope of ln(quantity) on ln(net unit price).
+
+    Lines with a missing part, no quantity or no positive net price are left out.  Products
+    with a single price have no slope; ``r2`` is also NULL where all quantities are equal.
+    """
+    net = F.expr(f"try_cast(unit_price AS {PRICE}) * (1 - try_cast(discount AS {RATE}))")
+    rows = lines.select("product_id", "quantity", net.alias("net")).where("quantity >= 1 AND net > 0")
+    x, y = F.ln(F.col("net").cast("double")), F.ln(F.col("quantity").cast("double"))
+    fitted = rows.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.count_distinct("net").alias("n_prices"),
+        F.regr_slope(y, x).alias("slope"), F.regr_r2(y, x).alias("fit"),
+        (F.min("quantity") < F.max("quantity")).alias("varied"))
+    priced = F.col("n_prices") > 1
+    return fitted.select("product_id", "n_lines", "n_prices", F.when(priced, F.round("slope", 6)).alias("elasticity"),
+                         F.when(priced & F.col("varied"), F.round("fit", 6)).alias("r2"))

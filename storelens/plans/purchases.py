@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.operators import customers as C
+from storelens.operators import outlook as O
 from storelens.operators import profiling
 from storelens.operators import purchases as P
 from storelens.operators.records import head_rows as _head, load_order, tail_rows as _tail
+from storelens.operators.spellings import column_spellings
 from storelens.session import new_run_dir, write_once
 from storelens.sources.tables import read_table
 
@@ -64,6 +66,21 @@ def customer_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         "customer_id", "invoice_no", "invoice_day", "category", "quantity", "price"), "customer_lines"))
 
 
+def sales_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's sales was known how many months later."""
+    return O.sales_completeness(clean_purchases(spark, data_dir))
+
+
+def sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales of each category in the coming twelve months, by the rule that did best last year."""
+    return O.sales_forecast(clean_purchases(spark, data_dir))
+
+
+def purchase_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories and malls as stored, with the main spelling of each."""
+    return column_spellings(_raw(spark, data_dir), ["category", "shopping_mall"])
+
+
 # --- reports over the table as stored ----------------------------------------------------
 
 def gender_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storelens.functions.text import full_name, id_text, normalize_email
 from storelens.operators import affinity as AF
 from storelens.operators import rentals as R
+from storelens.operators import returns as RF
 from storelens.operators.segmentation import fit_kmeans
 from storelens.operators.stock import film_stock_peak as _stock_peak
 from storelens.session import new_run_dir, write_once
@@ -97,6 +101,25 @@ def film_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return AF.film_recommendations(known, AF.film_relatives(known), films)
 
 
+def film_recommendation_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well film recommendations foretell the film each renter came to know last."""
+    films = read_table(spark, data_dir, "film")
+    marked = write_once(AF.hide_latest_film(read_table(spark, data_dir, "renter"), read_table(spark, data_dir, "rental"),
+                                            read_table(spark, data_dir, "inventory"), films), "hidden_films")
+    return AF.recommendation_check(marked, films)
+
+
+def renter_return_forecast(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None,
+                           model_dir: str | None = None) -> DataFrame:
+    """How likely each renter is to rent again within 90 days of ``as_of``; saves the fitted model."""
+    rentals = read_table(spark, data_dir, "rental")
+    moment = RF.default_as_of(rentals) if as_of is None else F.lit(as_of)
+    path = f"{model_dir or new_run_dir(spark, 'return_model')}/model"
+    renters = read_table(spark, data_dir, "renter")
+    RF.fit_return_model(renters, rentals, moment).write.parquet(path)
+    return RF.score_returns(renters, rentals, spark.read.parquet(path), moment)
+
+
 def film_stock_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most copies of each film out at once in each store, against the copies held."""
     return _stock_peak(read_table(spark, data_dir, "inventory"), read_table(spark, data_dir, "rental"),

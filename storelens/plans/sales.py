@@ -40,6 +40,11 @@ def top_customers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
                            read_table(spark, data_dir, "nation"), k)
 
 
+def product_price_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly the quantity ordered of each product reacts to its net price."""
+    return S.price_response(read_table(spark, data_dir, "sales_transactions"))
+
+
 def run_feed_ingest(spark: SparkSession, feeds: DataFrame, out_dir: str) -> str:
     """Parse every file not loaded before into ``<out_dir>/records/run=<id>``, partitioned
     by status (``ok``: typed lines; ``quarantined``: unreadable records with feed_id,
