@@ -4,8 +4,9 @@ Word counts cover the whole training corpus.  The most frequent words get classe
 similar frequency; the network predicts the class and then the word within it, which keeps
 the softmax small.  Words beyond those share a last class, in which the corpus counts give
 each word's probability.  The network is trained by truncated backpropagation in numpy on
-all training documents, in as many shards of bounded size as they need, whose weights are
-averaged, and a document is scored in windows that pass the state on, so its whole text counts.
+all training documents, once each, in as many shards of bounded size as they need.  The shards
+of a round are trained in parallel and their weights averaged, and the next round goes on from
+there.  A document is scored in windows that pass the state on, so its whole text counts.
 """
 
 from __future__ import annotations
@@ -25,14 +26,15 @@ from storelens.llm.common import WordHashes, ascii_words, stage
 
 END = b"\n"          # stands for the end of a text; no word can contain it
 HEAD = 50_000        # most frequent words whose counts every task holds
-CLASSES, MEMBERS = 40, 50   # word classes of the network, and words in each
+CLASSES, MEMBERS = 100, 100     # word classes of the network, and words in each
 STATE = 32           # numbers in the state, and in a word's vector
 WINDOW = 32          # steps through which errors are sent back
-SHARD_TOKENS = 200_000      # tokens that a shard should hold
+STREAMS = 256        # parts of a shard read side by side
+SHARD_TOKENS = 1_000_000    # tokens that a shard should hold
 PIECE = 20_000       # longer documents are cut, so that their pieces spread over the shards
-SHARDS, ROUNDS = 8, 3       # fewest shards, and passes over all of them
-SHARDS_A_TASK = 8    # most shards that a task trains one after the other
-FAN_IN = 32          # networks averaged at once
+ROUNDS = 4           # parts of the shards; each part starts from what those before learned
+RATE = 0.035         # size of the first steps, which shrink to nothing by the last
+FAN_IN = 8           # networks averaged at once
 
 
 @dataclass
@@ -77,22 +79,29 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 class Network:
-    """Gated recurrent cell with a class-factored softmax."""
+    """Gated recurrent cell with a class-factored softmax.
 
-    def __init__(self, classes: int, seed: int = 1):
+    It starts from the word counts, so training only has to learn what the context adds.
+    """
+
+    def __init__(self, count: np.ndarray, rest: int, seed: int = 1):
         rng = np.random.default_rng(seed)
-        words = CLASSES * MEMBERS + 1
+        words = CLASSES * MEMBERS
 
         def small(*shape: int) -> np.ndarray:
             return (rng.standard_normal(shape) / np.sqrt(STATE)).astype(np.float32)
 
-        self.w = {"embed": small(words, STATE), "input": small(STATE, 3 * STATE), "state": small(STATE, 3 * STATE),
-                  "gate": np.zeros(3 * STATE, np.float32), "class": small(STATE, classes), "class_bias": np.zeros(classes, np.float32),
-                  "word": small(words - 1, STATE) * 0.1, "word_bias": np.zeros(words - 1, np.float32)}
+        share = np.full(words, 1e-3)
+        share[:len(count)] = count[:words]
+        classes = np.append(share.reshape(CLASSES, MEMBERS).sum(axis=1), rest + 1)
+        self.w = {"embed": small(words + 1, STATE), "input": small(STATE, 3 * STATE), "state": small(STATE, 3 * STATE),
+                  "gate": np.zeros(3 * STATE, np.float32), "class": small(STATE, CLASSES + 1) * 0.1,
+                  "class_bias": np.log(classes / classes.sum()).astype(np.float32), "word": small(words, STATE) * 0.1,
+                  "word_bias": np.log(share / np.repeat(classes[:-1], MEMBERS)).astype(np.float32)}
 
-    def inputs(self) -> np.ndarray:
+    def inputs(self, words: np.ndarray | slice = slice(None)) -> np.ndarray:
         """What each word adds to the gates, worked out once."""
-        return self.w["embed"] @ self.w["input"] + self.w["gate"]
+        return self.w["embed"][words] @ self.w["input"] + self.w["gate"]
 
     def step(self, x: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, ...]:
         u = h @ self.w["state"]
@@ -101,48 +110,83 @@ class Network:
         n = np.tanh(x[:, 2 * STATE:] + r * u[:, 2 * STATE:])
         return n + z * (h - n), z, r, n, u[:, 2 * STATE:]
 
+    def _choice(self, part: str, own: slice, h: np.ndarray, target: np.ndarray, slope: dict | None) -> tuple[np.ndarray, np.ndarray | None]:
+        """Log probability of ``target`` among the rows ``own`` of a softmax; with ``slope``, adds gradients."""
+        weights = self.w[part][:, own].T if part == "class" else self.w[part][own]
+        p = h @ weights.T
+        p += self.w[f"{part}_bias"][own]
+        p -= p.max(axis=1, keepdims=True)
+        at = np.arange(len(target))
+        out = p[at, target]
+        np.exp(p, out=p)
+        total = p.sum(axis=1)
+        out -= np.log(total)
+        if slope is None:
+            return out, None
+        p *= (-1 / total)[:, None]
+        p[at, target] += 1
+        slope[f"{part}_bias"][own] += p.sum(axis=0)
+        if part == "class":
+            slope[part][:, own] += h.T @ p
+        else:
+            slope[part][own] += p.T @ h
+        return out, p @ weights
+
     def word_scores(self, h: np.ndarray, target: np.ndarray, slope: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
         """Natural log probability of each target after state ``h``; with ``slope``, adds gradients.
 
         A target of CLASSES * MEMBERS or more is the class of all other words.
         """
-        kind = np.minimum(target // MEMBERS, self.w["class"].shape[1] - 1)
-        logits = h @ self.w["class"] + self.w["class_bias"]
-        logits -= logits.max(axis=1, keepdims=True)
-        p = np.exp(logits)
-        total = p.sum(axis=1)
-        at = np.arange(len(target))
-        out = logits[at, kind] - np.log(total)
-        back = None
-        if slope is not None:
-            p /= -total[:, None]
-            p[at, kind] += 1
-            slope["class"] += h.T @ p
-            slope["class_bias"] += p.sum(axis=0)
-            back = p @ self.w["class"].T
+        kind = np.minimum(target // MEMBERS, CLASSES)
+        out, back = self._choice("class", slice(None), h, kind, slope)
         order = np.argsort(kind.astype(np.uint8), kind="stable")
-        cuts = np.searchsorted(kind[order], np.arange(self.w["class"].shape[1]))
-        for c in range(len(cuts) - 1):
+        cuts = np.searchsorted(kind[order], np.arange(CLASSES + 1))
+        for c in np.flatnonzero(np.diff(cuts)):
             rows = order[cuts[c]:cuts[c + 1]]
-            if len(rows):
-                own = slice(c * MEMBERS, (c + 1) * MEMBERS)
-                place, state = target[rows] - c * MEMBERS, h[rows]
-                logits = state @ self.w["word"][own].T + self.w["word_bias"][own]
-                logits -= logits.max(axis=1, keepdims=True)
-                p = np.exp(logits)
-                total = p.sum(axis=1)
-                at = np.arange(len(rows))
-                out[rows] += logits[at, place] - np.log(total)
-                if slope is not None:
-                    p /= -total[:, None]
-                    p[at, place] += 1
-                    slope["word"][own] += p.T @ state
-                    slope["word_bias"][own] += p.sum(axis=0)
-                    back[rows] += p @ self.w["word"][own]
+            own = slice(c * MEMBERS, (c + 1) * MEMBERS)
+            value, more = self._choice("word", own, h[rows], target[rows] - c * MEMBERS, slope)
+            out[rows] += value
+            if slope is not None:
+                back[rows] += more
         return out, back
 
-    def train(self, stream: np.ndarray, rate: float = 0.01, streams: int = 32) -> None:
+    def slopes(self, seen: np.ndarray, target: np.ndarray, h: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray, float]:
+        """Gradients of the log probability of ``target`` (steps x streams), sent back through all steps.
+
+        Also returns the last state and the log probability itself.
+        """
+        words, place = np.unique(seen, return_inverse=True)
+        place = place.reshape(seen.shape)
+        table, past = self.inputs(words), []
+        for k in place:
+            before = h
+            h, *rest = self.step(table[k], before)
+            past.append((before, h, *rest))
+        slope = {k: np.zeros_like(v) for k, v in self.w.items()}
+        value, back = self.word_scores(np.concatenate([p[1] for p in past]), target.ravel(), slope)
+        back, dh = back.reshape(*seen.shape, STATE), np.zeros_like(h)
+        gates = np.empty((*seen.shape, 3 * STATE), h.dtype)
+        for k in range(len(seen) - 1, -1, -1):
+            before, _, z, r, n, un = past[k]
+            dh = dh + back[k]
+            dn = dh * (1 - z) * (1 - n * n)
+            gates[k] = np.hstack([dh * (before - n) * z * (1 - z), dn * un * r * (1 - r), dn])
+            to_state = gates[k].copy()
+            to_state[:, 2 * STATE:] *= r
+            slope["state"] += before.T @ to_state
+            dh = dh * z + to_state @ self.w["state"].T
+        # Equal words share their input, so their gradients are summed before any product.
+        order = np.argsort(place.ravel(), kind="stable")
+        starts = np.searchsorted(place.ravel()[order], np.arange(len(words)))
+        each = np.add.reduceat(gates.reshape(-1, 3 * STATE)[order], starts)
+        slope["gate"] += each.sum(axis=0)
+        slope["input"] += self.w["embed"][words].T @ each
+        slope["embed"][words] = each @ self.w["input"].T
+        return slope, h, float(value.sum())
+
+    def train(self, stream: np.ndarray, rate: float, last_rate: float, streams: int = STREAMS) -> None:
         """One pass over a token stream, cut into parallel streams, with Adam steps per window."""
+        streams = max(1, min(streams, (len(stream) - 1) // WINDOW))
         steps = (len(stream) - 1) // streams
         if steps < 1:
             return
@@ -152,32 +196,18 @@ class Network:
         square = {k: np.zeros_like(v) for k, v in self.w.items()}
         h = np.zeros((streams, STATE), np.float32)
         for t, a in enumerate(range(0, steps, WINDOW), 1):
-            past, seen = [], x[a:a + WINDOW]
-            table = self.inputs()
-            for tokens in seen:
-                before = h
-                h, *rest = self.step(table[tokens], before)
-                past.append((before, h, *rest))
-            slope = {k: np.zeros_like(v) for k, v in self.w.items()}
-            _, back = self.word_scores(np.concatenate([p[1] for p in past]), y[a:a + WINDOW].ravel(), slope)
-            back, dh = back.reshape(len(seen), streams, STATE), 0.0
-            for k in range(len(seen) - 1, -1, -1):
-                before, _, z, r, n, un = past[k]
-                dh = dh + back[k]
-                dn = dh * (1 - z) * (1 - n * n)
-                dz, dr = dh * (before - n) * z * (1 - z), dn * un * r * (1 - r)
-                gates = np.hstack([dz, dr, dn])
-                to_state = np.hstack([dz, dr, dn * r])
-                slope["state"] += before.T @ to_state
-                slope["gate"] += gates.sum(axis=0)
-                slope["input"] += self.w["embed"][seen[k]].T @ gates
-                np.add.at(slope["embed"], seen[k], gates @ self.w["input"].T)
-                dh = dh * z + to_state @ self.w["state"].T
+            slope, h, _ = self.slopes(x[a:a + WINDOW], y[a:a + WINDOW], h)
+            size = (rate + (last_rate - rate) * a / steps) * (1 - 0.99 ** t) ** 0.5 / (1 - 0.9 ** t)
             for k, g in slope.items():
-                g = np.clip(g / seen.size, -1, 1)
+                g /= x[a:a + WINDOW].size
                 mean[k] += 0.1 * (g - mean[k])
-                square[k] += 0.01 * (g * g - square[k])
-                self.w[k] += rate * (mean[k] / (1 - 0.9 ** t)) / (np.sqrt(square[k] / (1 - 0.99 ** t)) + 1e-6)
+                g *= g
+                square[k] += 0.01 * (g - square[k])
+                np.sqrt(square[k], out=g)
+                g += 1e-6
+                np.divide(mean[k], g, out=g)
+                g *= size
+                self.w[k] += g
 
     def score(self, documents: list[np.ndarray], start: int, side_by_side: int = 512) -> np.ndarray:
         """Natural log probability of each document, its state carried from window to window."""
@@ -237,10 +267,10 @@ def _average(parts: Iterable[tuple[dict[str, np.ndarray], int]]) -> tuple[dict[s
     for weights, tokens in parts:
         total += tokens
         mean = {k: mean[k] + (w - mean[k]) * (tokens / total) if mean else w.astype(np.float64) for k, w in weights.items()}
-    return mean, total
+    return {k: w.astype(np.float32) for k, w in mean.items()}, total
 
 
-def _fit_shards(weights: bytes, end: int, rate: float):
+def _fit_shards(weights: bytes, end: int, rate: float, last_rate: float):
     def fit(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         nodes = []
 
@@ -248,7 +278,7 @@ def _fit_shards(weights: bytes, end: int, rate: float):
             for frame in frames:
                 for shard, stream in zip(frame["shard"], frame["stream"]):
                     own, tokens = pickle.loads(weights), np.frombuffer(stream, np.int16).astype(np.int64)
-                    own.train(np.append(end, tokens), rate)
+                    own.train(np.append(end, tokens), rate, last_rate)
                     nodes.append(shard)
                     yield own.w, len(tokens)
 
@@ -264,22 +294,24 @@ def _merge(frame: pd.DataFrame) -> pd.DataFrame:
 
 
 def train_network(texts: DataFrame, vocabulary: Vocabulary, key: str = "key") -> Network:
-    """Average of networks trained in parallel on shards of all texts, for a few rounds."""
+    """A network that has learned from every text once, in rounds of shards trained in parallel."""
     context = texts.sparkSession.sparkContext
-    shards = max(SHARDS, -(-vocabulary.total // SHARD_TOKENS))
+    shards = max(1, -(-vocabulary.total // SHARD_TOKENS))
     streams = stage(token_streams(texts, context.broadcast(vocabulary), shards, key), "language-model")
     end = min(int(_numbers(_hashed(WordHashes(), None), vocabulary)[0]), CLASSES * MEMBERS)
-    tasks = max(min(shards, context.defaultParallelism), -(-shards // SHARDS_A_TASK))
-    network, row = Network(CLASSES + 1), "node long, weights binary, tokens long"
-    for turn in range(ROUNDS):
-        trained = streams.repartition(tasks).mapInPandas(_fit_shards(pickle.dumps(network), end, 0.02 / 2 ** turn), row)
-        left = tasks
+    network, row = Network(vocabulary.count, vocabulary.rest[0]), "node long, weights binary, tokens long"
+    rounds = min(ROUNDS, shards)
+    for turn in range(rounds):
+        left = len(range(turn, shards, rounds))
+        fit = _fit_shards(pickle.dumps(network), end, RATE * (1 - turn / rounds), RATE * (1 - (turn + 1) / rounds))
+        # Ranges give each shard of the round a task of its own.
+        trained = streams.where(F.col("shard") % rounds == turn).repartitionByRange(left, "shard").mapInPandas(fit, row)
         while left > FAN_IN:  # so that the driver gets a few networks, however many shards there are
             left = -(-left // FAN_IN)
             trained = trained.withColumn("node", F.pmod("node", F.lit(left))).groupBy("node").applyInPandas(_merge, row)
         mean, _ = _average((pickle.loads(r.weights), r.tokens) for r in trained.collect())
         if mean:
-            network.w = {k: w.astype(np.float32) for k, w in mean.items()}
+            network.w = mean
     return network
 
 
