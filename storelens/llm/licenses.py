@@ -1,27 +1,33 @@
 """Licence notices in texts: a paragraph classifier confirmed by comparison with templates.
 
 Word n-grams of a paragraph go through a multinomial logistic regression with one class per
-licence family and one for text that is no notice.  How sure the model must be is set from
-ordinary paragraphs that it hasn't learned from.  The model names the families; each counts
+licence family and one for text that is no notice.  It learns the latter from the paragraphs of all
+documents; how sure it must be is set on paragraphs that weren't learned from.  The model names the families; each counts
 only if the paragraph also holds words that tell it from all others.  Notices wrapped over several lines are joined first.  Everything
 runs as built-in functions and Spark ML inside the JVM.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
+from functools import reduce
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storelens.llm.common import stage
+
 NONE = "none"
-FEATURES = 1 << 14
-SAMPLE = 2000        # ordinary documents whose paragraphs teach what is no notice
+ORDINARY = 10        # what all ordinary paragraphs together weigh, in times of the notices
 # Words of notices, whatever the licence.
 NOTICE = r"(?i)licen[cs]|copyright|permission|redistribut|reproduced|rights reserved|public domain|spdx|warrant"
 # Every template has one of these, so a paragraph without them can't be confirmed as a notice.
-ANCHOR = NOTICE + r"|apache|mozilla|creative commons|gpl|\b(bsd|gnu|mpl|cc|cc0|(?-i:MIT))\b"
+ANCHORS = ["licenc", "licens", "copyright", "permission", "redistribut", "reproduced", "rights reserved", "public domain", "spdx",
+           "warrant", "apache", "mozilla", "creative commons", "gpl"]
+ANCHOR_WORDS = ["bsd", "gnu", "mpl", "cc", "MIT"]    # only as whole words; cc also as cc0
 LEAST_SHARE = 0.1    # least probability of each family of a notice that may have several
 
 # Names and characteristic wording of common public licences, by family.
@@ -78,14 +84,22 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"(\p{L}+|\p{N}+(?:\.\p{N}+)*)"), F.lit(1))
 
 
+def anchored(text: Column) -> Column:
+    """Whether a text has an anchor.  Plain searches come first: they cost far less than a pattern."""
+    def has(x: Column, anchors: list[str]) -> Column:
+        return reduce(Column.__or__, [x.contains(a) for a in anchors])
+
+    whole = text.rlike(r"\b((?i:bsd|gnu|mpl|cc|cc0)|MIT)\b")
+    # An array of one, so that the text is lower-cased once.
+    return F.exists(F.array(F.lower(text)), lambda low: has(low, ANCHORS) | (has(low, [a.lower() for a in ANCHOR_WORDS]) & whole))
+
+
 def _pairs(w: Column) -> Column:
     return F.transform(F.slice(w, 2, F.greatest(F.size(w) - 1, F.lit(0))), lambda x, i: F.concat_ws(" ", F.get(w, i), x))
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
-    rows = rows.withColumn("words", words(F.col("paragraph"))).withColumn("pairs", _pairs(F.col("words")))
-    return HashingTF(numFeatures=FEATURES, binary=True, inputCol="grams", outputCol="features").transform(
-        rows.withColumn("grams", F.concat("words", "pairs")))
+def _grams(paragraph: Column) -> Column:
+    return F.transform(F.array(words(paragraph)), lambda w: F.concat(w, _pairs(w)))[0]
 
 
 def paragraphs(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -96,48 +110,70 @@ def paragraphs(docs: DataFrame, key: str, text: str) -> DataFrame:
     """
     numbered = F.array_join(F.transform(F.split(F.col(text), "\n", -1), lambda x, i: F.concat(i.cast("string"), F.lit("\x02"), x)), "\n")
     statements = F.split(F.regexp_replace(numbered, WRAPPED, "\x01"), "\n", -1)
-    found = docs.where(F.col(text).rlike(ANCHOR)).select(F.col(key).alias("key"), F.explode(statements).alias("statement"))
+    found = docs.where(anchored(F.col(text))).select(F.col(key).alias("key"), F.explode(statements).alias("statement"))
     lines = F.split("statement", "\x01", -1)
     whole = F.struct(F.substring_index("statement", "\x02", 1).alias("position"), F.regexp_replace(
         "statement", r"(^|\x01)\d+\x02", " ").alias("paragraph"), F.lit(True).alias("joined"))
     single = F.transform(lines, lambda x: F.struct(F.substring_index(x, "\x02", 1).alias("position"), F.regexp_replace(
         x, r"^\d+\x02", "").alias("paragraph"), F.lit(False).alias("joined")))
-    return (found.where(F.col("statement").rlike(ANCHOR))
+    return (found.where(anchored(F.col("statement")))
             .select("key", F.substring_index("statement", "\x02", 1).cast("int").alias("start"),
                     F.explode(F.when(F.size(lines) > 1, F.concat(single, F.array(whole))).otherwise(single)).alias("line"))
             .select("key", "start", F.col("line.position").cast("int").alias("position"), "line.paragraph", "line.joined")
-            .where(F.col("paragraph").rlike(ANCHOR)))
+            .where(anchored(F.col("paragraph"))))
+
+
+def _ordinary(docs: DataFrame, text: str, known: list[str]) -> DataFrame:
+    """All paragraphs without a family's words, as how often each set of ``known`` n-grams occurs.
+
+    ``held`` splits the paragraphs in two halves.
+    """
+    lines = docs.select(F.explode(F.split(text, "\n", -1)).alias("paragraph")).where(F.length("paragraph") > 0)
+    # No family's words come without an anchor, so few lines need the longer comparison.
+    marked = F.when(anchored(F.col("paragraph")), F.concat_ws(" ", words(F.col("paragraph"))).rlike("|".join(MARKS.values())))
+    return (lines.where(~F.coalesce(marked, F.lit(False)))
+            .select(F.array_sort(F.array_distinct(F.filter(_grams(F.col("paragraph")), lambda g: g.isin(known)))).alias("grams"),
+                    (F.pmod(F.xxhash64("paragraph"), F.lit(2)) == 0).alias("held"))
+            .groupBy("grams", "held").agg(F.count(F.lit(1)).alias("n")))
 
 
-def train(docs: DataFrame, key: str = "doc_id", text: str = "text") -> tuple[LogisticRegressionModel, list[str], float]:
+def train(docs: DataFrame, text: str = "text") -> tuple[PipelineModel, list[str], float]:
     """The model, its classes, and the least probability that a notice must reach.
 
-    Notices come from the templates.  Ordinary paragraphs, with and without words such as
-    "licence", come from a bounded sample of documents, chosen by a hash of the key.  The model
-    learns from half of them; one in a thousand of the other half may pass the limit.
+    Notices come from the templates, ordinary paragraphs from all documents; the features are the
+    n-grams of the templates.  A model of one half of the ordinary paragraphs sets the limit, which
+    one in a thousand of the other half may pass.  The model returned has learned from both.
     """
     spark = docs.sparkSession
     notices = [(c.format(n), f) for f, names in NAMES.items() for n in names for c in CARRIERS]
     notices += [(w, f) for f, ws in WORDING.items() for w in ws for _ in range(4)]
     classes = [NONE, *sorted({f for _, f in notices})]
-    # Keys are chosen first, so that few texts move.
-    keys = docs.select(F.col(key).alias("key")).orderBy(F.xxhash64("key"), "key").limit(SAMPLE)
-    said = F.concat_ws(" ", words(F.col("paragraph")))
-    plain = (docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(keys), "key", "left_semi")
-             .select(F.explode(F.split("text", "\n", -1)).alias("paragraph")).where(F.length("paragraph") > 0)
-             .where(~said.rlike("|".join(MARKS.values()))).limit(4 * SAMPLE)
-             .withColumn("held", F.pmod(F.xxhash64("paragraph"), F.lit(2)) == 0))
-    made = spark.createDataFrame([(p, float(classes.index(f))) for p, f in notices], "paragraph string, label double")
     # Text about licences that grants none: the carriers without a name.
-    made = made.union(spark.createDataFrame([(c.format(x), 0.0) for c in CARRIERS for x in (
-        "", "agreement", "terms of the owner", "driving licence", "license")], made.schema))
-    rows = _with_features(made.withColumn("held", F.lit(False)).unionByName(plain.withColumn("label", F.lit(0.0)))) \
-        .select("features", "label", "held").coalesce(1).cache()
-    model = LogisticRegression(regParam=1e-4, maxIter=60, family="multinomial").fit(rows.where("NOT held"))
-    sure = model.transform(rows.where("held")).select((1 - F.get(vector_to_array("probability"), 0)).alias("p"))
-    limit = sure.agg(F.percentile_approx("p", 0.999, 10_000)).first()[0]
-    rows.unpersist()
-    return model, classes, max(0.5, limit or 0.0)
+    none = [(c.format(x), NONE) for c in CARRIERS for x in ("", "agreement", "terms of the owner", "driving licence", "license")]
+    made = spark.createDataFrame([(p, float(classes.index(f))) for p, f in notices + none], "paragraph string, label double") \
+        .select(_grams(F.col("paragraph")).alias("grams"), "label", F.lit(1.0).alias("weight")).cache()
+    known = sorted(r.gram for r in made.select(F.explode("grams").alias("gram")).distinct().collect())
+    plain = stage(_ordinary(docs, text, known), "licenses")
+    vectors = CountVectorizerModel.from_vocabulary(known, inputCol="grams", outputCol="features").setBinary(True).setMinTF(1.0)
+
+    def fit(rows: DataFrame) -> PipelineModel:
+        total = rows.agg(F.sum("n")).first()[0] or 1
+        weighed = rows.select("grams", F.lit(0.0).alias("label"), (F.col("n") * (ORDINARY * len(notices) / total)).alias("weight"))
+        return Pipeline(stages=[vectors, LogisticRegression(regParam=1e-4, maxIter=60, family="multinomial", weightCol="weight")]) \
+            .fit(made.unionByName(weighed))
+
+    # Probabilities in steps of a thousandth, so that few rows reach the driver.
+    sure = fit(plain.where("NOT held")).transform(plain.where("held")).groupBy(
+        F.ceil((1 - F.get(vector_to_array("probability"), 0)) * 1000).alias("p")).agg(F.sum("n").alias("n")).orderBy(F.desc("p")).collect()
+    may_pass, limit = sum(r.n for r in sure) / 1000, 0.0
+    for r in sure:
+        may_pass -= r.n
+        if may_pass < 0:
+            limit = r.p / 1000
+            break
+    model = fit(plain)
+    made.unpersist()
+    return model, classes, max(0.5, limit)
 
 
 def find_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -149,8 +185,9 @@ def find_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     names several families has an entry for each.  Null texts and texts without a notice have empty lists.
     Keys must be unique.
     """
-    model, classes, limit = train(docs.select(key, text), key, text)
-    found = model.transform(_with_features(paragraphs(docs, key, text))).withColumn("p", vector_to_array("probability"))
+    model, classes, limit = train(docs, text)
+    found = paragraphs(docs, key, text).withColumn("words", words(F.col("paragraph"))).withColumn("pairs", _pairs(F.col("words")))
+    found = model.transform(found.withColumn("grams", F.concat("words", "pairs"))).withColumn("p", vector_to_array("probability"))
     said = F.concat_ws(" ", "words")
     named = F.array_compact(F.array(*[F.when((F.get("p", F.lit(classes.index(f))) >= LEAST_SHARE) & said.rlike(mark), F.lit(f))
                                       for f, mark in MARKS.items()]))

@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from storelens.llm import language_id, language_model, licenses, quality_rules, site_text, toxicity
@@ -111,6 +112,20 @@ def test_short_and_wrapped_licence_notices(spark, docs):
     assert [n.position for n in got[4].notices] == [2]
 
 
+def test_paragraphs_of_all_documents_teach_what_is_no_notice(spark):
+    rows = spark.range(9000).select(F.concat(F.lit("Line of the day "), "id", F.lit("\n\nMIT License\nwork "), "id").alias("text"))
+    learned = licenses._ordinary(rows, "text", ["of the", "work"]).groupBy("grams").agg(F.sum("n").alias("n")).collect()
+    assert {tuple(r.grams): r.n for r in learned} == {("of the",): 9000, ("work",): 9000}
+
+
+def test_wording_of_few_documents_teaches_what_is_no_notice(spark):
+    """Sentences like notices, made up for the test, in the last 150 of 3,000 documents by the hash of their keys."""
+    said = "This program is free software: you can redistribute it and/or modify it as the Free Software Foundation does."
+    rows = spark.range(3000).select(F.col("id").alias("doc_id"), F.row_number().over(Window.orderBy(F.xxhash64("id"), "id")).alias("place"))
+    rows = rows.select("doc_id", F.when(F.col("place") > 2850, said).otherwise(F.concat(F.lit("A line about number "), "doc_id")).alias("text"))
+    assert licenses.find_licenses(rows).where("n_notices > 0").count() == 0
+
+
 def test_held_out_toxicity(spark, docs):
     labels = read_corpus(spark, os.path.join(data_root(), "sf0.1"), "labels")
     more = read_corpus(spark, os.path.join(data_root(), "sf0.1"), "documents")
