@@ -92,8 +92,8 @@ def read_workbooks(spark: SparkSession, folder: str, schema: T.StructType,
 
     def decode(batches):
         for pdf in batches:
-            out = []
             for file_name, content in zip(pdf["file_name"], pdf["content"]):
+                out = []
                 rows = first_sheet_rows(bytes(content))
                 if not rows:
                     continue
@@ -102,7 +102,7 @@ def read_workbooks(spark: SparkSession, folder: str, schema: T.StructType,
                 for i, r in enumerate(rows[1:], start=1):
                     out.append([file_name, i] + [r[pos[n]] if n in pos and pos[n] < len(r) else None
                                                  for n in names])
-            yield pd.DataFrame(out, columns=text_schema.names)
+                yield pd.DataFrame(out, columns=text_schema.names)
 
     files = (spark.read.format("binaryFile").option("pathGlobFilter", file_glob).load(folder)
              .select(_base_name(F.col("path")).alias("file_name"), "content"))
@@ -112,13 +112,21 @@ def read_workbooks(spark: SparkSession, folder: str, schema: T.StructType,
 
 
 _IDENTIFIER = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
+_ROWS_AT_ONCE = 10_000    # rows of a database file that a task holds as Python objects
+
+
+def _one_file_per_task(files: DataFrame) -> DataFrame:
+    """Deal rows of the ``binaryFile`` source, which packs small files together, to a task each."""
+    paths = [r.path for r in files.select("path").collect()]
+    numbers = files.sparkSession.createDataFrame(list(zip(paths, range(len(paths)))), "path string, _task int")
+    return files.join(F.broadcast(numbers), "path").repartitionById(max(1, len(paths)), F.col("_task")).drop("_task")
 
 
 def read_sqlite_table(spark: SparkSession, folder: str, table: str, schema: T.StructType,
                       file_glob: str = "*.db") -> DataFrame:
     """Rows of ``table`` from every embedded database file in ``folder``, with the file
-    each came from.  Files are opened in memory inside the task; values are typed by
-    ``schema`` (timestamps stored as ISO text)."""
+    each came from.  Each file is opened in memory inside a task of its own, and its rows are
+    passed on in parts; values are typed by ``schema`` (timestamps stored as ISO text)."""
     if not _IDENTIFIER.match(table):
         raise ValueError(f"not a table name: {table!r}")
     names = [f.name for f in schema.fields]
@@ -127,24 +135,22 @@ def read_sqlite_table(spark: SparkSession, folder: str, table: str, schema: T.St
 
     def decode(batches):
         for pdf in batches:
-            parts = []
             for file_name, content in zip(pdf["file_name"], pdf["content"]):
                 con = sqlite3.connect(":memory:")
                 try:
                     con.deserialize(bytes(content))
                     cols = ", ".join(f'"{n}"' for n in names)
-                    rows = con.execute(f'SELECT {cols} FROM "{table}"').fetchall()
+                    found = con.execute(f'SELECT {cols} FROM "{table}"')
+                    while rows := found.fetchmany(_ROWS_AT_ONCE):
+                        frame = pd.DataFrame(rows, columns=names, dtype=object)
+                        frame = frame.map(lambda v: None if v is None else str(v))
+                        frame.insert(0, "file_name", file_name)
+                        yield frame
                 finally:
                     con.close()
-                frame = pd.DataFrame(rows, columns=names, dtype=object)
-                frame = frame.map(lambda v: None if v is None else str(v))
-                frame.insert(0, "file_name", file_name)
-                parts.append(frame)
-            yield pd.concat(parts) if parts else pd.DataFrame(columns=text_schema.names)
 
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", file_glob).load(folder)
-             .select(_base_name(F.col("path")).alias("file_name"), "content"))
-    text = files.mapInPandas(decode, text_schema)
+    files = _one_file_per_task(spark.read.format("binaryFile").option("pathGlobFilter", file_glob).load(folder))
+    text = files.select(_base_name(F.col("path")).alias("file_name"), "content").mapInPandas(decode, text_schema)
     return text.select("file_name", *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
