@@ -197,10 +197,14 @@ def _near_in_leaves(frame: pd.DataFrame) -> pd.DataFrame:
             letters, own = (np.frombuffer("".join(word[x]).encode("latin-1"), np.uint8).reshape(len(x), -1)
                             for x in (asking, home))
             counts = letter_counts(word[asking].tolist())
+            # Squared distances of letter counts by one matrix product; whole numbers, so exact.
+            exact = np.float32 if own.shape[1] < 2000 else np.float64
+            here, there = counts.astype(exact), points.astype(exact)
+            here_size, there_size = (here * here).sum(axis=1), (there * there).sum(axis=1)
             for leaf, all_rows in tree.touched(counts, 1, fewer):
                 for rows in np.array_split(all_rows, len(all_rows) // 2000 + 1):
                     members = tree.leaves[leaf]
-                    apart = np.abs(counts[rows][:, None] - points[members][None]).sum(axis=2)
+                    apart = here_size[rows][:, None] + there_size[members] - 2 * (here[rows] @ there[members].T)
                     a, b = np.nonzero(apart == 1 + fewer)
                     a, b = rows[a], members[b]
                     near = _one_edit(own[b], letters[a])

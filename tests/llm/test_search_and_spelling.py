@@ -9,6 +9,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 
 from storelens.llm import lexical_search, spelling_variants
 
@@ -131,3 +132,11 @@ def test_boxes_reach_every_leaf_with_a_point_inside():
         apart = points[members][:, None] - points[None]
         inside = (np.maximum(apart, 0).sum(2) <= 1) & (np.maximum(-apart, 0).sum(2) <= 1)
         assert {(int(q), leaf) for q in np.flatnonzero(inside.any(0))} <= reached
+
+
+def test_near_words_of_any_length():
+    for length in (6, 1999, 6000):
+        words = ["a" * length, "a" * (length - 1) + "b", "a" * (length - 2) + "bb", "b" + "a" * (length - 1)]
+        got = spelling_variants._near_in_leaves(pd.DataFrame({"cell": 1, "role": spelling_variants.HOME, "word": words, "n": 3}))
+        pairs = {(words.index(a), words.index(b)) for a, b in zip(got["word"], got["near"])}
+        assert len(got) == 6 and pairs == {(0, 1), (1, 0), (1, 2), (2, 1), (0, 3), (3, 0)}
