@@ -14,7 +14,7 @@ from __future__ import annotations
 import pickle
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from storelens.llm.common import WordHashes, ascii_words, stage
 
 END = b"\n"          # stands for the end of a text; no word can contain it
-HEAD = 50_000        # most frequent words whose counts every task holds
+HEAD = 50_000        # most frequent words, which have a place in the vocabulary
+COUNTED = 400_000    # at most so many words have counts that every task holds; a join brings those of others
 CLASSES, MEMBERS = 100, 100     # word classes of the network, and words in each
 STATE = 32           # numbers in the state, and in a word's vector
 WINDOW = 32          # steps through which errors are sent back
@@ -35,6 +36,7 @@ PIECE = 20_000       # longer documents are cut, so that their pieces spread ove
 ROUNDS = 4           # parts of the shards; each part starts from what those before learned
 RATE = 0.035         # size of the first steps, which shrink to nothing by the last
 FAN_IN = 8           # networks averaged at once
+BLOCK = 1024         # tokens whose softmax is worked out at once
 
 
 @dataclass
@@ -44,6 +46,26 @@ class Vocabulary:
     count: np.ndarray
     total: int
     distinct: int
+    later: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))    # hashes of further words, in order
+    later_count: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
+
+    @classmethod
+    def of(cls, counts: DataFrame) -> Vocabulary:
+        """From a table of words and their counts."""
+        sizes = counts.groupBy("n").agg(F.count(F.lit(1)).alias("words")).toPandas().sort_values("n", ascending=False)
+        held = sizes["n"][sizes["words"].cumsum() <= COUNTED]
+        top = counts.orderBy(F.desc("n"), "word").limit(HEAD).toPandas()
+        later = counts.where(F.col("n") >= int(held.min())).toPandas().sort_values("word") if len(held) else top[:0]
+        return cls(dict(zip(top["word"].tolist(), range(len(top)))), top["n"].to_numpy(np.int64),
+                   int((sizes["n"] * sizes["words"]).sum()), int(sizes["words"].sum()),
+                   later["word"].to_numpy(np.int64), later["n"].to_numpy(np.int64))
+
+    def later_counts(self, hashed: np.ndarray) -> np.ndarray:
+        """Counts of words beyond the head; 0 for those that aren't held."""
+        if not len(self.later):
+            return np.zeros(len(hashed), np.int64)
+        at = np.minimum(np.searchsorted(self.later, hashed), len(self.later) - 1)
+        return np.where(self.later[at] == hashed, self.later_count[at], 0)
 
     @property
     def rest(self) -> tuple[int, int]:
@@ -99,90 +121,126 @@ class Network:
                   "class_bias": np.log(classes / classes.sum()).astype(np.float32), "word": small(words, STATE) * 0.1,
                   "word_bias": np.log(share / np.repeat(classes[:-1], MEMBERS)).astype(np.float32)}
 
-    def inputs(self, words: np.ndarray | slice = slice(None)) -> np.ndarray:
-        """What each word adds to the gates, worked out once."""
-        return self.w["embed"][words] @ self.w["input"] + self.w["gate"]
+    def inputs(self, words: np.ndarray) -> np.ndarray:
+        """What words add to the gates: a column for each word, a matrix for each row of ``words``."""
+        x = self.w["input"].T @ self.w["embed"][words].swapaxes(-1, -2)
+        x += self.w["gate"][:, None]
+        return x
 
     def step(self, x: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, ...]:
-        u = h @ self.w["state"]
-        gates = 1 / (1 + np.exp(-(x[:, :2 * STATE] + u[:, :2 * STATE])))
-        z, r = gates[:, :STATE], gates[:, STATE:]
-        n = np.tanh(x[:, 2 * STATE:] + r * u[:, 2 * STATE:])
-        return n + z * (h - n), z, r, n, u[:, 2 * STATE:]
-
-    def _choice(self, part: str, own: slice, h: np.ndarray, target: np.ndarray, slope: dict | None) -> tuple[np.ndarray, np.ndarray | None]:
-        """Log probability of ``target`` among the rows ``own`` of a softmax; with ``slope``, adds gradients."""
-        weights = self.w[part][:, own].T if part == "class" else self.w[part][own]
-        p = h @ weights.T
-        p += self.w[f"{part}_bias"][own]
-        p -= p.max(axis=1, keepdims=True)
+        """The next state of each column, with the gates that led to it."""
+        u = self.w["state"].T @ h
+        gates = x[:2 * STATE] + u[:2 * STATE]
+        gates *= 0.5
+        np.tanh(gates, out=gates)
+        gates += 1
+        gates *= 0.5
+        z, r, un = gates[:STATE], gates[STATE:], u[2 * STATE:]
+        n = r * un
+        n += x[2 * STATE:]
+        np.tanh(n, out=n)
+        out = h - n
+        out *= z
+        out += n
+        return out, z, r, n, un
+
+    def _choice(self, part: str, own: slice, h: np.ndarray, target: np.ndarray, slope: dict | None,
+                out: np.ndarray, back: np.ndarray | None) -> None:
+        """Adds the log probability of ``target`` among the outcomes ``own`` of a softmax; with ``slope``, gradients too."""
+        weights, bias = self.w[part][:, own].T if part == "class" else self.w[part][own], self.w[f"{part}_bias"][own]
         at = np.arange(len(target))
-        out = p[at, target]
+        p = h @ weights.T
+        p += bias
+        out += p[at, target]
         np.exp(p, out=p)
         total = p.sum(axis=1)
+        if not 1e-30 < total.min() <= total.max() < 1e30:  # beyond the range of numbers: relative to the largest
+            p = h @ weights.T + bias
+            most = p.max(axis=1)
+            out -= most
+            np.exp(p - most[:, None], out=p)
+            total = p.sum(axis=1)
         out -= np.log(total)
         if slope is None:
-            return out, None
-        p *= (-1 / total)[:, None]
-        p[at, target] += 1
-        slope[f"{part}_bias"][own] += p.sum(axis=0)
+            return
+        # The gradient is p / -total; the few columns of h are divided instead of the many of p.
+        p[at, target] -= total
+        share = -1 / total
+        slope[f"{part}_bias"][own] += share @ p
+        more = p @ weights
+        more *= share[:, None]
+        back += more
+        h = h * share[:, None]
         if part == "class":
             slope[part][:, own] += h.T @ p
         else:
             slope[part][own] += p.T @ h
-        return out, p @ weights
 
     def word_scores(self, h: np.ndarray, target: np.ndarray, slope: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
         """Natural log probability of each target after state ``h``; with ``slope``, adds gradients.
 
         A target of CLASSES * MEMBERS or more is the class of all other words.
         """
-        kind = np.minimum(target // MEMBERS, CLASSES)
-        out, back = self._choice("class", slice(None), h, kind, slope)
-        order = np.argsort(kind.astype(np.uint8), kind="stable")
-        cuts = np.searchsorted(kind[order], np.arange(CLASSES + 1))
-        for c in np.flatnonzero(np.diff(cuts)):
-            rows = order[cuts[c]:cuts[c + 1]]
-            own = slice(c * MEMBERS, (c + 1) * MEMBERS)
-            value, more = self._choice("word", own, h[rows], target[rows] - c * MEMBERS, slope)
-            out[rows] += value
-            if slope is not None:
-                back[rows] += more
-        return out, back
+        kind = np.minimum(target // MEMBERS, CLASSES).astype(np.uint8)
+        order = np.argsort(kind, kind="stable")
+        kind, place, h = kind[order], (target % MEMBERS)[order], h[order]
+        value, back = np.zeros(len(order), h.dtype), None if slope is None else np.zeros_like(h)
+
+        def add(part: str, own: slice, which: np.ndarray, first: int, last: int) -> None:
+            for a in range(first, last, BLOCK):
+                on = slice(a, min(a + BLOCK, last))
+                self._choice(part, own, h[on], which[on], slope, value[on], None if back is None else back[on])
+
+        add("class", slice(None), kind, 0, len(order))
+        cuts = np.searchsorted(kind, np.arange(CLASSES + 1)).tolist()
+        for c in range(CLASSES):
+            add("word", slice(c * MEMBERS, (c + 1) * MEMBERS), place, cuts[c], cuts[c + 1])
+        there = np.empty_like(order)
+        there[order] = np.arange(len(order))
+        return value[there], None if back is None else back[there]
 
     def slopes(self, seen: np.ndarray, target: np.ndarray, h: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray, float]:
         """Gradients of the log probability of ``target`` (steps x streams), sent back through all steps.
 
         Also returns the last state and the log probability itself.
         """
-        words, place = np.unique(seen, return_inverse=True)
-        place = place.reshape(seen.shape)
-        table, past = self.inputs(words), []
-        for k in place:
-            before = h
-            h, *rest = self.step(table[k], before)
-            past.append((before, h, *rest))
+        x, states, past = self.inputs(seen), [np.ascontiguousarray(h.T)], []
+        for now in x:
+            after, *gates = self.step(now, states[-1])
+            states.append(after)
+            past.append(gates)
         slope = {k: np.zeros_like(v) for k, v in self.w.items()}
-        value, back = self.word_scores(np.concatenate([p[1] for p in past]), target.ravel(), slope)
-        back, dh = back.reshape(*seen.shape, STATE), np.zeros_like(h)
-        gates = np.empty((*seen.shape, 3 * STATE), h.dtype)
+        value, back = self.word_scores(np.concatenate([s.T for s in states[1:]]), target.ravel(), slope)
+        back, dh = back.reshape(*seen.shape, STATE), np.zeros_like(states[0])
         for k in range(len(seen) - 1, -1, -1):
-            before, _, z, r, n, un = past[k]
-            dh = dh + back[k]
-            dn = dh * (1 - z) * (1 - n * n)
-            gates[k] = np.hstack([dh * (before - n) * z * (1 - z), dn * un * r * (1 - r), dn])
-            to_state = gates[k].copy()
-            to_state[:, 2 * STATE:] *= r
-            slope["state"] += before.T @ to_state
-            dh = dh * z + to_state @ self.w["state"].T
-        # Equal words share their input, so their gradients are summed before any product.
-        order = np.argsort(place.ravel(), kind="stable")
-        starts = np.searchsorted(place.ravel()[order], np.arange(len(words)))
-        each = np.add.reduceat(gates.reshape(-1, 3 * STATE)[order], starts)
-        slope["gate"] += each.sum(axis=0)
-        slope["input"] += self.w["embed"][words].T @ each
-        slope["embed"][words] = each @ self.w["input"].T
-        return slope, h, float(value.sum())
+            (z, r, n, un), gates = past[k], x[k]    # gradients take the place of the inputs
+            dh += back[k].T
+            keep = 1 - z
+            keep *= dh
+            dn = n * n
+            np.subtract(1, dn, out=dn)
+            dn *= keep
+            np.subtract(states[k], n, out=n)
+            n *= z
+            np.multiply(n, keep, out=gates[:STATE])
+            inner = dn * r
+            un *= inner
+            np.subtract(1, r, out=r)
+            np.multiply(un, r, out=gates[STATE:2 * STATE])
+            gates[2 * STATE:] = inner
+            slope["state"] += states[k] @ gates.T
+            dh *= z
+            dh += self.w["state"] @ gates
+            gates[2 * STATE:] = dn
+            slope["input"] += (gates @ self.w["embed"][seen[k]]).T
+        slope["gate"] += x.sum(axis=(0, 2))
+        # Equal words share their vector, so their gradients are summed.
+        each, seen = (x.swapaxes(1, 2) @ self.w["input"].T).reshape(-1, STATE), seen.ravel()
+        order = np.argsort(seen.astype(np.int16), kind="stable")
+        words = seen[order]
+        starts = np.flatnonzero(np.diff(words, prepend=-1))
+        slope["embed"][words[starts]] = np.add.reduceat(each[order], starts)
+        return slope, states[-1].T, float(value.sum())
 
     def train(self, stream: np.ndarray, rate: float, last_rate: float, streams: int = STREAMS) -> None:
         """One pass over a token stream, cut into parallel streams, with Adam steps per window."""
@@ -198,57 +256,75 @@ class Network:
         for t, a in enumerate(range(0, steps, WINDOW), 1):
             slope, h, _ = self.slopes(x[a:a + WINDOW], y[a:a + WINDOW], h)
             size = (rate + (last_rate - rate) * a / steps) * (1 - 0.99 ** t) ** 0.5 / (1 - 0.9 ** t)
-            for k, g in slope.items():
-                g /= x[a:a + WINDOW].size
-                mean[k] += 0.1 * (g - mean[k])
-                g *= g
-                square[k] += 0.01 * (g - square[k])
-                np.sqrt(square[k], out=g)
-                g += 1e-6
-                np.divide(mean[k], g, out=g)
-                g *= size
-                self.w[k] += g
-
-    def score(self, documents: list[np.ndarray], start: int, side_by_side: int = 512) -> np.ndarray:
+            share = 1 / x[a:a + WINDOW].size
+            for k in slope:
+                flat = [part[k].reshape(-1) for part in (slope, mean, square, self.w)]
+                for lo in range(0, flat[0].size, 16 * BLOCK):
+                    g, m, s, w = (part[lo:lo + 16 * BLOCK] for part in flat)
+                    m *= 0.9
+                    m += g * (0.1 * share)
+                    g *= share
+                    g *= g
+                    g *= 0.01
+                    s *= 0.99
+                    s += g
+                    np.sqrt(s, out=g)
+                    g += 1e-6
+                    np.divide(m, g, out=g)
+                    g *= size
+                    w += g
+
+    def score(self, documents: list[np.ndarray], start: int) -> np.ndarray:
         """Natural log probability of each document, its state carried from window to window."""
-        out, table = np.zeros(len(documents)), self.inputs()
-        order = np.argsort([-len(d) for d in documents], kind="stable")
-        for a in range(0, len(order), side_by_side):
-            group = order[a:a + side_by_side]
-            length = np.array([len(documents[k]) for k in group])
-            h, last = np.zeros((len(group), STATE), np.float32), np.full(len(group), start)
-            for lo in range(0, int(length[0]), 2 * WINDOW):
-                states, targets, rows = [], [], []
-                block = np.full((int((length > lo).sum()), 2 * WINDOW), start)
-                for k in range(len(block)):
-                    part = documents[group[k]][lo:lo + 2 * WINDOW]
-                    block[k, :len(part)] = part
-                for t in range(min(2 * WINDOW, int(length[0]) - lo)):
-                    on = int(np.searchsorted(-length, -(lo + t), side="left"))  # longest first
-                    h = self.step(table[last[:on]], h[:on])[0]
-                    last = block[:on, t]
-                    states.append(h)
-                    targets.append(last)
-                    rows.append(np.arange(on))
-                value, _ = self.word_scores(np.concatenate(states), np.concatenate(targets))
-                out[group] += np.bincount(np.concatenate(rows), value, len(group))
-        return out
-
-
-def _numbers(hashed: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
-    """Places in the vocabulary; HEAD for words beyond it."""
-    get = vocabulary.number.get
-    return np.fromiter((get(w, HEAD) for w in hashed.tolist()), np.int64, len(hashed))
+        out = np.zeros(len(documents))
+        order = np.argsort([-len(d) for d in documents], kind="stable")     # longest first
+        length = np.array([len(documents[k]) for k in order])
+        if not length.any():
+            return out
+        words, begin = np.concatenate([documents[k] for k in order]), np.cumsum(length) - length
+        seen = np.roll(words, 1)
+        seen[begin[length > 0]] = start
+        on = np.searchsorted(-length, -np.arange(length[0]), side="left")    # documents that reach each step
+        h, states, at, held = np.zeros((STATE, len(order)), np.float32), [], [], 0
+        for k, width in enumerate(on.tolist()):
+            at.append(begin[:width] + k)
+            h = self.step(self.inputs(seen[at[-1]]), h[:, :width])[0]
+            states.append(h.T)
+            held += width
+            if held >= WINDOW * STREAMS or k + 1 == len(on):
+                value, _ = self.word_scores(np.concatenate(states), words[np.concatenate(at)])
+                out += np.bincount(np.concatenate([np.arange(len(x)) for x in at]), value, len(order))
+                states, at, held = [], [], 0
+        total = np.empty_like(out)
+        total[order] = out
+        return total
+
+
+class Places(dict):
+    """Places of words in the vocabulary, HEAD for words beyond it; remembered up to ``limit`` words."""
+
+    def __init__(self, vocabulary: Vocabulary, limit: int = 500_000):
+        super().__init__()
+        self.number, self.limit, self.hashes = vocabulary.number, limit, WordHashes(1)
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= self.limit:
+            self.clear()
+        self[word] = value = self.number.get(int(self.hashes.of([word]).view(np.int64)[0]), HEAD)
+        return value
+
+    def of(self, words: list[bytes]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
 
 
 def token_streams(texts: DataFrame, vocabulary: Broadcast, shards: int, key: str = "key") -> DataFrame:
     """Every token of ``texts`` as its place in the network's classes: one ``stream`` for each ``shard``."""
     def number(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
+        places = Places(vocabulary.value)
         for frame in frames:
             rows = []
             for k, text in zip(frame["key"], frame["text"]):
-                tokens = np.minimum(_numbers(_hashed(hashes, text), vocabulary.value), CLASSES * MEMBERS).astype(np.int16)
+                tokens = np.minimum(places.of([*ascii_words(text), END]), CLASSES * MEMBERS).astype(np.int16)
                 rows += [(k, a // PIECE, tokens[a:a + PIECE].tobytes()) for a in range(0, len(tokens), PIECE)]
             yield pd.DataFrame(rows, columns=["key", "piece", "tokens"])
 
@@ -298,7 +374,7 @@ def train_network(texts: DataFrame, vocabulary: Vocabulary, key: str = "key") ->
     context = texts.sparkSession.sparkContext
     shards = max(1, -(-vocabulary.total // SHARD_TOKENS))
     streams = stage(token_streams(texts, context.broadcast(vocabulary), shards, key), "language-model")
-    end = min(int(_numbers(_hashed(WordHashes(), None), vocabulary)[0]), CLASSES * MEMBERS)
+    end = min(Places(vocabulary)[END], CLASSES * MEMBERS)
     network, row = Network(vocabulary.count, vocabulary.rest[0]), "node long, weights binary, tokens long"
     rounds = min(ROUNDS, shards)
     for turn in range(rounds):
@@ -327,9 +403,7 @@ def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", text
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     learn = docs.where(training).select(F.col(key).alias("key"), F.col(text).alias("text"))
     counts = stage(count_words(learn), job)
-    sums = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(HEAD).toPandas()
-    vocabulary = Vocabulary(dict(zip(top["word"].tolist(), range(len(top)))), top["n"].to_numpy(np.int64), sums[0], sums[1])
+    vocabulary = Vocabulary.of(counts)
     network = train_network(learn, vocabulary)
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary, network))
     other, (rest_tokens, rest_words) = CLASSES * MEMBERS, vocabulary.rest
@@ -338,31 +412,38 @@ def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", text
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         vocabulary, network = shared.value
-        hashes = WordHashes()
+        places, hashes = Places(vocabulary), WordHashes()
         weight = np.append(np.log10(vocabulary.count + 1), np.zeros(HEAD + 1 - len(vocabulary.count)))
-        end = vocabulary.number.get(int(hashes.of([END]).view(np.int64)[0]), HEAD)
+        end = min(places[END], other)
         for frame in frames:
-            for a in range(0, len(frame), 1024):
-                part = frame.iloc[a:a + 1024]
-                hashed = [_hashed(hashes, x) for x in part["text"]]
-                number = [_numbers(x, vocabulary) for x in hashed]
-                score = network.score([np.minimum(x, other) for x in number], min(end, other)) / np.log(10)
+            for a in range(0, len(frame), 4096):
+                part = frame.iloc[a:a + 4096]
+                number, rare = [], []
+                for text in part["text"]:
+                    words = [*ascii_words(text), END]
+                    number.append(places.of(words))
+                    rare.append(hashes.of([words[k] for k in np.flatnonzero(number[-1] == HEAD).tolist()]).view(np.int64))
+                score = network.score([np.minimum(x, other) for x in number], end) / np.log(10)
+                size = np.array([len(x) for x in rare])
+                n = vocabulary.later_counts(np.concatenate(rare))
+                row = np.repeat(np.arange(len(part)), size)
+                later = np.bincount(row, np.log10(n + 1), len(part))
                 yield pd.DataFrame({
-                    "key": part["key"].to_numpy(), "n_tokens": list(map(len, hashed)),
-                    "n_head": [int((x < HEAD).sum()) for x in number],
-                    "base": [float(weight[x].sum()) for x in number],
+                    "key": part["key"].to_numpy(), "n_tokens": list(map(len, number)),
+                    "n_held": [len(x) for x in number] - np.bincount(row[n == 0], minlength=len(part)),
+                    "base": [float(weight[x].sum()) for x in number] + later,
                     # Words outside the classes share what the network gives to all others.
-                    "score": [s + float(weight[x[x >= other]].sum()) - rest * int((x >= other).sum()) for s, x in zip(score, number)],
-                    "rare": [h[x == HEAD] for h, x in zip(hashed, number)]})
+                    "score": [s + float(weight[x[x >= other]].sum()) - rest * int((x >= other).sum()) for s, x in zip(score, number)] + later,
+                    "rare": [x[k == 0] for x, k in zip(rare, np.split(n, np.cumsum(size)[:-1]))]})
 
     kind = docs.schema[key].dataType.simpleString()
-    scored = stage(rows.mapInPandas(run, f"key {kind}, n_tokens long, n_head long, base double, score double, rare array<long>"), job)
-    # Counts of words beyond the head come by a join; most words of a text need none.
+    scored = stage(rows.mapInPandas(run, f"key {kind}, n_tokens long, n_held long, base double, score double, rare array<long>"), job)
+    # Counts that tasks don't hold come by a join; most texts need few.
     rare = (scored.select("key", F.explode("rare").alias("word")).join(counts, "word").groupBy("key")
             .agg(F.count(F.lit(1)).alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("more")))
     more = F.coalesce("more", F.lit(0.0))
     return scored.drop("rare").join(rare, "key", "left").select(
-        F.col("key").alias(key), "n_tokens", (F.col("n_head") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
+        F.col("key").alias(key), "n_tokens", (F.col("n_held") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(int(vocabulary.total)).cast("long").alias("train_tokens"),
         (F.col("base") + more - F.col("n_tokens") * F.lit(float(whole))).alias("base_score"),
         (F.col("score") + more).alias("score"))

@@ -207,6 +207,27 @@ def test_language_model_beats_word_counts_on_held_out_texts(spark, docs):
     assert sum(got[k].score for k in held) > sum(got[k].base_score for k in held)
 
 
+def test_tasks_hold_the_counts_of_words_beyond_the_head(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "HEAD", 2)
+    monkeypatch.setattr(language_model, "COUNTED", 5)
+    counts = spark.createDataFrame([(-7, 9), (5, 8), (3, 4), (-9, 4), (8, 1), (9, 1)], "word long, n long")
+    got = language_model.Vocabulary.of(counts)
+    assert (got.number, got.count.tolist(), got.total, got.distinct) == ({-7: 0, 5: 1}, [9, 8], 27, 6)
+    assert got.later_counts(np.array([3, 8, -9, 77])).tolist() == [4, 0, 4, 0]      # all six words would be too many
+
+
+def test_base_score_counts_every_word_of_a_large_vocabulary(spark, monkeypatch):
+    """Words with a place, words whose counts tasks hold, and words that need the join."""
+    monkeypatch.setattr(language_model, "COUNTED", 55_000)
+    thrice, once = " ".join(f"w{k}" for k in range(52_000)), " ".join(f"x{k}" for k in range(9_000))
+    rows = spark.createDataFrame([(1, f"{thrice} {thrice} {thrice} {once}"), (2, "w7 w51999 x5 new"), (3, thrice)], "doc_id long, text string")
+    got = {r.doc_id: r for r in language_model.score_documents(rows, F.col("doc_id") == 1).collect()}
+    whole = np.log10(165_001 + 61_001 + 1)
+    assert [(got[k].n_tokens, got[k].n_known) for k in (1, 2, 3)] == [(165_001, 165_001), (5, 4), (52_001, 52_001)]
+    assert got[2].base_score == pytest.approx(2 * np.log10(4) + 2 * np.log10(2) - 5 * whole)
+    assert got[3].base_score == pytest.approx(52_000 * np.log10(4) + np.log10(2) - 52_001 * whole)
+
+
 def test_network_learns_from_every_training_document(spark):
     texts = spark.range(6000).selectExpr("id AS key", "concat('a b', if(id = 7, repeat(' c', 50000), '')) AS text")
     n = {w: k for k, w in enumerate(language_model._hashed(language_model.WordHashes(), "a b c").tolist())}
